@@ -100,6 +100,22 @@ def batch_file_totals(batch: DataFrame) -> DataFrame:
     )
 
 
+def init_totals_table(spark: SparkSession, table: str) -> None:
+    """Create the empty first version of a totals table if it is missing."""
+    spark.createDataFrame([], TOTALS_SCHEMA).write.mode("ignore").parquet(f"{table}/version=-1")
+
+
+def upsert_file_totals(batch: DataFrame, epoch_id: int, table: str) -> None:
+    """Write version ``epoch_id`` of ``table``: the latest earlier version
+    with the batch's files replaced by their fresh totals.  Running it again
+    for the same batch rewrites the same version with the same content."""
+    fresh = batch_file_totals(batch)
+    versions = batch.sparkSession.read.parquet(table).where(F.col("version") < epoch_id)
+    prior = versions.where(F.col("version") == versions.select(F.max("version")).scalar()).drop("version")
+    merged = prior.join(fresh.select("FName"), "FName", "left_anti").unionByName(fresh)
+    merged.write.mode("overwrite").parquet(f"{table}/version={epoch_id}")
+
+
 def start_file_totals_upsert(
     stream: DataFrame,
     checkpoint: str,
@@ -109,16 +125,10 @@ def start_file_totals_upsert(
 ) -> StreamingQuery:
     """Upsert each batch's per-file totals into the versioned table ``table``
     (``table/version=<n>``), keyed by ``FName``."""
-    spark = stream.sparkSession
-    empty = spark.createDataFrame([], TOTALS_SCHEMA)
-    empty.write.mode("ignore").parquet(f"{table}/version=-1")
+    init_totals_table(stream.sparkSession, table)
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
-        fresh = batch_file_totals(batch)
-        versions = batch.sparkSession.read.parquet(table).where(F.col("version") < epoch_id)
-        prior = versions.where(F.col("version") == versions.select(F.max("version")).scalar()).drop("version")
-        merged = prior.join(fresh.select("FName"), "FName", "left_anti").unionByName(fresh)
-        merged.write.mode("overwrite").parquet(f"{table}/version={epoch_id}")
+        upsert_file_totals(batch, epoch_id, table)
 
     writer = stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(upsert)
     return _trigger(writer, available_now, processing_time).start()
