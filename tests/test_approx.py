@@ -33,3 +33,12 @@ def test_skewed_group(spark):
     df = spark.createDataFrame(rows, "movie_id long, user_id long")
     got = {r["movie_id"]: r["n_users"] for r in approx.approx_distinct_raters(df).collect()}
     assert abs(got[1] - 20_000) <= 2_000 and got[2] == 3
+
+
+def test_merged_sketches_equal_one_pass(spark, sf_dir):
+    ratings = read_table(spark, sf_dir, "ratings")
+    halves = [ratings.where(F.col("line_no") % 2 == i) for i in (0, 1)]
+    parts = approx.rater_sketches(halves[0]).unionByName(approx.rater_sketches(halves[1]))
+    merged = approx.merge_sketches(parts).select("movie_id", F.hll_sketch_estimate("sketch").alias("n"))
+    whole = approx.approx_distinct_raters(ratings)
+    assert {r[0]: r[1] for r in merged.collect()} == {r[0]: r[1] for r in whole.collect()}
