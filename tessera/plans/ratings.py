@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.operators import aggregates, splits
 from tessera.operators.ordering import with_sorted_position
 from tessera.session import workspace
+from tessera.sources.files import load_ratings_tsv
 from tessera.sources.tables import read_table
 
 FOLDS = 5
@@ -70,7 +72,7 @@ def holdout_split(spark: SparkSession, data_dir: str, start: int = 1, stop: int
     return splits.holdout_split(_ratings(spark, data_dir), start, stop, max_test)
 
 
-RATINGS_SPLIT_FILES_SQL = f"""
+_SPLIT_MEMBERSHIP_CTE = f"""
 WITH pos AS (
   SELECT line_no,
          ((row_number() OVER (ORDER BY line_no) - 1) * {FOLDS}) // count(*) OVER () + 1 AS fold,
@@ -87,16 +89,36 @@ WITH pos AS (
     CASE WHEN n BETWEEN 11 AND 20 THEN 'ub.test' ELSE 'ub.base' END]) AS file
   FROM pos
 )
-SELECT file, line_no FROM files
 """
 
+RATINGS_SPLIT_FILES_SQL = _SPLIT_MEMBERSHIP_CTE + "SELECT file, line_no FROM files"
+
 
 def ratings_split_files(spark: SparkSession, data_dir: str, k: int = FOLDS) -> DataFrame:
     """Write the ``u1..u5``, ``ua`` and ``ub`` base/test files and return the
     ``(file, line_no)`` membership.  The per-row split flags are written once
     to the shared folder; the files and the result both read that table."""
-    out = workspace(spark, "ratings_split_files")
+    membership, _ = _write_splits(spark, data_dir, k, "ratings_split_files")
+    return splits.split_files(membership, k).select("file", "line_no")
+
+
+def _write_splits(spark: SparkSession, data_dir: str, k: int, job: str) -> tuple[DataFrame, str]:
+    out = workspace(spark, job)
     splits.split_membership(_ratings(spark, data_dir), k).write.parquet(f"{out}/membership")
     membership = spark.read.parquet(f"{out}/membership")
     splits.write_split_files(membership, f"{out}/files", k)
-    return splits.split_files(membership, k).select("file", "line_no")
+    return membership, f"{out}/files"
+
+
+SPLIT_FILE_HISTOGRAMS_SQL = _SPLIT_MEMBERSHIP_CTE + """
+SELECT file, rating, count(*) AS n FROM files JOIN ratings USING (line_no)
+WHERE rating IS NOT NULL GROUP BY file, rating
+"""
+
+
+def split_file_histograms(spark: SparkSession, data_dir: str, k: int = FOLDS) -> DataFrame:
+    """Write the evaluation split files, read them back as tab-separated
+    rating files and count rating rows per value in each file."""
+    _, files = _write_splits(spark, data_dir, k, "split_file_histograms")
+    rated = load_ratings_tsv(spark, files).where(F.col("rating").isNotNull())
+    return rated.groupBy("file", "rating").agg(F.count(F.lit(1)).alias("n"))

@@ -69,3 +69,13 @@ def write_snapshot(df: DataFrame, path: str) -> None:
 def quarantine(rejected: DataFrame, path: str) -> None:
     """Keep rejected input rows for inspection instead of failing the job."""
     rejected.write.mode("errorifexists").parquet(path)
+
+
+RATINGS_TSV_SCHEMA = "user_id long, movie_id long, rating int, ts long"
+
+
+def load_ratings_tsv(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+    """Tab-separated ``user, movie, rating, time`` lines without a header.
+    Partition folders (such as ``file=u1.test``) become columns."""
+    paths = path if isinstance(path, str) else list(path)
+    return spark.read.schema(RATINGS_TSV_SCHEMA).option("sep", "\t").option("header", False).csv(paths)

@@ -11,8 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
-def rate_stream(spark: SparkSession, rows_per_second: int = 3) -> DataFrame:
-    """Spark's generated ``(timestamp, value)`` stream."""
+def rate_stream(spark: SparkSession, rows_per_second: int = 3, rows_per_batch: int | None = None) -> DataFrame:
+    """Spark's generated ``(timestamp, value)`` stream.  With
+    ``rows_per_batch`` each micro-batch holds a fixed number of rows
+    (``rate-micro-batch``), which also works with an available-now trigger."""
+    if rows_per_batch:
+        return spark.readStream.format("rate-micro-batch").option("rowsPerBatch", int(rows_per_batch)).load()
     return spark.readStream.format("rate").option("rowsPerSecond", int(rows_per_second)).load()
 
 

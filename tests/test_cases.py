@@ -229,3 +229,12 @@ def test_rank_top_bounds(spark):
     df = spark.range(5).withColumn("v", F.col("id") % 2)
     assert [r["id"] for r in rank_top(df, [F.desc("v"), F.asc("id")], 3).collect()] == [1, 3, 0]
     assert rank_top(df, [F.asc("id")], 0).count() == 0
+
+
+def test_ratings_tsv_round_trip(spark, scratch):
+    from tessera.sources.files import load_ratings_tsv
+
+    rows = [(1, 10, 5, 100), (2, 20, None, 200), (1, 30, 3, None)]
+    df = spark.createDataFrame(rows, "user_id long, movie_id long, rating int, ts long")
+    df.write.option("sep", "\t").csv(f"{scratch}/tsv")
+    assert sorted(map(tuple, load_ratings_tsv(spark, f"{scratch}/tsv").collect()), key=str) == sorted(rows, key=str)

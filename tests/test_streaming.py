@@ -95,3 +95,26 @@ def test_increment_over_replayed_table(spark, scratch):
     query.awaitTermination()
     out = spark.read.parquet(f"{scratch}/out")
     assert sorted((r["value"], r["result"]) for r in out.collect()) == [(i, i + 1) for i in range(25)]
+
+
+def test_builtin_rate_source_and_memory_sink(spark):
+    from tessera.streaming.sinks import start_stream
+
+    stream = rate.increment(rate.rate_stream(spark, rows_per_batch=7))
+    query = start_stream(stream, "append", "memory", query_name="rate_plus_one", available_now=True)
+    query.awaitTermination()
+    rows = spark.sql("SELECT value, result FROM rate_plus_one").collect()
+    assert rows and all(r["result"] == r["value"] + 1 for r in rows)
+    assert stream.isStreaming and stream.columns == ["timestamp", "value", "result"]
+
+
+def test_complete_mode_on_memory_sink(spark, scratch):
+    from tessera.streaming.sinks import start_stream
+
+    folder = f"{scratch}/in"
+    drop(folder, FILES, 1_700_000_000)
+    totals_stream = feed.running_file_totals(feed.read_feed_stream(spark, folder))
+    query = start_stream(totals_stream, "complete", "memory", checkpoint=f"{scratch}/ck", query_name="file_totals",
+                         available_now=True)
+    query.awaitTermination()
+    assert totals(spark.table("file_totals")) == EXPECTED
