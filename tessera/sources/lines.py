@@ -7,15 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.parse import (
-    DECIMAL_TEXT,
-    INTEGER_TEXT,
-    field,
-    fields,
-    parse_decimal,
-    parse_integer,
-    strict_trim,
-)
+from tessera.functions.parse import INTEGER_TEXT, field, fields, parse_decimal, parse_integer, strict_trim
 from tessera.sources import Parsed
 
 
@@ -79,9 +71,7 @@ def parse_orders(lines: DataFrame, line: str = "line", amount_type: str = "doubl
     loaded table, or an exact decimal type for money sums."""
     parts = fields(line, ",")
     amount_text = field(parts, 3)
-    amount = parse_decimal(amount_text) if amount_type.startswith("decimal") else F.when(
-        amount_text.rlike(DECIMAL_TEXT), amount_text.try_cast(amount_type)
-    )
+    amount = parse_decimal(amount_text, amount_type)
     parsed = lines.select(
         F.col(line),
         parse_integer(field(parts, 1)).alias("customerID"),
