@@ -36,6 +36,8 @@ def build_session(
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # let Spark delete reliable checkpoints once nothing references them
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
@@ -48,6 +50,16 @@ def build_session(
     return spark
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The configured number of shuffle partitions, or the default
+    parallelism where the setting is not a number."""
+    value = spark.conf.get("spark.sql.shuffle.partitions", None)
+    try:
+        return max(1, int(value))
+    except (TypeError, ValueError):
+        return spark.sparkContext.defaultParallelism
+
+
 def shared_dir(spark: SparkSession) -> str | None:
     """The cluster's shared checkpoint folder, or ``None`` when none is set."""
     current = spark.sparkContext.getCheckpointDir()
