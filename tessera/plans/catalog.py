@@ -115,7 +115,7 @@ WHERE initial IS NOT NULL GROUP BY initial ORDER BY initial
 
 
 def title_initial_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.title_initial_counts(_catalog(spark, data_dir))
+    return ops.title_initial_counts(catalog_titles(_movies(spark, data_dir)))
 
 
 CATALOG_SUMMARY_SQL = CATALOG_CTE + f"""
@@ -160,7 +160,7 @@ FROM catalog ORDER BY release_year DESC, movie_id LIMIT {TOP_K}
 
 
 def latest_releases(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
-    return ops.latest_releases(_catalog(spark, data_dir), k)
+    return ops.latest_releases(catalog_titles(_movies(spark, data_dir)), k)
 
 
 VIEWS_WITH_TITLES_SQL = CATALOG_CTE + """

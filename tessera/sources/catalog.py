@@ -44,9 +44,11 @@ def catalog_snapshot(movies: DataFrame) -> DataFrame:
 
 
 def catalog_titles(movies: DataFrame) -> DataFrame:
-    """``movie_id, title`` of the catalog, without deriving genres or years."""
+    """``movie_id, title, release_year`` of the catalog.  Jobs that need no
+    genres use it, so the genre column is never read."""
     accepted = movies.where(F.col("title").isNotNull())
-    return last_line_wins(accepted, "movie_id", "line_no", ["title"])
+    latest = last_line_wins(accepted, "movie_id", "line_no", ["title"])
+    return latest.withColumn("release_year", release_year(F.col("title")))
 
 
 def parse_ratings(ratings: DataFrame) -> Parsed:

@@ -47,3 +47,12 @@ def test_top_viewed_broadcasts_only_the_top_rows(spark, sf_dir):
     df.collect()
     plan = physical(df)
     assert "TakeOrderedAndProject" in plan and "BroadcastHashJoin" in plan
+
+
+def test_title_jobs_do_not_read_genres(spark, sf_dir):
+    for job in (catalog.title_initial_counts, catalog.latest_releases, catalog.views_with_titles):
+        plan = physical(job(spark, sf_dir))
+        scans = [line for line in plan.split("\n") if "movies.parquet" in line]
+        assert scans
+        for scan in scans:
+            assert "genres" not in scan.split("ReadSchema:")[1]
