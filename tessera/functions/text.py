@@ -10,7 +10,7 @@ WORD_SEPARATORS = "[^A-Za-z0-9_]+"
 
 
 def split_dropping_trailing(line: Column, separator_regex: str) -> Column:
-    """Regex split with the JVM ``String.split`` contract: trailing empty
+    """Regex split that behaves like the JVM ``String.split``: trailing empty
     tokens are dropped, so an empty line gives ``[""]``, a line of only
     separators gives ``[]`` and a leading separator gives one empty token."""
     stripped = F.regexp_replace(line, f"(?:{separator_regex})\\z", "")

@@ -1,5 +1,5 @@
-"""Jobs without reference SQL, checked against plain Python on the real
-tables."""
+"""Jobs without a SQL statement of their result, checked against plain
+Python on the real tables."""
 
 import os
 from collections import Counter
