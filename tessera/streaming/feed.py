@@ -9,9 +9,10 @@ Two ways to keep the totals of a stream of files:
   on a replay makes the sink idempotent.
 * :func:`start_file_totals_upsert` — no aggregate state.  A file arrives
   whole in one batch, so each batch computes its own files' totals exactly
-  and upserts them into a versioned table keyed by ``FName``: version ``e`` is
-  version ``e - 1`` with the batch's files replaced.  Replaying batch ``e``
-  rebuilds the same version from the same inputs.
+  and upserts them into a versioned table keyed by ``FName`` (merge on read:
+  each batch adds a version holding its files, readers take each file's
+  latest version, and a periodic base version bounds the merge).  Replaying
+  batch ``e`` rewrites version ``e`` from the same inputs.
 
 The first data row of a file is the first row read from the file's first
 block.  The complete-mode aggregate takes it with ``first`` in read order,
@@ -30,6 +31,8 @@ from tessera.operators.sales import line_cost
 from tessera.sources.feed import FEED_COLUMNS, FEED_CSV_OPTIONS, FEED_SCHEMA, source_file_name
 
 TOTALS_SCHEMA = "FName string, sDate date, Total_Cost double"
+# batches between two compacted bases of an upserted totals table
+COMPACT_EVERY = 16
 
 
 def read_feed_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -101,19 +104,44 @@ def batch_file_totals(batch: DataFrame) -> DataFrame:
 
 
 def init_totals_table(spark: SparkSession, table: str) -> None:
-    """Create the empty first version of a totals table if it is missing."""
-    spark.createDataFrame([], TOTALS_SCHEMA).write.mode("ignore").parquet(f"{table}/version=-1")
+    """Create the empty first base of a totals table if it is missing."""
+    empty = spark.createDataFrame([], TOTALS_SCHEMA)
+    empty.write.mode("ignore").parquet(f"{table}/version=-1/kind=base")
 
 
-def upsert_file_totals(batch: DataFrame, epoch_id: int, table: str) -> None:
-    """Write version ``epoch_id`` of ``table``: the latest earlier version
-    with the batch's files replaced by their fresh totals.  Running it again
-    for the same batch rewrites the same version with the same content."""
+def _live_versions(spark: SparkSession, table: str, below: int | None = None) -> DataFrame:
+    """The latest base version and every delta written after it."""
+    versions = spark.read.parquet(table)
+    if below is not None:
+        versions = versions.where(F.col("version") < below)
+    # a base without rows leaves no trace in the data; then every version is read
+    bases = versions.where(F.col("kind") == "base")
+    last_base = bases.select(F.coalesce(F.max("version"), F.lit(-1))).scalar()
+    return versions.where(F.col("version") >= last_base)
+
+
+def _merge(versions: DataFrame) -> DataFrame:
+    latest = F.max_by(F.struct("sDate", "Total_Cost"), F.col("version"))
+    return versions.groupBy("FName").agg(latest.alias("_t")).select("FName", "_t.sDate", "_t.Total_Cost")
+
+
+def upsert_file_totals(batch: DataFrame, epoch_id: int, table: str, compact_every: int = COMPACT_EVERY) -> None:
+    """Upsert the batch's per-file totals into ``table`` as version
+    ``epoch_id``.
+
+    Most batches write only their own files' totals (a delta), so a batch
+    costs in proportion to its input, not to the table.  Every
+    ``compact_every`` batches the merged table is written instead (a base),
+    so readers never merge more than ``compact_every`` deltas.  A replayed
+    batch rewrites the same version with the same rows."""
+    spark = batch.sparkSession
     fresh = batch_file_totals(batch)
-    versions = batch.sparkSession.read.parquet(table).where(F.col("version") < epoch_id)
-    prior = versions.where(F.col("version") == versions.select(F.max("version")).scalar()).drop("version")
-    merged = prior.join(fresh.select("FName"), "FName", "left_anti").unionByName(fresh)
-    merged.write.mode("overwrite").parquet(f"{table}/version={epoch_id}")
+    if compact_every and epoch_id > 0 and epoch_id % compact_every == 0:
+        prior = _merge(_live_versions(spark, table, below=epoch_id))
+        merged = prior.join(fresh.select("FName"), "FName", "left_anti").unionByName(fresh)
+        merged.write.mode("overwrite").parquet(f"{table}/version={epoch_id}/kind=base")
+    else:
+        fresh.write.mode("overwrite").parquet(f"{table}/version={epoch_id}/kind=delta")
 
 
 def start_file_totals_upsert(
@@ -124,7 +152,7 @@ def start_file_totals_upsert(
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Upsert each batch's per-file totals into the versioned table ``table``
-    (``table/version=<n>``), keyed by ``FName``."""
+    (``table/version=<n>/kind=delta|base``), keyed by ``FName``."""
     init_totals_table(stream.sparkSession, table)
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
@@ -135,7 +163,5 @@ def start_file_totals_upsert(
 
 
 def current_table(spark: SparkSession, table: str) -> DataFrame:
-    """The latest version of an upserted totals table."""
-    versions = spark.read.parquet(table)
-    last = versions.select(F.max("version")).scalar()
-    return versions.where(F.col("version") == last).drop("version")
+    """The current totals: per file, the row of its latest version."""
+    return _merge(_live_versions(spark, table))

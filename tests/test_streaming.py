@@ -74,6 +74,24 @@ def test_upsert_totals_survive_restart_and_replay(spark, scratch):
     assert totals(feed.current_table(spark, table)) == final
 
 
+def test_upsert_compaction_keeps_latest_values(spark, scratch):
+    table = f"{scratch}/table"
+    feed.init_totals_table(spark, table)
+    schema = "FName string, _block long, Item_Id int, Item_name string, Item_price double, Item_qty int, date date"
+    day = dt.date(2024, 1, 1)
+    batches = [
+        [("a", 0, 1, "x", 2.0, 1, day)],
+        [("b", 0, 1, "x", 3.0, 1, day)],
+        [("a", 0, 1, "x", 5.0, 1, day)],  # file a dropped again: its totals are replaced
+        [("c", 0, 1, "x", 7.0, 1, day)],
+    ]
+    for epoch, rows in enumerate(batches):
+        feed.upsert_file_totals(spark.createDataFrame(rows, schema), epoch, table, compact_every=2)
+    kinds = {(r["version"], r["kind"]) for r in spark.read.parquet(table).select("version", "kind").distinct().collect()}
+    assert (2, "base") in kinds and (3, "delta") in kinds
+    assert totals(feed.current_table(spark, table)) == {"a": (day, 5.0), "b": (day, 3.0), "c": (day, 7.0)}
+
+
 def test_stream_equals_batch_parse(spark, scratch):
     from tessera.operators.sales import file_totals
     from tessera.sources.feed import parse_feed_lines
