@@ -77,6 +77,12 @@ def apply_changes(catalog: DataFrame, changes: DataFrame, block: int = SEQ_BLOCK
     per-change outcome.  Inserts take the year as given (null gives 0);
     updates keep a field whose new value is null (or year -1)."""
     outcomes = change_outcomes(catalog, changes, block)
+    return Applied(snapshot_after(catalog, outcomes), outcomes.select("change_seq", "movie_id", "op", "applied"))
+
+
+def snapshot_after(catalog: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The catalog after the changes in ``outcomes`` (the output of
+    :func:`change_outcomes`)."""
     op, seq = F.col("op"), F.col("change_seq")
     ins = (op == "insert") & F.col("applied")
     upd = (op == "update") & F.col("applied")
@@ -103,13 +109,12 @@ def apply_changes(catalog: DataFrame, changes: DataFrame, block: int = SEQ_BLOCK
     def pick(at: str, new: str, old: str) -> Column:
         return F.when(F.col(at).isNotNull(), F.col(new)).otherwise(F.col(old))
 
-    snapshot = merged.where(present).select(
+    return merged.where(present).select(
         "movie_id",
         pick("_t_at", "_title", "title").alias("title"),
         pick("_g_at", "_genres", "genres").alias("genres"),
         pick("_y_at", "_year", "release_year").cast("int").alias("release_year"),
     )
-    return Applied(snapshot, outcomes.select("change_seq", "movie_id", "op", "applied"))
 
 
 def match_keys(catalog: DataFrame, keys: DataFrame) -> DataFrame:

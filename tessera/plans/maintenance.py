@@ -24,12 +24,12 @@ def _changes(spark: SparkSession, data_dir: str, op: str | None = None) -> DataF
 
 
 def publish_changes(spark: SparkSession, catalog: DataFrame, changes: DataFrame, job: str) -> DataFrame:
-    """Apply ``changes``, write the new snapshot and the per-change outcome to
-    a new folder (never over an input) and return the published snapshot."""
-    applied = ops.apply_changes(catalog, changes)
+    """Apply ``changes`` and publish to a new folder (never over an input):
+    first the applied change log (each change with ``applied``), then the new
+    snapshot, derived from the written log.  Returns the published snapshot."""
     out = workspace(spark, job)
-    write_snapshot(applied.snapshot, f"{out}/catalog")
-    write_snapshot(applied.outcomes, f"{out}/outcomes")
+    write_snapshot(ops.change_outcomes(catalog, changes), f"{out}/changes")
+    write_snapshot(ops.snapshot_after(catalog, spark.read.parquet(f"{out}/changes")), f"{out}/catalog")
     return spark.read.parquet(f"{out}/catalog")
 
 

@@ -37,3 +37,22 @@ def test_replayed_rate_stream_covers_every_rating(spark, data_root):
     rows = out.select("value", "result").collect()
     assert sorted(r["value"] for r in rows) == sorted(lines)
     assert all(r["result"] == r["value"] + 1 for r in rows)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize(
+    "job,op",
+    [
+        (maintenance.insert_movies, "insert"),
+        (maintenance.update_movies, "update"),
+        (maintenance.delete_movies, "delete"),
+        (maintenance.apply_movie_changes, None),
+    ],
+    ids=["insert", "update", "delete", "all"],
+)
+def test_published_snapshots(spark, data_root, folder, job, op):
+    path = os.path.join(data_root, folder)
+    changes = [r for r in read_table(spark, path, "movie_changes").collect() if op is None or r["op"] == op]
+    state, _ = replay(catalog_snapshot(read_table(spark, path, "movies")).collect(), changes)
+    got = {r["movie_id"]: (r["title"], list(r["genres"]), r["release_year"]) for r in job(spark, path).collect()}
+    assert got == state
