@@ -9,7 +9,11 @@ from tessera.sources.tables import read_table
 from tessera.streaming import rate
 
 
-def stream_rate_increment(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+# files per micro-batch when a table is replayed as a stream
+FILES_PER_BATCH = 256
+
+
+def stream_rate_increment(spark: SparkSession, data_dir: str, max_files: int | None = FILES_PER_BATCH) -> DataFrame:
     """Replay the ratings files as a ``(timestamp, value)`` stream (rating
     time, line number), add one to each value and append the rows to a file
     sink; returns what the sink holds once the available input is done."""
