@@ -16,9 +16,9 @@ Two ways to keep the totals of a stream of files:
 
 The first data row of a file is the first row read from the file's first
 block.  The complete-mode aggregate takes it with ``first`` in read order,
-which is exact while a file is read as one split (small dropped files).  The
-upsert form orders rows by (block start, read position) and is exact for
-files of any size.
+which is exact while a file is read as one split (small dropped files, or
+any file with ``whole_files=True``).  The upsert form orders rows by (block
+start, read position) and is exact for files of any size.
 """
 
 from __future__ import annotations
@@ -35,10 +35,19 @@ TOTALS_SCHEMA = "FName string, sDate date, Total_Cost double"
 COMPACT_EVERY = 16
 
 
-def read_feed_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_feed_stream(
+    spark: SparkSession, folder: str, max_files_per_trigger: int | None = None, whole_files: bool = False
+) -> DataFrame:
     """Watch ``folder`` for CSV files with the fixed feed schema.  The first
-    line of every file is taken as its header."""
+    line of every file is taken as its header.
+
+    ``whole_files=True`` parses each file from start to end in one task
+    (multi-line CSV is not split), so the first row read is the file's first
+    data row for files of any size; lines of only blanks then become rows of
+    nulls instead of being skipped."""
     reader = spark.readStream.schema(FEED_SCHEMA).option("header", True).options(**FEED_CSV_OPTIONS)
+    if whole_files:
+        reader = reader.option("multiLine", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     rows = reader.csv(folder)

@@ -136,3 +136,22 @@ def test_complete_mode_on_memory_sink(spark, scratch):
                          available_now=True)
     query.awaitTermination()
     assert totals(spark.table("file_totals")) == EXPECTED
+
+
+def test_first_row_of_files_split_in_many_blocks(spark, scratch):
+    folder = f"{scratch}/in"
+    body = [f"{i},n{i},1.0,1,2021-01-{(i % 28) + 1:02d}" for i in range(2, 600)]
+    drop(folder, {"big.csv": ["Item_Id,Item_name,Item_price,Item_qty,date", "1,first,2.0,1,2020-01-01", *body]}, 1)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        for whole_files, start, sink in ((True, feed.start_file_totals, f"{scratch}/out"),
+                                         (False, feed.start_file_totals_upsert, f"{scratch}/table")):
+            stream = feed.read_feed_stream(spark, folder, whole_files=whole_files)
+            start(stream, f"{scratch}/ck-{whole_files}", sink, available_now=True).awaitTermination()
+        expected = {"big.csv": (dt.date(2020, 1, 1), 2.0 + 598.0)}
+        assert totals(feed.latest_totals(spark, f"{scratch}/out")) == expected
+        assert totals(feed.current_table(spark, f"{scratch}/table")) == expected
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
