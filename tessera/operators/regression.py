@@ -28,6 +28,7 @@ def assemble_features(df: DataFrame, inputs: Sequence[str], output: str = "featu
 
 
 def features_as_array(df: DataFrame, column: str = "features") -> DataFrame:
+    """The ML vector column as a plain ``array<double>``."""
     return df.withColumn(column, vector_to_array(F.col(column)))
 
 

@@ -83,6 +83,7 @@ SELECT user_id, gender, age, occupation, zip_code FROM (
 
 
 def load_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per user from the viewer file, the user's last line winning."""
     return viewer_profiles(read_table(spark, data_dir, "viewers"))
 
 
@@ -93,6 +94,7 @@ GROUP BY genre ORDER BY n DESC, genre
 
 
 def genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog genre occurrences per genre, largest first."""
     return ops.genre_counts(_catalog(spark, data_dir))
 
 
@@ -100,6 +102,7 @@ DISTINCT_GENRES_SQL = CATALOG_CTE + "SELECT DISTINCT unnest(genres) AS genre FRO
 
 
 def distinct_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog's distinct genres in ascending order."""
     return ops.distinct_genres(_catalog(spark, data_dir))
 
 
@@ -115,6 +118,7 @@ WHERE initial IS NOT NULL GROUP BY initial ORDER BY initial
 
 
 def title_initial_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog movies per upper-cased first title character (digits pooled)."""
     return ops.title_initial_counts(catalog_titles(_movies(spark, data_dir)))
 
 
@@ -128,6 +132,7 @@ SELECT (SELECT count(*) FROM catalog) AS n_movies,
 
 
 def catalog_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: movies, rating rows, users, distinct genres and title initials."""
     viewers = read_table(spark, data_dir, "viewers")
     return ops.catalog_summary(_catalog(spark, data_dir), _rated(spark, data_dir), viewers)
 
@@ -160,6 +165,7 @@ FROM catalog ORDER BY release_year DESC, movie_id LIMIT {TOP_K}
 
 
 def latest_releases(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
+    """The ``k`` newest catalog movies by the year in their title."""
     return ops.latest_releases(catalog_titles(_movies(spark, data_dir)), k)
 
 
@@ -170,6 +176,7 @@ FROM (SELECT movie_id, count(*) AS views FROM rated GROUP BY movie_id) v LEFT JO
 
 
 def views_with_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating rows per rated movie with its catalog title, or ``Unknown``."""
     return ops.views_with_titles(_rated(spark, data_dir), catalog_titles(_movies(spark, data_dir)))
 
 
@@ -180,6 +187,7 @@ WHERE movie_id NOT IN (SELECT movie_id FROM catalog) GROUP BY movie_id
 
 
 def orphan_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rated movies the catalog does not know, with rating rows and raters."""
     return ops.orphan_ratings(_rated(spark, data_dir), catalog_titles(_movies(spark, data_dir)))
 
 
@@ -192,6 +200,7 @@ GROUP BY genre
 
 
 def views_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating rows summed over each genre's catalog occurrences."""
     return ops.views_per_genre(_rated(spark, data_dir), _catalog(spark, data_dir))
 
 
@@ -206,6 +215,7 @@ WHERE rank <= {TOP_PER_GENRE}
 
 
 def top_viewed_per_genre(spark: SparkSession, data_dir: str, k: int = TOP_PER_GENRE) -> DataFrame:
+    """Per genre, the ``k`` most-viewed catalog movies carrying it."""
     return ops.top_viewed_per_genre(_rated(spark, data_dir), _catalog(spark, data_dir), k)
 
 

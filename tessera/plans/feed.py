@@ -41,6 +41,7 @@ READ_FEED_CSV_SQL = FEED_CTE + "SELECT * FROM sales"
 
 
 def read_feed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every data row of the dropped files, tagged with its file name."""
     return _sales(spark, data_dir)
 
 
@@ -48,6 +49,7 @@ LINE_COST_SQL = FEED_CTE + "SELECT FName, line_no, Item_price * Item_qty AS Tota
 
 
 def line_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price times quantity of every sold line."""
     return ops.line_cost(_sales(spark, data_dir)).select("FName", "line_no", "Total_Cost")
 
 
@@ -58,4 +60,5 @@ FROM sales GROUP BY FName
 
 
 def batch_file_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file: first date, total cost and data rows, over the whole folder."""
     return ops.file_totals(_sales(spark, data_dir))

@@ -20,7 +20,8 @@ WITH adj_pieces AS (
 ), adjacency AS (
   SELECT CAST(p[1] AS BIGINT) AS id, list_transform(p[2:], lambda x: CAST(x AS BIGINT)) AS connections
   FROM adj_pieces
-  WHERE list_bool_and(list_transform(p, lambda x: regexp_full_match(x, '-?[0-9]+') AND TRY_CAST(x AS BIGINT) IS NOT NULL))
+  WHERE list_bool_and(list_transform(
+    p, lambda x: regexp_full_match(x, '-?[0-9]+') AND TRY_CAST(x AS BIGINT) IS NOT NULL))
 ), name_parts AS (
   SELECT string_split(line, '"') AS p FROM node_names
 ), names AS (
@@ -51,6 +52,7 @@ LOAD_NODE_NAMES_SQL = GRAPH_CTE + "SELECT id, name FROM names"
 
 
 def load_node_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Node name lines as ``id, name``; lines with a bad id are quarantined."""
     return _accepted(spark, _names(spark, data_dir), "load_node_names")
 
 
@@ -58,6 +60,7 @@ LOAD_ADJACENCY_SQL = GRAPH_CTE + "SELECT id, connections FROM adjacency"
 
 
 def load_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adjacency lines as ``id, connections``; bad lines are quarantined."""
     return _accepted(spark, _adjacency(spark, data_dir), "load_adjacency")
 
 
@@ -65,6 +68,7 @@ NODE_DEGREE_SQL = GRAPH_CTE + "SELECT id, coAppearances FROM degree"
 
 
 def node_degree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connections on each adjacency line."""
     return ops.node_degree(_adjacency(spark, data_dir).accepted)
 
 
@@ -72,6 +76,7 @@ NODE_DEGREE_MERGED_SQL = GRAPH_CTE + "SELECT id, coAppearances FROM merged"
 
 
 def node_degree_merged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connections per node over all of its adjacency lines."""
     return ops.node_degree(_adjacency(spark, data_dir).accepted, merge_rows=True)
 
 
@@ -79,6 +84,7 @@ NAME_NODES_SQL = GRAPH_CTE + "SELECT id, name, coAppearances FROM degree JOIN na
 
 
 def name_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-line degrees of named nodes, one row per line and name."""
     degrees = ops.node_degree(_adjacency(spark, data_dir).accepted)
     return ops.name_nodes(degrees, _names(spark, data_dir).accepted)
 
@@ -104,6 +110,7 @@ ORDER BY coAppearances DESC, id, name LIMIT 1
 
 
 def most_connected_merged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The named node with the most connections over all its lines."""
     return ops.most_connected(_adjacency(spark, data_dir).accepted, _names(spark, data_dir).accepted, merge_rows=True)
 
 
@@ -115,4 +122,5 @@ ORDER BY coAppearances DESC, id LIMIT {TOP_K}
 
 
 def top_connected_nodes(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
+    """The ``k`` best-connected named nodes, ranked."""
     return ops.top_connected(_adjacency(spark, data_dir).accepted, _names(spark, data_dir).accepted, k)

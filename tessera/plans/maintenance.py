@@ -60,6 +60,7 @@ FROM (SELECT DISTINCT movie_id FROM movie_changes) k LEFT JOIN catalog c USING (
 
 
 def match_movie_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids named by the change log, split into known and unknown."""
     return ops.match_keys(_catalog(spark, data_dir), _changes(spark, data_dir))
 
 

@@ -48,6 +48,7 @@ AGE_FLAG_SQL = f"SELECT name, age > {OVER} AS over_{OVER} FROM people"
 
 
 def age_flag(spark: SparkSession, data_dir: str, over: int = OVER) -> DataFrame:
+    """Each person's name with whether the age is over ``over``."""
     return ops.age_flag(_people(spark, data_dir), over)
 
 
@@ -56,6 +57,7 @@ SQL_GROUP_COUNT_SQL = COUNT_BY_NAME_SQL
 
 
 def count_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Person rows per name."""
     return ops.count_by_name(_people(spark, data_dir))
 
 

@@ -20,10 +20,13 @@ def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ratings")
 
 
-RATING_HISTOGRAM_SQL = "SELECT rating, count(*) AS n FROM ratings WHERE rating IS NOT NULL GROUP BY rating ORDER BY rating"
+RATING_HISTOGRAM_SQL = (
+    "SELECT rating, count(*) AS n FROM ratings WHERE rating IS NOT NULL GROUP BY rating ORDER BY rating"
+)
 
 
 def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating rows per rating value, ascending."""
     return aggregates.rating_histogram(_ratings(spark, data_dir))
 
 
@@ -58,6 +61,7 @@ FROM ratings
 
 
 def kfold_split(spark: SparkSession, data_dir: str, k: int = FOLDS) -> DataFrame:
+    """Each rating line's contiguous test fold in file order."""
     return splits.kfold_split(_ratings(spark, data_dir), k)
 
 
@@ -69,6 +73,7 @@ FROM ratings
 
 
 def holdout_split(spark: SparkSession, data_dir: str, start: int = 1, stop: int = 10, max_test: int = 0) -> DataFrame:
+    """Each rating line as ``test`` (per-user rows ``start..stop``) or ``base``."""
     return splits.holdout_split(_ratings(spark, data_dir), start, stop, max_test)
 
 

@@ -41,6 +41,7 @@ LOAD_WEATHER_SQL = WEATHER_CTE + "SELECT * FROM weather"
 
 
 def load_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weather lines as typed readings; bad lines are quarantined."""
     return _weather(spark, data_dir, "load_weather")
 
 
@@ -48,6 +49,7 @@ TMIN_READINGS_SQL = WEATHER_CTE + "SELECT * FROM weather WHERE measureType = 'TM
 
 
 def tmin_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings whose measure type is exactly ``TMIN``."""
     return ops.filter_measure(parse_weather(read_table(spark, data_dir, "readings")).accepted, "TMIN")
 
 
@@ -57,6 +59,7 @@ SELECT stationID, min(temperature) AS minTemperature FROM weather WHERE measureT
 
 
 def min_temperature_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lowest ``TMIN`` reading per station; bad lines are quarantined."""
     return ops.min_temperature(_weather(spark, data_dir, "min_temperature_by_station"), "TMIN")
 
 
@@ -64,6 +67,7 @@ LOAD_PURCHASES_SQL = ORDERS_CTE + "SELECT customerID, itemID, CAST(amount AS DOU
 
 
 def load_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines as customer, item and amount; bad lines are quarantined."""
     parsed = parse_orders(read_table(spark, data_dir, "purchases"))
     quarantine(parsed.rejected, f"{workspace(spark, 'load_purchases')}/rejected")
     return parsed.accepted

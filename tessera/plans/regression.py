@@ -24,6 +24,7 @@ ASSEMBLE_FEATURES_SQL = _TRAINING_CTE + "SELECT obs_id, [page_speed] AS features
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete observations with page speed packed as the feature vector."""
     rows = ops.assemble_features(_training(spark, data_dir), ["page_speed"])
     return ops.features_as_array(rows).select("obs_id", "features", F.col("revenue").alias("label"))
 
@@ -54,6 +55,7 @@ SELECT obs_id, page_speed, revenue, a + b * page_speed AS prediction FROM traini
 
 
 def predict_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training rows scored by the fitted revenue model."""
     rows, model = _fit(spark, data_dir)
     return ops.predict_linear(model, rows).select("obs_id", "page_speed", "revenue", "prediction")
 
@@ -74,4 +76,5 @@ FROM folded JOIN models m USING (fold) GROUP BY m.fold, m.n_train
 
 
 def revenue_kfold_eval(spark: SparkSession, data_dir: str, k: int = FOLDS) -> DataFrame:
+    """Held-out error of the revenue model on each of ``k`` contiguous folds."""
     return ops.kfold_linear_eval(_training(spark, data_dir), "page_speed", "revenue", "obs_id", k)

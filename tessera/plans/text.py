@@ -30,12 +30,15 @@ WHERE word <> '' GROUP BY word ORDER BY n DESC, word LIMIT {TOP_N}
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of every word token, the empty token included."""
     return ops.word_count(read_table(spark, data_dir, "book_lines"))
 
 
 def word_count_nonempty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of every non-empty word token."""
     return ops.word_count(read_table(spark, data_dir, "book_lines"), drop_empty=True)
 
 
 def top_words(spark: SparkSession, data_dir: str, n: int = TOP_N) -> DataFrame:
+    """The ``n`` most frequent ASCII words."""
     return ops.top_words(read_table(spark, data_dir, "book_lines"), n)

@@ -40,6 +40,7 @@ def parse_catalog(movies: DataFrame) -> Parsed:
 
 
 def catalog_snapshot(movies: DataFrame) -> DataFrame:
+    """The keyed catalog (accepted rows of :func:`parse_catalog`)."""
     return parse_catalog(movies).accepted
 
 
@@ -60,6 +61,7 @@ def parse_ratings(ratings: DataFrame) -> Parsed:
 
 
 def rating_rows(ratings: DataFrame) -> DataFrame:
+    """Rating rows with both a rating and a time."""
     return parse_ratings(ratings).accepted
 
 

@@ -21,7 +21,13 @@ def rate_stream(spark: SparkSession, rows_per_second: int = 3, rows_per_batch: i
 
 
 def table_as_rate(
-    spark: SparkSession, folder: str, file_glob: str, schema, time_col: str, value_col: str, max_files: int | None = None
+    spark: SparkSession,
+    folder: str,
+    file_glob: str,
+    schema,
+    time_col: str,
+    value_col: str,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Replay the Parquet files of ``folder`` matching ``file_glob`` as a
     ``(timestamp, value)`` stream: ``time_col`` in epoch seconds, ``value_col``
