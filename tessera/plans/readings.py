@@ -11,19 +11,19 @@ from tessera.sources.lines import parse_orders, parse_weather
 from tessera.sources.tables import read_table
 
 WEATHER_CTE = """
-WITH parts AS (SELECT string_split(line, ',') AS p FROM readings),
+WITH reading_parts AS (SELECT string_split(line, ',') AS p FROM readings),
 weather AS (
   SELECT p[1] AS stationID, p[2] AS date, p[3] AS measureType, CAST(p[4] AS INTEGER) AS temperature
-  FROM parts WHERE len(p) >= 4 AND regexp_full_match(p[4], '-?[0-9]+') AND TRY_CAST(p[4] AS INTEGER) IS NOT NULL
+  FROM reading_parts WHERE len(p) >= 4 AND regexp_full_match(p[4], '-?[0-9]+') AND TRY_CAST(p[4] AS INTEGER) IS NOT NULL
 )
 """
 
 ORDERS_CTE = r"""
-WITH parts AS (SELECT string_split(line, ',') AS p FROM purchases),
+WITH order_parts AS (SELECT string_split(line, ',') AS p FROM purchases),
 orders AS (
   SELECT CAST(p[1] AS BIGINT) AS customerID, CAST(p[2] AS BIGINT) AS itemID,
          CAST(p[3] AS DECIMAL(38, 12)) AS amount
-  FROM parts
+  FROM order_parts
   WHERE len(p) >= 3 AND regexp_full_match(p[1], '-?[0-9]+') AND TRY_CAST(p[1] AS BIGINT) IS NOT NULL
     AND regexp_full_match(p[2], '-?[0-9]+') AND TRY_CAST(p[2] AS BIGINT) IS NOT NULL
     AND regexp_full_match(p[3], '-?[0-9]+(\.[0-9]+)?')

@@ -36,7 +36,7 @@ def parse_catalog(movies: DataFrame) -> Parsed:
         release_year(F.col("title")).alias("release_year"),
     )
     rejected = movies.where(F.col("title").isNull()).select("line_no", "movie_id", "genres")
-    return Parsed(catalog, rejected)
+    return Parsed(catalog, rejected, movies.select(F.col("title").isNotNull().alias("accepted")))
 
 
 def catalog_snapshot(movies: DataFrame) -> DataFrame:
@@ -57,7 +57,9 @@ def parse_ratings(ratings: DataFrame) -> Parsed:
     content and out-of-range ratings are kept as given."""
     complete = F.col("rating").isNotNull() & F.col("ts").isNotNull()
     cols = ["line_no", "user_id", "movie_id", "rating", "ts"]
-    return Parsed(ratings.where(complete).select(*cols), ratings.where(~complete).select(*cols))
+    return Parsed(
+        ratings.where(complete).select(*cols), ratings.where(~complete).select(*cols), ratings.select(complete.alias("accepted"))
+    )
 
 
 def rating_rows(ratings: DataFrame) -> DataFrame:

@@ -12,7 +12,11 @@ from tessera.sources import Parsed
 
 
 def _split(parsed: DataFrame, ok: str, columns: list[str], raw: str = "line") -> Parsed:
-    return Parsed(parsed.where(F.col(ok)).select(*columns), parsed.where(~F.col(ok)).select(raw))
+    return Parsed(
+        parsed.where(F.col(ok)).select(*columns),
+        parsed.where(~F.col(ok)).select(raw),
+        parsed.select(F.col(ok).alias("accepted")),
+    )
 
 
 def parse_node_names(lines: DataFrame, line: str = "line") -> Parsed:
