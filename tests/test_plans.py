@@ -56,3 +56,17 @@ def test_title_jobs_do_not_read_genres(spark, sf_dir):
         assert scans
         for scan in scans:
             assert "genres" not in scan.split("ReadSchema:")[1]
+
+
+def test_folds_are_a_map_without_shuffle_or_window(spark, sf_dir):
+    df = ratings.kfold_split(spark, sf_dir)
+    df.collect()
+    plan = physical(df)
+    assert "Exchange" not in plan and "Window" not in plan
+
+
+def test_holdout_window_is_partitioned_by_user(spark, sf_dir):
+    df = ratings.holdout_split(spark, sf_dir)
+    df.collect()
+    windows = [line for line in physical(df).split("\n") if "Window [" in line]
+    assert windows and all("windowspecdefinition(user_id" in line for line in windows)
