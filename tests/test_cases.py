@@ -238,3 +238,23 @@ def test_ratings_tsv_round_trip(spark, scratch):
     df = spark.createDataFrame(rows, "user_id long, movie_id long, rating int, ts long")
     df.write.option("sep", "\t").csv(f"{scratch}/tsv")
     assert sorted(map(tuple, load_ratings_tsv(spark, f"{scratch}/tsv").collect()), key=str) == sorted(rows, key=str)
+
+
+def test_split_files_are_sorted_and_complete(spark, scratch):
+    import glob
+
+    from tessera.operators import splits as sp
+
+    # invented ratings: users and movies out of order, ten partitions
+    rows = [(i, (i * 7) % 13, (i * 11) % 17, 1 + i % 5, 1000 + i) for i in range(300)]
+    ratings = spark.createDataFrame(rows, "line_no long, user_id long, movie_id long, rating int, ts long").repartition(10)
+    membership = sp.split_membership(ratings)
+    sp.write_split_files(membership, f"{scratch}/files", partitions=6)
+    expected = {r["file"]: r["n"] for r in sp.split_files(membership).groupBy("file").agg(F.count("*").alias("n")).collect()}
+    assert len(expected) == 14
+    for name, n in expected.items():
+        keys = []
+        for part in sorted(glob.glob(f"{scratch}/files/file={name}/part-*")):
+            with open(part) as handle:
+                keys += [tuple(int(v) for v in line.split("\t")[:2]) for line in handle]
+        assert len(keys) == n and keys == sorted(keys)
