@@ -5,25 +5,26 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Word separators: anything but ASCII letters, digits and the underscore.
-WORD_SEPARATORS = "[^A-Za-z0-9_]+"
-
-
-def split_dropping_trailing(line: Column, separator_regex: str) -> Column:
-    """Regex split that behaves like the JVM ``String.split``: trailing empty
-    tokens are dropped, so an empty line gives ``[""]``, a line of only
-    separators gives ``[]`` and a leading separator gives one empty token."""
-    stripped = F.regexp_replace(line, f"(?:{separator_regex})\\z", "")
-    return (
-        F.when(line == "", F.array(F.lit("")))
-        .when(stripped == "", F.array().cast("array<string>"))
-        .otherwise(F.split(stripped, separator_regex, -1))
-    )
+# Word characters are ASCII letters, digits and the underscore; any other
+# character separates words.
+WORD_CHARS = "[A-Za-z0-9_]"
+NON_WORD_CHAR = "[^A-Za-z0-9_]"
 
 
 def word_tokens(line: Column) -> Column:
-    """Lower-cased tokens between runs of non-word characters."""
-    return F.transform(split_dropping_trailing(line, WORD_SEPARATORS), lambda t: F.lower(t))
+    """Tokens of a line split at runs of characters other than ASCII letters,
+    digits and ``_``, with the JVM ``String.split`` rules for empty tokens:
+    trailing empty tokens are dropped, so an empty line gives ``[""]``, a
+    line of only separators gives ``[]`` and a leading separator gives one
+    empty token.  Tokens keep their case.
+
+    The non-empty tokens are exactly the maximal runs of word characters
+    (one regular-expression pass); the only empty token is the leading one,
+    present for an empty line or a line that starts with a separator and
+    still holds a word."""
+    runs = F.regexp_extract_all(line, F.lit(f"{WORD_CHARS}+"), 0)
+    leading_empty = (line == "") | line.rlike(f"(?s)^{NON_WORD_CHAR}.*{WORD_CHARS}")
+    return F.concat(F.when(leading_empty, F.array(F.lit(""))).otherwise(F.array().cast("array<string>")), runs)
 
 
 def ascii_words(line: Column) -> Column:

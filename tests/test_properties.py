@@ -69,7 +69,7 @@ def test_tokenizers_match_python_model(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "line string")
     got = [(r[0], r[1]) for r in df.select(word_tokens(df.line), ascii_words(df.line)).collect()]
     for text, (tokens, words) in zip(texts, got):
-        assert tokens == [t.lower() for t in jvm_split(text, "[^A-Za-z0-9_]+")]
+        assert tokens == jvm_split(text, "[^A-Za-z0-9_]+")
         cleaned = re.sub("[^a-z0-9 ]", "", text.lower())
         assert words == [w for w in cleaned.split(" ") if w]
 
