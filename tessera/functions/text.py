@@ -31,4 +31,4 @@ def ascii_words(line: Column) -> Column:
     """Lower-case, delete everything but ``a-z``, ``0-9`` and spaces, split on
     single spaces and drop empty strings.  ``it's`` becomes ``its``."""
     cleaned = F.regexp_replace(F.lower(line), "[^a-z0-9 ]", "")
-    return F.filter(F.split(cleaned, " ", -1), lambda w: w != "")
+    return F.array_remove(F.split(cleaned, " ", -1), "")

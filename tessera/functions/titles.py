@@ -17,8 +17,7 @@ def release_year(title: Column) -> Column:
 def genre_list(genres: Column) -> Column:
     """``|``-joined genre text as a list: empty pieces dropped, others kept
     exactly (case, spaces, order and repeats); null gives an empty list."""
-    pieces = F.split(F.coalesce(genres, F.lit("")), r"\|", -1)
-    return F.filter(pieces, lambda g: g != "")
+    return F.array_remove(F.split(F.coalesce(genres, F.lit("")), r"\|", -1), "")
 
 
 def title_initial(title: Column) -> Column:
