@@ -1,13 +1,20 @@
 """The physical plans keep work in the JVM, prune columns at the scan and
 cap per-group work before shuffles."""
 
+import contextlib
+import io
+
 import pytest
 
 from tessera.plans import catalog, feed, graph, ratings, readings, text
 
 
 def physical(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as printed by ``explain``."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 PLANS = [
@@ -31,20 +38,17 @@ def test_scan_reads_only_needed_columns(spark, sf_dir):
 
 def test_per_genre_top_k_limits_before_shuffle(spark, sf_dir):
     df = catalog.top_viewed_per_genre(spark, sf_dir)
-    df.collect()
     plan = physical(df)
     assert "WindowGroupLimit" in plan
 
 
 def test_holdout_limits_rows_per_user_before_shuffle(spark, sf_dir):
     df = ratings.holdout_split(spark, sf_dir)
-    df.collect()
     assert "WindowGroupLimit" in physical(df)
 
 
 def test_top_viewed_broadcasts_only_the_top_rows(spark, sf_dir):
     df = catalog.top_viewed_movies(spark, sf_dir)
-    df.collect()
     plan = physical(df)
     assert "TakeOrderedAndProject" in plan and "BroadcastHashJoin" in plan
 
@@ -60,13 +64,11 @@ def test_title_jobs_do_not_read_genres(spark, sf_dir):
 
 def test_folds_are_a_map_without_shuffle_or_window(spark, sf_dir):
     df = ratings.kfold_split(spark, sf_dir)
-    df.collect()
     plan = physical(df)
     assert "Exchange" not in plan and "Window" not in plan
 
 
 def test_holdout_window_is_partitioned_by_user(spark, sf_dir):
     df = ratings.holdout_split(spark, sf_dir)
-    df.collect()
     windows = [line for line in physical(df).split("\n") if "Window [" in line]
     assert windows and all("windowspecdefinition(user_id" in line for line in windows)
