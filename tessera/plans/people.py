@@ -87,8 +87,9 @@ SCAN_CSV_MULTI_SQL = CSV_ROUND_TRIP_SQL
 def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the person table as CSV with a header, replacing the target
     folder, and read it back with every column as text."""
-    path = f"{workspace(spark, 'csv_round_trip')}/people"
-    write_csv(_people(spark, data_dir).select(*PEOPLE_COLUMNS), path, header=True, null_marker=NULL_MARKER)
+    path = f"{workspace(spark, 'csv_round_trip')}/people"  # a new folder of this run
+    people = _people(spark, data_dir).select(*PEOPLE_COLUMNS)
+    write_csv(people, path, header=True, mode="overwrite", null_marker=NULL_MARKER)
     return scan_csv_header(spark, path, null_marker=NULL_MARKER).select(*PEOPLE_COLUMNS)
 
 

@@ -38,12 +38,13 @@ def write_csv(
     path: str,
     header: bool = True,
     sep: str = ",",
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
     null_marker: str | None = None,
 ) -> None:
-    """Write ``df`` as CSV, replacing ``path``; text keeps its spaces.  With
-    the CSV defaults an empty text reads back as null; a ``null_marker``
-    written for nulls keeps the two apart."""
+    """Write ``df`` as CSV; text keeps its spaces.  An existing ``path`` is
+    refused unless ``mode`` says otherwise.  With the CSV defaults an empty
+    text reads back as null; a ``null_marker`` written for nulls keeps the
+    two apart."""
     writer = (
         df.write.mode(mode)
         .option("header", header)

@@ -5,14 +5,17 @@ Two ways to keep the totals of a stream of files:
 * :func:`start_file_totals` — a stateful aggregation in complete mode.  The
   offsets and the per-file totals live in the checkpoint, so a restart
   resumes without counting a file twice.  Every batch publishes the complete
-  result as a snapshot folder ``epoch=<batch id>``; rewriting the same epoch
-  on a replay makes the sink idempotent.
+  result as a snapshot folder ``epoch=<batch id>``.
 * :func:`start_file_totals_upsert` — no aggregate state.  A file arrives
   whole in one batch, so each batch computes its own files' totals exactly
   and upserts them into a versioned table keyed by ``FName`` (merge on read:
   each batch adds a version holding its files, readers take each file's
-  latest version, and a periodic base version bounds the merge).  Replaying
-  batch ``e`` rewrites version ``e`` from the same inputs.
+  latest version, and a periodic base version bounds the merge).
+
+Both sinks are append-only: a write goes to a new ``attempt=<id>`` folder
+and is then recorded in the folder's commit log.  Readers use only recorded
+attempts, so a write that failed half-way is never read, and replaying batch
+``e`` adds an attempt with the same rows instead of overwriting anything.
 
 The first data row of a file is the first row read from the file's first
 block.  The complete-mode aggregate takes it with ``first`` in read order,
@@ -23,6 +26,9 @@ start, read position) and is exact for files of any size.
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,6 +39,9 @@ from tessera.sources.feed import FEED_COLUMNS, FEED_CSV_OPTIONS, FEED_SCHEMA, so
 TOTALS_SCHEMA = "FName string, sDate date, Total_Cost double"
 # batches between two compacted bases of an upserted totals table
 COMPACT_EVERY = 16
+# commit log of finished writes inside an output folder (ignored by readers
+# of the folder itself, like every name starting with an underscore)
+COMMITS = "_commits"
 
 
 def read_feed_stream(
@@ -85,10 +94,12 @@ def start_file_totals(
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Run :func:`running_file_totals` in complete mode, publishing the whole
-    result of every batch to ``output/epoch=<batch id>``."""
+    result of every batch as ``output/epoch=<batch id>/attempt=<id>``."""
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/epoch={epoch_id}")
+        attempt = uuid.uuid4().hex
+        batch.write.mode("errorifexists").parquet(f"{output}/epoch={epoch_id}/attempt={attempt}")
+        _commit(batch.sparkSession, output, "epoch long, attempt string", (epoch_id, attempt))
 
     writer = running_file_totals(stream).writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
     return _trigger(writer.foreachBatch(publish), available_now, processing_time).start()
@@ -96,9 +107,15 @@ def start_file_totals(
 
 def latest_totals(spark: SparkSession, output: str) -> DataFrame:
     """The most recent complete result published by :func:`start_file_totals`."""
-    snapshots = spark.read.parquet(output)
-    last = snapshots.select(F.max("epoch")).scalar()
-    return snapshots.where(F.col("epoch") == last).drop("epoch")
+    latest = spark.read.parquet(f"{output}/{COMMITS}").orderBy(F.desc("epoch"), F.asc("attempt")).first()
+    return spark.read.parquet(f"{output}/epoch={latest['epoch']}/attempt={latest['attempt']}")
+
+
+def _commit(spark: SparkSession, folder: str, schema: str, row: tuple) -> None:
+    """Record a finished write in the folder's commit log (append only).
+    Readers use only recorded writes, so an attempt that failed half-way is
+    never read, and a replayed batch adds an attempt with the same rows."""
+    spark.createDataFrame([row], schema).write.mode("append").parquet(f"{folder}/{COMMITS}")
 
 
 def batch_file_totals(batch: DataFrame) -> DataFrame:
@@ -112,21 +129,27 @@ def batch_file_totals(batch: DataFrame) -> DataFrame:
     )
 
 
-def init_totals_table(spark: SparkSession, table: str) -> None:
-    """Create the empty first base of a totals table if it is missing."""
-    empty = spark.createDataFrame([], TOTALS_SCHEMA)
-    empty.write.mode("ignore").parquet(f"{table}/version=-1/kind=base")
-
-
 def _live_versions(spark: SparkSession, table: str, below: int | None = None) -> DataFrame:
-    """The latest base version and every delta written after it."""
-    versions = spark.read.parquet(table)
+    """Rows of the latest committed base version and of every committed delta
+    after it (one attempt per version)."""
+    try:
+        commits = spark.read.parquet(f"{table}/{COMMITS}")
+    except AnalysisException:
+        return spark.createDataFrame([], TOTALS_SCHEMA + ", version long")
     if below is not None:
-        versions = versions.where(F.col("version") < below)
-    # a base without rows leaves no trace in the data; then every version is read
-    bases = versions.where(F.col("kind") == "base")
+        commits = commits.where(F.col("version") < below)
+    bases = commits.where(F.col("kind") == "base")
     last_base = bases.select(F.coalesce(F.max("version"), F.lit(-1))).scalar()
-    return versions.where(F.col("version") >= last_base)
+    live = (
+        commits.where(F.col("version") >= last_base)
+        .groupBy("version", "kind")
+        .agg(F.min("attempt").alias("attempt"))
+        .collect()  # at most ``compact_every`` + 1 rows
+    )
+    if not live:
+        return spark.createDataFrame([], TOTALS_SCHEMA + ", version long")
+    paths = [f"{table}/version={r['version']}/kind={r['kind']}/attempt={r['attempt']}" for r in live]
+    return spark.read.option("basePath", table).parquet(*paths).select("FName", "sDate", "Total_Cost", "version")
 
 
 def _merge(versions: DataFrame) -> DataFrame:
@@ -141,16 +164,20 @@ def upsert_file_totals(batch: DataFrame, epoch_id: int, table: str, compact_ever
     Most batches write only their own files' totals (a delta), so a batch
     costs in proportion to its input, not to the table.  Every
     ``compact_every`` batches the merged table is written instead (a base),
-    so readers never merge more than ``compact_every`` deltas.  A replayed
-    batch rewrites the same version with the same rows."""
+    so readers never merge more than ``compact_every`` deltas.  Each write
+    goes to a new attempt folder and is then recorded in the commit log, so
+    nothing is ever overwritten and a replayed batch adds an identical
+    attempt."""
     spark = batch.sparkSession
     fresh = batch_file_totals(batch)
     if compact_every and epoch_id > 0 and epoch_id % compact_every == 0:
         prior = _merge(_live_versions(spark, table, below=epoch_id))
-        merged = prior.join(fresh.select("FName"), "FName", "left_anti").unionByName(fresh)
-        merged.write.mode("overwrite").parquet(f"{table}/version={epoch_id}/kind=base")
+        rows, kind = prior.join(fresh.select("FName"), "FName", "left_anti").unionByName(fresh), "base"
     else:
-        fresh.write.mode("overwrite").parquet(f"{table}/version={epoch_id}/kind=delta")
+        rows, kind = fresh, "delta"
+    attempt = uuid.uuid4().hex
+    rows.write.mode("errorifexists").parquet(f"{table}/version={epoch_id}/kind={kind}/attempt={attempt}")
+    _commit(spark, table, "version long, kind string, attempt string", (epoch_id, kind, attempt))
 
 
 def start_file_totals_upsert(
@@ -161,9 +188,8 @@ def start_file_totals_upsert(
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Upsert each batch's per-file totals into the versioned table ``table``
-    (``table/version=<n>/kind=delta|base``), keyed by ``FName``."""
-    init_totals_table(stream.sparkSession, table)
-
+    (``table/version=<n>/kind=delta|base/attempt=<id>`` plus a commit log),
+    keyed by ``FName``."""
     def upsert(batch: DataFrame, epoch_id: int) -> None:
         upsert_file_totals(batch, epoch_id, table)
 

@@ -65,8 +65,8 @@ def test_upsert_totals_survive_restart_and_replay(spark, scratch):
     final = {**EXPECTED, "d.csv": (dt.date(2024, 7, 1), 4.0)}
     assert totals(feed.current_table(spark, table)) == final
 
-    # Replaying the last batch rewrites the same version with the same rows.
-    last = spark.read.parquet(table).select(F.max("version")).first()[0]
+    # Replaying the last batch adds an attempt with the same rows.
+    last = spark.read.parquet(f"{table}/_commits").select(F.max("version")).first()[0]
     replay = spark.read.option("header", True).schema(feed.FEED_SCHEMA).csv(f"{folder}/d.csv").select(
         F.lit("d.csv").alias("FName"), F.lit(0).cast("long").alias("_block"), *feed.FEED_COLUMNS
     )
@@ -76,7 +76,6 @@ def test_upsert_totals_survive_restart_and_replay(spark, scratch):
 
 def test_upsert_compaction_keeps_latest_values(spark, scratch):
     table = f"{scratch}/table"
-    feed.init_totals_table(spark, table)
     schema = "FName string, _block long, Item_Id int, Item_name string, Item_price double, Item_qty int, date date"
     day = dt.date(2024, 1, 1)
     batches = [
@@ -87,7 +86,7 @@ def test_upsert_compaction_keeps_latest_values(spark, scratch):
     ]
     for epoch, rows in enumerate(batches):
         feed.upsert_file_totals(spark.createDataFrame(rows, schema), epoch, table, compact_every=2)
-    kinds = {(r["version"], r["kind"]) for r in spark.read.parquet(table).select("version", "kind").distinct().collect()}
+    kinds = {(r["version"], r["kind"]) for r in spark.read.parquet(f"{table}/_commits").collect()}
     assert (2, "base") in kinds and (3, "delta") in kinds
     assert totals(feed.current_table(spark, table)) == {"a": (day, 5.0), "b": (day, 3.0), "c": (day, 7.0)}
 
