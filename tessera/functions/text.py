@@ -22,11 +22,17 @@ def word_tokens(line: Column) -> Column:
     (one regular-expression pass); the only empty token is the leading one,
     present for an empty line or a line that starts with a separator and
     still holds a word."""
-    runs = F.regexp_extract_all(line, F.lit(f"{WORD_CHARS}+"), 0)
+    runs = word_runs(line)
     leading_empty = (line == "") | line.rlike(f"(?s)^{NON_WORD_CHAR}.*{WORD_CHARS}")
     return F.concat(F.when(leading_empty, F.array(F.lit(""))).otherwise(F.array().cast("array<string>")), runs)
 
 
+def word_runs(line: Column) -> Column:
+    """The non-empty tokens of :func:`word_tokens`: maximal runs of word
+    characters, in line order."""
+    return F.regexp_extract_all(line, F.lit(f"{WORD_CHARS}+"), 0)
+
+
 def ascii_words(line: Column) -> Column:
     """Lower-case, delete everything but ``a-z``, ``0-9`` and spaces, split on
     single spaces and drop empty strings.  ``it's`` becomes ``its``."""

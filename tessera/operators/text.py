@@ -6,17 +6,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.text import ascii_words, word_tokens
+from tessera.functions.text import ascii_words, word_runs, word_tokens
 
 
 def word_count(lines: DataFrame, column: str = "line", drop_empty: bool = False) -> DataFrame:
     """``word, n`` over tokens split at runs of non-word characters and
     lower-cased.  The empty token is counted unless ``drop_empty``."""
-    tokens = lines.select(F.explode(word_tokens(F.col(column))).alias("token")).select(
-        F.lower("token").alias("word")
-    )
-    if drop_empty:
-        tokens = tokens.where(F.col("word") != "")
+    split = word_runs if drop_empty else word_tokens
+    tokens = lines.select(F.explode(split(F.col(column))).alias("token")).select(F.lower("token").alias("word"))
     return tokens.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
