@@ -1,6 +1,7 @@
 """Run one job over a data folder and show its first rows.
 
     python -m tessera top_viewed_movies /data/tables --rows 20
+    python -m tessera word_count /data/tables --write /shared/out/word_count
     python -m tessera --list
 """
 
@@ -37,6 +38,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("data_dir", nargs="?", help="folder holding one Parquet file per raw table")
     parser.add_argument("--rows", type=int, default=20, help="rows to show")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
+    parser.add_argument("--write", default=None, help="write the result as Parquet to this new folder")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     available = jobs()
@@ -50,7 +52,11 @@ def main(argv: list[str] | None = None) -> int:
     from tessera.session import build_session
 
     spark = build_session(args.master)
-    available[args.job](spark, args.data_dir).show(args.rows, truncate=False)
+    result = available[args.job](spark, args.data_dir)
+    if args.write:
+        result.write.mode("errorifexists").parquet(args.write)
+    else:
+        result.show(args.rows, truncate=False)
     return 0
 
 
