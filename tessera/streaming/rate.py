@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 
 def rate_stream(spark: SparkSession, rows_per_second: int = 3, rows_per_batch: int | None = None) -> DataFrame:
@@ -24,7 +25,7 @@ def table_as_rate(
     spark: SparkSession,
     folder: str,
     file_glob: str,
-    schema,
+    schema: StructType | str,
     time_col: str,
     value_col: str,
     max_files: int | None = None,
