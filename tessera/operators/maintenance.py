@@ -24,7 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.parse import fields, field
+from tessera.functions.parse import field, fields
 from tessera.functions.titles import export_line, genre_list, release_year
 from tessera.sources.catalog import CATALOG_COLUMNS
 
