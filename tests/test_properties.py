@@ -91,3 +91,44 @@ def test_adjacency_parse_matches_python_model(spark, specs):
     got = [(r["id"], list(r["connections"])) for r in parsed.accepted.collect()]
     assert sorted(got) == sorted(expected)
     assert parsed.rejected.count() == len(texts) - len(expected)
+
+
+@SETTINGS
+@given(
+    users=st.lists(st.sampled_from("abcde"), min_size=0, max_size=40),
+    start=st.integers(1, 4),
+    width=st.integers(0, 4),
+    max_test=st.integers(-1, 12),
+)
+def test_holdout_matches_python_model(spark, users, start, width, max_test):
+    from tessera.operators import splits
+
+    stop = start + width
+    rows = [(3 * i + 1, u) for i, u in enumerate(users)]  # sparse line numbers
+    seen, candidates = {}, []
+    for line_no, user in rows:
+        seen[user] = seen.get(user, 0) + 1
+        if start <= seen[user] <= stop:
+            candidates.append(line_no)
+    expected = set(candidates[:max_test] if max_test > 0 else candidates)
+    df = spark.createDataFrame(rows, "line_no long, user_id string")
+    got = {r["line_no"] for r in splits.holdout_split(df, start, stop, max_test).where("split = 'test'").collect()}
+    assert got == expected
+
+
+@SETTINGS
+@given(
+    keys=st.sets(st.integers(-(2**40), 2**40), min_size=1, max_size=60),
+    positions=st.lists(st.integers(0, 70), max_size=6),
+)
+def test_key_values_at_matches_sorting(spark, keys, positions):
+    from tessera.operators import ordering
+
+    saved = ordering._RANGE_ROWS
+    ordering._RANGE_ROWS = 5  # force ranges to be split several times
+    try:
+        got = ordering.key_values_at(spark.createDataFrame([(k,) for k in keys], "k long"), "k", positions)
+    finally:
+        ordering._RANGE_ROWS = saved
+    ordered = sorted(keys)
+    assert got == {p: ordered[p] for p in positions if p < len(ordered)}
