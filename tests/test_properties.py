@@ -132,3 +132,76 @@ def test_key_values_at_matches_sorting(spark, keys, positions):
         ordering._RANGE_ROWS = saved
     ordered = sorted(keys)
     assert got == {p: ordered[p] for p in positions if p < len(ordered)}
+
+
+INT_TEXT = re.compile(r"-?[0-9]+")
+DEC_TEXT = re.compile(r"-?[0-9]+(\.[0-9]+)?")
+
+
+def _int(text, bits):
+    if text is None or not INT_TEXT.fullmatch(text):
+        return None
+    value = int(text)
+    return value if -(2 ** (bits - 1)) <= value < 2 ** (bits - 1) else None
+
+
+fragments = st.sampled_from(["", " ", "  ", "7", "-3", "12x", '"', "NAME", "a b", ",", "1.5", "99999999999", "\t"])
+raw_lines = st.lists(st.lists(fragments, max_size=8).map("".join), min_size=1, max_size=25)
+
+
+@SETTINGS
+@given(raw_lines)
+def test_node_names_match_python_model(spark, texts):
+    from tessera.sources.lines import parse_node_names
+
+    expected = []
+    for text in texts:
+        parts = text.split('"')
+        node = _int(parts[0].strip("".join(chr(c) for c in range(33))), 64)
+        if node is not None:
+            expected.append((node, parts[1] if len(parts) > 1 else ""))
+    got = parse_node_names(spark.createDataFrame([(t,) for t in texts], "line string")).accepted.collect()
+    assert sorted(map(tuple, got)) == sorted(expected)
+
+
+@SETTINGS
+@given(raw_lines)
+def test_weather_and_order_lines_match_python_model(spark, texts):
+    from decimal import Decimal
+
+    from tessera.sources.lines import parse_orders, parse_weather
+
+    lines = spark.createDataFrame([(t,) for t in texts], "line string")
+    weather, orders = [], []
+    for text in texts:
+        parts = text.split(",")
+        if len(parts) >= 4 and _int(parts[3], 32) is not None:
+            weather.append((parts[0], parts[1], parts[2], int(parts[3])))
+        if len(parts) >= 3 and _int(parts[0], 64) is not None and _int(parts[1], 64) is not None:
+            if DEC_TEXT.fullmatch(parts[2]):
+                orders.append((int(parts[0]), int(parts[1]), Decimal(parts[2])))
+    got_weather = [tuple(r) for r in parse_weather(lines).accepted.collect()]
+    got_orders = [tuple(r) for r in parse_orders(lines, amount_type="decimal(38,12)").accepted.collect()]
+    assert sorted(got_weather) == sorted(weather)
+    assert sorted(got_orders) == sorted(orders)
+
+
+title_text = st.lists(
+    st.sampled_from(["", " ", "(", ")", "1999", "20", "Ab", "é", "東", "'", "2", "(2001)", "ß", "x"]), max_size=6
+).map("".join)
+
+
+@SETTINGS
+@given(st.lists(title_text, min_size=1, max_size=25))
+def test_title_rules_match_python_model(spark, titles):
+    from pyspark.sql import functions as F
+
+    from tessera.functions.titles import release_year, title_initial
+
+    df = spark.createDataFrame([(t,) for t in titles], "title string")
+    got = [(r[0], r[1]) for r in df.select(release_year(F.col("title")), title_initial(F.col("title"))).collect()]
+    for title, (year, initial) in zip(titles, got):
+        match = re.search(r"\(([0-9]{4})\)\Z", title)
+        assert year == (int(match.group(1)) if match else 0)
+        first = title[:1]
+        assert initial == (None if first == "" else "0-9" if first in "0123456789" else first.upper())
