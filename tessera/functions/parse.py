@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An integer field: optional minus sign, then ASCII digits.
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
 # A decimal field: optional minus sign, digits, optionally a point and digits.
-DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
+DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
 # Characters that java.lang.String.trim removes (code points up to U+0020).
 _EDGE_BLANKS = r"^[\x00-\x20]+|[\x00-\x20]+$"
 
@@ -33,9 +33,11 @@ def parse_integer(text: Column, sql_type: str = "bigint") -> Column:
     return F.when(text.rlike(INTEGER_TEXT), text.try_cast(sql_type))
 
 
-def parse_decimal(text: Column, sql_type: str = "decimal(38,12)") -> Column:
-    """``text`` as an exact decimal when it is a plain decimal number, else null."""
-    return F.when(text.rlike(DECIMAL_TEXT), text.try_cast(sql_type))
+def exact_decimal(text: Column, scale: int = 12) -> Column:
+    """``text``, a plain decimal number, as ``decimal(38, scale)``; raises an
+    error where that type can't hold the number exactly."""
+    value = F.when(~text.rlike(rf"\.[0-9]{{{scale}}}[0-9]*[1-9]"), text.try_cast(f"decimal(38,{scale})"))
+    return F.coalesce(value, F.raise_error(F.concat(F.lit("amount can't be summed exactly: "), text)).cast(f"decimal(38,{scale})"))
 
 
 def is_blank(text: Column) -> Column:

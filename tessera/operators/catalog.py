@@ -71,9 +71,12 @@ def attach_titles(rows: DataFrame, titles: DataFrame, bounded: bool = False) ->
     from the catalog gets ``Unknown`` and keeps its place.
 
     With ``bounded=True`` the caller guarantees ``rows`` is a small top-k
-    result, which is then broadcast while the catalog side streams."""
-    right = F.broadcast(rows) if bounded else rows
-    joined = titles.select("movie_id", "title").join(right, "movie_id", "right")
+    result: its ids are broadcast to pick their titles from the catalog, and
+    those few titles are broadcast back."""
+    found = titles.select("movie_id", "title")
+    if bounded:
+        found = F.broadcast(found.join(F.broadcast(rows.select("movie_id")), "movie_id", "left_semi"))
+    joined = rows.join(found, "movie_id", "left")
     return joined.withColumn("title", F.coalesce(F.col("title"), F.lit(UNKNOWN_TITLE)))
 
 
@@ -99,11 +102,12 @@ def views_with_titles(ratings: DataFrame, titles: DataFrame) -> DataFrame:
 
 def orphan_ratings(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     """Rated movies unknown to the catalog, with rating rows and distinct
-    raters.  Aggregating first leaves one row per movie for the anti join."""
-    per_movie = ratings.groupBy("movie_id").agg(
+    raters.  The unknown ids come from one row per movie, so that only their
+    ratings are shuffled to count distinct users."""
+    unknown = views_per_movie(ratings).join(catalog.select("movie_id"), "movie_id", "left_anti").select("movie_id")
+    return ratings.join(unknown, "movie_id", "left_semi").groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("views"), F.count_distinct("user_id").alias("n_users")
     )
-    return per_movie.join(catalog.select("movie_id"), "movie_id", "left_anti")
 
 
 def views_per_genre(ratings: DataFrame, catalog: DataFrame) -> DataFrame:

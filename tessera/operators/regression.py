@@ -48,6 +48,12 @@ def coefficient_row(df: DataFrame, model: LinearRegressionModel) -> DataFrame:
     return spark.createDataFrame(row, "coefficient double, intercept double, n_rows bigint")
 
 
+def coefficient_table(df: DataFrame, model: LinearRegressionModel, inputs: Sequence[str]) -> DataFrame:
+    """``feature, coefficient`` for every input of the model, in their order."""
+    rows = [(name, float(value)) for name, value in zip(inputs, model.coefficients, strict=True)]
+    return df.sparkSession.createDataFrame(rows, "feature string, coefficient double")
+
+
 def predict_linear(model: LinearRegressionModel, df: DataFrame) -> DataFrame:
     """Add ``prediction`` to ``df``."""
     return model.transform(df)
@@ -59,8 +65,14 @@ def kfold_linear_eval(df: DataFrame, x: str, y: str, order: str, k: int = 5) ->
 
     One aggregate gives each fold's sums; the training sums of fold ``i``
     are the totals minus fold ``i``'s, so all ``k`` models come from a
-    ``k``-row table.  A second pass scores each row with its fold's model."""
-    folded = contiguous_folds(df.select(order, x, y), order, k)
+    ``k``-row table.  A second pass scores each row with its fold's model.
+    Both columns are first shifted by their overall mean, so that the sums of
+    squares keep their digits where values lie far from zero."""
+    means = df.agg(F.avg(x).alias("x"), F.avg(y).alias("y")).first()
+    shifted = df.select(
+        order, (F.col(x) - F.lit(means.x or 0.0)).alias(x), (F.col(y) - F.lit(means.y or 0.0)).alias(y)
+    )
+    folded = contiguous_folds(shifted, order, k)
     sums = folded.groupBy("fold").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(x).alias("sx"),

@@ -80,6 +80,6 @@ SELECT customerID, CAST(sum(amount) AS DOUBLE) AS totalAmountSpent FROM orders G
 
 def customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact decimal totals per customer, returned as doubles."""
-    parsed = parse_orders(read_table(spark, data_dir, "purchases"), amount_type="decimal(38,12)")
+    parsed = parse_orders(read_table(spark, data_dir, "purchases"), exact=True)
     quarantine(parsed.rejected, f"{workspace(spark, 'customer_spend')}/rejected")
     return ops.customer_spend(parsed.accepted)

@@ -18,7 +18,11 @@ def stream_rate_increment(spark: SparkSession, data_dir: str, max_files: int | N
     time, line number), add one to each value and append the rows to a file
     sink; returns what the sink holds once the available input is done."""
     schema = read_table(spark, data_dir, "ratings").schema
-    stream = rate.table_as_rate(spark, data_dir, "ratings.parquet", schema, "ts", "line_no", max_files)
+    # a table of one file is picked by name from its folder, since only folders can be streamed
+    first = read_table(spark, data_dir, "ratings").select("_metadata.file_name").first()
+    single = first is None or first.file_name == "ratings.parquet"
+    folder, files = (data_dir, "ratings.parquet") if single else (f"{data_dir.rstrip('/')}/ratings.parquet", "*.parquet")
+    stream = rate.table_as_rate(spark, folder, files, schema, "ts", "line_no", max_files)
     out = workspace(spark, "stream_rate_increment")
     query = rate.start_append(rate.increment(stream), f"{out}/checkpoint", f"{out}/rows", available_now=True)
     query.awaitTermination()

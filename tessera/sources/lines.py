@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.parse import INTEGER_TEXT, field, fields, parse_decimal, parse_integer, strict_trim
+from tessera.functions.parse import DECIMAL_TEXT, INTEGER_TEXT, exact_decimal, field, fields, parse_integer, strict_trim
 from tessera.sources import Parsed
 
 
@@ -67,22 +67,23 @@ def parse_weather(lines: DataFrame, line: str = "line") -> Parsed:
     return _split(parsed, "_ok", ["stationID", "date", "measureType", "temperature"], line)
 
 
-def parse_orders(lines: DataFrame, line: str = "line", amount_type: str = "double") -> Parsed:
+def parse_orders(lines: DataFrame, line: str = "line", exact: bool = False) -> Parsed:
     """``customer,item,amount,...`` lines.  Customer and item must be integers
     and the amount a plain decimal number; further fields are ignored.
 
-    ``amount_type`` selects the type of ``amountSpent``: ``double`` for the
-    loaded table, or an exact decimal type for money sums."""
+    ``amountSpent`` is a double, or with ``exact`` a decimal for money sums;
+    both accept the same lines."""
     parts = fields(line, ",")
     amount_text = field(parts, 3)
-    amount = parse_decimal(amount_text, amount_type)
     parsed = lines.select(
         F.col(line),
         parse_integer(field(parts, 1)).alias("customerID"),
         parse_integer(field(parts, 2)).alias("itemID"),
-        amount.alias("amountSpent"),
+        F.when(amount_text.rlike(DECIMAL_TEXT), amount_text).alias("_amount"),
     ).withColumn(
         "_ok",
-        F.col("customerID").isNotNull() & F.col("itemID").isNotNull() & F.col("amountSpent").isNotNull(),
+        F.col("customerID").isNotNull() & F.col("itemID").isNotNull() & F.col("_amount").isNotNull(),
     )
+    amount = exact_decimal(F.col("_amount")) if exact else F.col("_amount").cast("double")
+    parsed = parsed.withColumn("amountSpent", F.when(F.col("_ok"), amount))
     return _split(parsed, "_ok", ["customerID", "itemID", "amountSpent"], line)

@@ -160,7 +160,7 @@ def test_line_parsers_and_aggregates(spark):
     assert [tuple(r) for r in aggregates.min_temperature(weather.accepted).collect()] == [("A", -5)]
     orders = parse_orders(
         spark.createDataFrame([("1,7,1.25",), ("1,8,2.5,web",), ("2,9,-1.0",), ("x,1,2",), ("3,1,n/a",), ("3,1",)], "line string"),
-        amount_type="decimal(38,12)",
+        exact=True,
     )
     assert orders.rejected.count() == 3
     assert sorted(tuple(r) for r in aggregates.customer_spend(orders.accepted).collect()) == [(1, 3.75), (2, -1.0)]
@@ -258,3 +258,39 @@ def test_split_files_are_sorted_and_complete(spark, scratch):
             with open(part) as handle:
                 keys += [tuple(int(v) for v in line.split("\t")[:2]) for line in handle]
         assert len(keys) == n and keys == sorted(keys)
+
+
+def test_number_fields_end_with_the_field(spark):
+    readings = spark.createDataFrame([("s,20200101,TMIN,5\r",), ("s,20200101,TMIN,5",)], "line string")
+    assert parse_weather(readings).accepted.count() == 1
+    orders = spark.createDataFrame([("1,2,5\r",), ("1,2,0.1234567890120",), ("1,2,5",)], "line string")
+    assert parse_orders(orders).accepted.count() == parse_orders(orders, exact=True).accepted.count() == 2
+
+
+@pytest.mark.parametrize("amount", ["0.1234567890123", "9" * 30])
+def test_money_sums_never_lose_digits(spark, amount):
+    orders = spark.createDataFrame([(f"1,2,{amount}",)], "line string")
+    assert parse_orders(orders).accepted.count() == 1
+    with pytest.raises(Exception, match="summed exactly"):
+        parse_orders(orders, exact=True).accepted.collect()
+
+
+def test_regression_far_from_zero_and_with_two_features(spark):
+    rows = [(i, 1e8 + i, 3.0 * (1e8 + i) + 7, float(i % 7)) for i in range(200)]
+    data = spark.createDataFrame(rows, "obs long, x double, y double, z double")
+    assert all(r.rmse < 1e-3 for r in regression.kfold_linear_eval(data, "x", "y", "obs", 5).collect())
+    small = data.select((F.col("x") - 1e8).alias("x"), "z", (2 * (F.col("x") - 1e8) - 4 * F.col("z")).alias("label"))
+    model = regression.fit_linear(regression.assemble_features(small, ["x", "z"]))
+    got = {r.feature: r.coefficient for r in regression.coefficient_table(small, model, ["x", "z"]).collect()}
+    assert got == pytest.approx({"x": 2.0, "z": -4.0})
+
+
+def test_titles_of_a_top_list_need_no_catalog_shuffle(spark, movies, rated):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        top = catalog.top_viewed(rated, movies.select("movie_id", "title"), 2)
+        plan = top._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan

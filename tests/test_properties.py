@@ -181,7 +181,7 @@ def test_weather_and_order_lines_match_python_model(spark, texts):
             if DEC_TEXT.fullmatch(parts[2]):
                 orders.append((int(parts[0]), int(parts[1]), Decimal(parts[2])))
     got_weather = [tuple(r) for r in parse_weather(lines).accepted.collect()]
-    got_orders = [tuple(r) for r in parse_orders(lines, amount_type="decimal(38,12)").accepted.collect()]
+    got_orders = [tuple(r) for r in parse_orders(lines, exact=True).accepted.collect()]
     assert sorted(got_weather) == sorted(weather)
     assert sorted(got_orders) == sorted(orders)
 
