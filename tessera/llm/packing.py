@@ -33,26 +33,39 @@ class WordTokenizer:
     #: Python splits text at these characters, the vocabulary doesn't.
     SEPARATORS = re.compile("[\x1c-\x1f]")
 
-    def __init__(self, path: str, room: int = 40_000_000):
+    def __init__(self, path: str, room: int = 120_000_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.room, self.held, self.known = room, 0, {}
 
-    def ids(self, text: str) -> np.ndarray:
-        if self.SEPARATORS.search(text):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
-        chunks, known = text.split(), self.known
-        if new := [chunk for chunk in set(chunks) if chunk not in known]:
-            if self.held > self.room:
-                known.clear()
-                self.held, new = 0, list(set(chunks))
-            for chunk in new:
-                found = np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, dtype="<u4").tobytes()
-                known[chunk] = found
-                self.held += 100 + len(chunk) + len(found)
-        return np.frombuffer(b"".join(map(known.__getitem__, chunks)), dtype="<u4")
+    def learn(self, chunks: list[str]) -> None:
+        """Encode new chunks as one text and cut its ids at the chunks' places."""
+        found = self.tokenizer.encode(" ".join(chunks), add_special_tokens=False)
+        ids = np.array(found.ids, dtype="<u4")
+        sizes = np.fromiter(map(len, chunks), dtype=np.int64, count=len(chunks)) + 1
+        places = np.fromiter((start for start, _ in found.offsets), dtype=np.int64, count=len(ids))
+        data, ends = ids.tobytes(), 4 * np.searchsorted(places, sizes.cumsum())
+        start = 0
+        for chunk, end in zip(chunks, ends.tolist()):
+            self.known[chunk] = data[start:end]
+            start = end
+        self.held += 100 * len(chunks) + int(sizes.sum()) + len(data)
+
+    def ids(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """The ids of each text."""
+        if self.held > self.room:
+            self.known.clear()
+            self.held = 0
+        split = [None if self.SEPARATORS.search(text) else text.split() for text in texts]
+        if new := list({c for chunks in split if chunks for c in chunks if c not in self.known}):
+            self.learn(new)
+        for text, chunks in zip(texts, split):
+            if chunks is None:
+                yield np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
+            else:
+                yield np.frombuffer(b"".join(map(self.known.__getitem__, chunks)), dtype="<u4")
 
 
 def token_pieces(documents: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
@@ -63,8 +76,9 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int, end_id: in
         end = np.array([end_id], dtype="<u4")
         for batch in batches:
             out = []
-            for doc_id, text in zip(batch.doc_id, batch.text):
-                ids = np.concatenate([words.ids(text), end])
+            found = (ids for at in range(0, len(batch), 200) for ids in words.ids(batch.text[at : at + 200].tolist()))
+            for doc_id, ids in zip(batch.doc_id, found):
+                ids = np.concatenate([ids, end])
                 for piece, start in enumerate(range(0, len(ids), capacity)):
                     part = ids[start : start + capacity]
                     out.append((doc_id, piece, start, len(part), zlib.crc32(part.tobytes())))
