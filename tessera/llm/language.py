@@ -78,7 +78,7 @@ def language_model(rows: pd.DataFrame) -> LanguageModel:
 class _Rows(dict):
     """Row numbers of words; an unseen word gets a row by backing off to n-grams."""
 
-    def __init__(self, model: LanguageModel, room: int = 300_000):
+    def __init__(self, model: LanguageModel, room: int = 650_000):
         super().__init__(model.words)
         self.model, self.first = model, len(model.table)
         self.used = self.first
@@ -126,7 +126,7 @@ def predict_language(text: Column, model: LanguageModel) -> Column:
                 total = rows.table[at].sum(axis=0)
                 best = int(total.argmax())
                 out.append((model.languages[best], float(1 / np.exp(np.clip(total - total[best], -700, 0)).sum())))
-                if rows.used - rows.first > 250_000:
+                if rows.used - rows.first > 600_000:
                     rows.fresh()
             yield pd.DataFrame(out, columns=["lang_pred", "score"])
 
