@@ -11,7 +11,9 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from bisect import bisect_left
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -24,14 +26,14 @@ PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
 class WordTokenizer:
-    """Ids of whole texts, encoding each distinct white-space-free chunk once.
+    """Ids of whole texts, encoding each distinct chunk once.
 
-    The vocabulary's pre-tokenizer never joins text across white space, so a
-    text's ids are its chunks' ids in a row.
+    The vocabulary ignores case, and its pre-tokenizer never joins text across
+    white space or beyond the end of a run of letters.  So a text's ids are
+    its lower-case chunks' ids in a row.
     """
 
-    #: Python splits text at these characters, the vocabulary doesn't.
-    SEPARATORS = re.compile("[\x1c-\x1f]")
+    LETTERS_END = re.compile(rb"(?<=[a-z])(?=[^a-z\s\x80-\xff])")
 
     def __init__(self, path: str, room: int = 120_000_000):
         from tokenizers import Tokenizer
@@ -40,39 +42,43 @@ class WordTokenizer:
         self.tokenizer.encode_special_tokens = True
         self.room, self.held, self.known = room, 0, {}
 
-    def learn(self, chunks: list[str]) -> None:
-        """Encode new chunks as one text and cut its ids at the chunks' places."""
-        found = self.tokenizer.encode(" ".join(chunks), add_special_tokens=False)
-        ids = np.array(found.ids, dtype="<u4")
-        sizes = np.fromiter(map(len, chunks), dtype=np.int64, count=len(chunks)) + 1
-        places = np.fromiter((start for start, _ in found.offsets), dtype=np.int64, count=len(ids))
-        data, ends = ids.tobytes(), 4 * np.searchsorted(places, sizes.cumsum())
-        start = 0
-        for chunk, end in zip(chunks, ends.tolist()):
-            self.known[chunk] = data[start:end]
-            start = end
-        self.held += 100 * len(chunks) + int(sizes.sum()) + len(data)
+    def learn(self, chunks: list[bytes]) -> None:
+        """Encode new chunks, many as one text whose ids are cut at the chunks' places."""
+        for at in range(0, len(chunks), 100):
+            group = chunks[at : at + 100]
+            texts = [chunk.decode() for chunk in group]
+            found = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
+            data, places = np.array(found.ids, dtype="<u4").tobytes(), [start for start, _ in found.offsets]
+            start = end = 0
+            for chunk, text in zip(group, texts):
+                end += len(text) + 1
+                cut = 4 * bisect_left(places, end, start // 4)
+                self.known[chunk] = data[start:cut]
+                start = cut
+            self.held += 100 * len(group) + end + len(data)
 
     def ids(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The ids of each text."""
         if self.held > self.room:
             self.known.clear()
             self.held = 0
-        split = [None if self.SEPARATORS.search(text) else text.split() for text in texts]
-        if new := list({c for chunks in split if chunks for c in chunks if c not in self.known}):
-            self.learn(new)
-        for text, chunks in zip(texts, split):
-            if chunks is None:
-                yield np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
-            else:
-                yield np.frombuffer(b"".join(map(self.known.__getitem__, chunks)), dtype="<u4")
+        split = [self.LETTERS_END.sub(b" ", text.encode().lower()).split() for text in texts]
+        self.learn(list(set().union(*split).difference(self.known)))
+        for chunks in split:
+            yield np.frombuffer(b"".join(map(self.known.__getitem__, chunks)), dtype="<u4")
+
+
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of this Python process; later tasks find its chunks known."""
+    return WordTokenizer(path)
 
 
 def token_pieces(documents: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
     """Pieces of at most ``capacity`` ids of every document, an end id closing each document."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = WordTokenizer(tokenizer)
+        words = word_tokenizer(tokenizer)
         end = np.array([end_id], dtype="<u4")
         for batch in batches:
             out = []
