@@ -5,6 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from tessera.plans import streams
 from tessera.streaming import feed, rate
 
 # Invented sales files.  a.csv has no header, so its first data line is
@@ -154,3 +155,15 @@ def test_first_row_of_files_split_in_many_blocks(spark, scratch):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
         spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
+def test_ratings_replay_reads_one_file_and_folders_alike(spark, scratch):
+    rows = spark.range(100).selectExpr("id AS line_no", "id AS user_id", "id AS movie_id", "3 AS rating", "id AS ts")
+    rows.repartition(3).write.parquet(f"{scratch}/many/ratings.parquet")
+    rows.coalesce(1).write.parquet(f"{scratch}/part")
+    os.makedirs(f"{scratch}/one")
+    part = next(name for name in os.listdir(f"{scratch}/part") if name.endswith(".parquet"))
+    os.link(f"{scratch}/part/{part}", f"{scratch}/one/ratings.parquet")
+    for folder in ("many", "one"):
+        got = streams.stream_rate_increment(spark, f"{scratch}/{folder}")
+        assert sorted(r.result for r in got.collect()) == list(range(1, 101))
