@@ -2,7 +2,8 @@
 
 A word is its UTF-8 bytes and a closing space.  For every bit, several
 predictors each look up how often the bit was 0 or 1 in their own hashed
-context: the last two, three or four bytes, and the word so far.  Their
+context: the last two, three or four bytes, and the word so far, each within
+the word's group (its language, for instance).  Their
 log odds are mixed with weights that a gate picks by how well the longest
 context is known.  Weights learn online, bit batch after bit batch, and an
 adaptive map then refines the mixed probability.
@@ -18,7 +19,7 @@ KINDS, SLOTS, GATES, STEPS = 4, 1 << 22, 12, 24
 SHARE = 0.4  # added to both counts of a context
 
 
-def bit_contexts(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def bit_contexts(words: list[bytes], groups: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(slots, bits, word): ``KINDS`` slots of every bit, the bit, and its word's number."""
     flat = np.frombuffer(b" ".join(words) + b" ", dtype=np.uint8)
     sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words)) + 1
@@ -32,7 +33,8 @@ def bit_contexts(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray
     power = np.cumprod(np.full(int(place.max()) + 1, 0x100000001B3, dtype=np.uint64))
     running = np.zeros(len(flat) + 1, dtype=np.uint64)
     np.cumsum(codes * power[place], out=running[1:])
-    keys = [*keys[1:], running[:-1] - running[first]]
+    group = np.repeat(groups.astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F), sizes)
+    keys = [key + group for key in (*keys[1:], running[:-1] - running[first])]
     high = np.arange(8, dtype=np.uint8)
     node = (1 << high.astype(np.uint32)) | (flat[:, None] >> (8 - high))
     spread = (node * np.uint32(0x9E3779B1)).ravel()
@@ -45,11 +47,11 @@ def bit_contexts(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return slots, ((flat[:, None] >> (7 - high)) & 1).ravel(), np.repeat(np.arange(len(words)), sizes * 8)
 
 
-def count_bits(words: list[bytes], counts: np.ndarray, table: np.ndarray) -> None:
-    """Add the bits of words that occur ``counts`` times to ``table`` (SLOTS, 2)."""
+def count_bits(words: list[bytes], groups: np.ndarray, counts: np.ndarray, table: np.ndarray) -> None:
+    """Add the bits of words that occur ``counts`` times in their group to ``table`` (SLOTS, 2)."""
     flat = table.reshape(-1)
     for at in range(0, len(words), 20_000):
-        slots, bits, word = bit_contexts(words[at : at + 20_000])
+        slots, bits, word = bit_contexts(words[at : at + 20_000], groups[at : at + 20_000])
         weight = counts[at : at + 20_000].astype(np.float32)[word]
         for kind in range(KINDS):
             np.add.at(flat, slots[kind].astype(np.int64) * 2 + bits, weight)
@@ -75,8 +77,8 @@ class Mixer:
     weights: np.ndarray  # KINDS, GATES
     refined: np.ndarray  # GATES, STEPS: adaptive map of the mixed log odds
 
-    def word_costs(self, words: list[bytes]) -> np.ndarray:
-        """Natural-log cost of each word, its closing space included."""
+    def word_costs(self, words: list[bytes], group: int) -> np.ndarray:
+        """Natural-log cost of each word in a group, its closing space included."""
         out = np.zeros(len(words))
         at = 0
         while at < len(words):
@@ -84,7 +86,7 @@ class Mixer:
             while end < len(words) and size < 20_000:
                 size += len(words[end]) + 1
                 end += 1
-            slots, bits, word = bit_contexts(words[at:end])
+            slots, bits, word = bit_contexts(words[at:end], np.full(end - at, group))
             known = self.gates[slots[-1]]
             mixed = sum(self.odds[slots[kind]] * self.weights[kind][known] for kind in range(KINDS))
             p = (1 / (1 + np.exp(-np.clip(mixed, -20, 20))) + self.refined[known, steps(mixed)]) / 2
@@ -94,7 +96,7 @@ class Mixer:
         return out
 
 
-def fit_mixer(table: np.ndarray, words: list[bytes], rate: float = 0.3, batch: int = 2048) -> Mixer:
+def fit_mixer(table: np.ndarray, words: list[bytes], groups: np.ndarray, rate: float = 0.3, batch: int = 2048) -> Mixer:
     """Learn the gated weights and the adaptive map online from a sample of the
     corpus's words, repeated as they occur.
 
@@ -105,7 +107,7 @@ def fit_mixer(table: np.ndarray, words: list[bytes], rate: float = 0.3, batch: i
     middle = 1 / (1 + np.exp(-((np.arange(STEPS) + 0.5) * 24 / STEPS - 12)))
     hits, seen = np.tile(middle * 8, (GATES, 1)), np.full((GATES, STEPS), 8.0)
     for start in range(0, len(words), 200):
-        slots, bits, _ = bit_contexts(words[start : start + 200])
+        slots, bits, _ = bit_contexts(words[start : start + 200], groups[start : start + 200])
         zeros = np.maximum(table[slots, 0] - (bits == 0), 0)
         ones = np.maximum(table[slots, 1] - (bits == 1), 0)
         odds, known = log_odds(zeros, ones), gate(zeros[-1] + ones[-1])

@@ -37,7 +37,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unigram and context-mixing log10 probabilities; one of seven folds is held out."""
     held_out = fold("doc_id", 7) == 2
-    scores = score_documents(spark, read_table(spark, data_dir, "documents"), ~held_out)
+    scores = score_documents(spark, read_table(spark, data_dir, "documents"), ~held_out, F.col("lang"))
     return scores.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
     )
