@@ -1,8 +1,7 @@
 """The sales feed: CSV files dropped into a folder.
 
-The same schema and CSV options serve the batch reader (over a table of file
-lines) and the streaming reader (over the folder), so both parse a line the
-same way: comma-separated, double quotes around a field holding commas, ISO
+One parser serves the batch jobs (over a table of file lines) and the streams
+(over the folder): comma-separated, double quotes around a field holding commas, ISO
 dates, and a field that does not parse becomes null while the row is kept."""
 
 from __future__ import annotations
@@ -27,14 +26,18 @@ FEED_COLUMNS = [f.name for f in FEED_SCHEMA.fields]
 
 
 def parse_feed_lines(
-    feed: DataFrame, file_col: str = "file_name", line_no_col: str = "line_no", line_col: str = "line"
+    feed: DataFrame,
+    file_col: str = "file_name",
+    line_no_col: str = "line_no",
+    line_col: str = "line",
+    header: bool = True,
 ) -> DataFrame:
     """Rows of the dropped files, one per data line.
 
     The first line of every file is its header and is dropped even when it
-    holds data; blank lines are skipped.  Output: ``FName, line_no`` and the
+    holds data, unless ``header`` is false; blank lines are skipped.  Output: ``FName, line_no`` and the
     feed columns."""
-    data = feed.where((F.col(line_no_col) > 1) & ~is_blank(F.col(line_col)))
+    data = feed.where((F.col(line_no_col) > int(header)) & ~is_blank(F.col(line_col)))
     row = F.from_csv(F.col(line_col), FEED_SCHEMA.simpleString(), FEED_CSV_OPTIONS)
     return data.select(
         F.col(file_col).alias("FName"),

@@ -1,27 +1,21 @@
 """Per-file totals over a folder of dropped sales CSV files.
 
-Two ways to keep the totals of a stream of files:
-
-* :func:`start_file_totals` — a stateful aggregation in complete mode.  The
-  offsets and the per-file totals live in the checkpoint, so a restart
-  resumes without counting a file twice.  Every batch publishes the complete
-  result as a snapshot folder ``epoch=<batch id>``.
-* :func:`start_file_totals_upsert` — no aggregate state.  A file arrives
-  whole in one batch, so each batch computes its own files' totals exactly
-  and upserts them into a versioned table keyed by ``FName`` (merge on read:
-  each batch adds a version holding its files, readers take each file's
-  latest version, and a periodic base version bounds the merge).
-
-Both sinks are append-only: a write goes to a new ``attempt=<id>`` folder
-and is then recorded in the folder's commit log.  Readers use only recorded
-attempts, so a write that failed half-way is never read, and replaying batch
-``e`` adds an attempt with the same rows instead of overwriting anything.
-
-The first data row of a file is the first row read from the file's first
-block.  The complete-mode aggregate takes it with ``first`` in read order,
-which is exact while a file is read as one split (small dropped files, or
-any file with ``whole_files=True``).  The upsert form orders rows by (block
-start, read position) and is exact for files of any size.
+The files are streamed as text and every batch is parsed by the rules of the
+batch jobs (``sources.feed``), so both give the same totals for files of any
+size: with or without a header, with blank lines, read in one piece or in many.
+A file arrives whole in one batch, which computes its totals and adds them to a
+versioned table keyed by ``FName``:
+
+* :func:`start_file_totals` writes the complete result on every batch.
+* :func:`start_file_totals_upsert` writes only the batch's own files; readers
+  take each file's latest version, and a periodic base version bounds the merge.
+
+The stream's offsets live in its checkpoint and the totals in the table, so a
+restart resumes without counting a file twice.  The table is append-only: a
+write goes to a new ``attempt=<id>`` folder and is then recorded in the table's
+commit log.  Readers use only recorded attempts, so a write that failed half-way
+is never read, and replaying batch ``e`` adds an attempt with the same rows
+instead of overwriting anything.
 """
 
 from __future__ import annotations
@@ -29,14 +23,14 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tessera.operators.sales import line_cost
-from tessera.sources.feed import FEED_COLUMNS, FEED_CSV_OPTIONS, FEED_SCHEMA, source_file_name
+from tessera.operators.sales import file_totals
+from tessera.sources.feed import parse_feed_lines, source_file_name
 
-TOTALS_SCHEMA = "FName string, sDate date, Total_Cost double"
+TOTALS_SCHEMA = "FName string, sDate date, timestamp timestamp, Total_Cost double"
 # batches between two compacted bases of an upserted totals table
 COMPACT_EVERY = 16
 # commit log of finished writes inside an output folder (ignored by readers
@@ -45,37 +39,33 @@ COMMITS = "_commits"
 
 
 def read_feed_stream(
-    spark: SparkSession, folder: str, max_files_per_trigger: int | None = None, whole_files: bool = False
+    spark: SparkSession, folder: str, max_files_per_trigger: int | None = None, name_column: str | None = None
 ) -> DataFrame:
-    """Watch ``folder`` for CSV files with the fixed feed schema.  The first
-    line of every file is taken as its header.
-
-    ``whole_files=True`` parses each file from start to end in one task
-    (multi-line CSV is not split), so the first row read is the file's first
-    data row for files of any size; lines of only blanks then become rows of
-    nulls instead of being skipped."""
-    reader = spark.readStream.schema(FEED_SCHEMA).option("header", True).options(**FEED_CSV_OPTIONS)
-    if whole_files:
-        reader = reader.option("multiLine", True)
+    """Watch ``folder`` for text files: ``FName, _block, line``.
+
+    ``FName`` is the file's base name or, for a folder that Spark partitioned
+    by ``name_column``, that column's value; ``_block`` is where the piece of
+    the file that holds the line starts."""
+    reader = spark.readStream.schema("value string" + (f", `{name_column}` string" if name_column else ""))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    rows = reader.csv(folder)
-    return rows.select(
-        source_file_name().alias("FName"),
+    return reader.text(folder).select(
+        (F.col(name_column) if name_column else source_file_name()).alias("FName"),
         F.col("_metadata.file_block_start").alias("_block"),
-        *FEED_COLUMNS,
+        F.col("value").alias("line"),
     )
 
 
-def running_file_totals(stream: DataFrame) -> DataFrame:
-    """``FName, sDate, timestamp, Total_Cost``: first date, batch time and the
-    summed line cost per file."""
-    costed = line_cost(stream)
-    return costed.groupBy("FName").agg(
-        F.first("date").alias("sDate"),
-        F.current_timestamp().alias("timestamp"),
-        F.sum("Total_Cost").alias("Total_Cost"),
-    )
+def batch_file_totals(batch: DataFrame, header: bool = True) -> DataFrame:
+    """``FName, sDate, Total_Cost`` of the files in one batch of lines.
+
+    Lines are numbered within their piece of the file, which Spark's split size
+    bounds.  Added to the start of the piece, that number grows along the file
+    (each line takes at least one byte) and is 1 for its first line only."""
+    piece = Window.partitionBy("FName", "_block").orderBy("_read")
+    start = F.when(F.col("_block") > 0, F.col("_block") + 1).otherwise(0)
+    lines = batch.withColumn("_read", F.monotonically_increasing_id()).withColumn("line_no", start + F.row_number().over(piece))
+    return file_totals(parse_feed_lines(lines, file_col="FName", header=header)).select("FName", "sDate", "Total_Cost")
 
 
 def _trigger(writer, available_now: bool, processing_time: str | None):
@@ -86,49 +76,11 @@ def _trigger(writer, available_now: bool, processing_time: str | None):
     return writer
 
 
-def start_file_totals(
-    stream: DataFrame,
-    checkpoint: str,
-    output: str,
-    available_now: bool = False,
-    processing_time: str | None = None,
-) -> StreamingQuery:
-    """Run :func:`running_file_totals` in complete mode, publishing the whole
-    result of every batch as ``output/epoch=<batch id>/attempt=<id>``."""
-
-    def publish(batch: DataFrame, epoch_id: int) -> None:
-        attempt = uuid.uuid4().hex
-        batch.write.mode("errorifexists").parquet(f"{output}/epoch={epoch_id}/attempt={attempt}")
-        _commit(batch.sparkSession, output, "epoch long, attempt string", (epoch_id, attempt))
-
-    writer = running_file_totals(stream).writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-    return _trigger(writer.foreachBatch(publish), available_now, processing_time).start()
-
-
-def latest_totals(spark: SparkSession, output: str) -> DataFrame:
-    """The most recent complete result published by :func:`start_file_totals`."""
-    latest = spark.read.parquet(f"{output}/{COMMITS}").orderBy(F.desc("epoch"), F.asc("attempt")).first()
-    return spark.read.parquet(f"{output}/epoch={latest['epoch']}/attempt={latest['attempt']}")
-
-
 def _commit(spark: SparkSession, folder: str, schema: str, row: tuple) -> None:
-    """Record a finished write in the folder's commit log (append only).
-    Readers use only recorded writes, so an attempt that failed half-way is
-    never read, and a replayed batch adds an attempt with the same rows."""
+    """Record a finished write in the folder's commit log (append only)."""
     spark.createDataFrame([row], schema).write.mode("append").parquet(f"{folder}/{COMMITS}")
 
 
-def batch_file_totals(batch: DataFrame) -> DataFrame:
-    """Exact totals of the files in one batch: the first data row is the one
-    with the lowest (block start, read position)."""
-    positioned = line_cost(batch).withColumn("_pos", F.monotonically_increasing_id())
-    first_row = F.struct(F.col("_block"), F.col("_pos"))
-    return positioned.groupBy("FName").agg(
-        F.min_by("date", first_row).alias("sDate"),
-        F.sum("Total_Cost").alias("Total_Cost"),
-    )
-
-
 def _live_versions(spark: SparkSession, table: str, below: int | None = None) -> DataFrame:
     """Rows of the latest committed base version and of every committed delta
     after it (one attempt per version)."""
@@ -149,15 +101,17 @@ def _live_versions(spark: SparkSession, table: str, below: int | None = None) ->
     if not live:
         return spark.createDataFrame([], TOTALS_SCHEMA + ", version long")
     paths = [f"{table}/version={r['version']}/kind={r['kind']}/attempt={r['attempt']}" for r in live]
-    return spark.read.option("basePath", table).parquet(*paths).select("FName", "sDate", "Total_Cost", "version")
+    return spark.read.option("basePath", table).parquet(*paths).select("FName", "sDate", "timestamp", "Total_Cost", "version")
 
 
 def _merge(versions: DataFrame) -> DataFrame:
-    latest = F.max_by(F.struct("sDate", "Total_Cost"), F.col("version"))
-    return versions.groupBy("FName").agg(latest.alias("_t")).select("FName", "_t.sDate", "_t.Total_Cost")
+    latest = F.max_by(F.struct("sDate", "timestamp", "Total_Cost"), F.col("version"))
+    return versions.groupBy("FName").agg(latest.alias("_t")).select("FName", "_t.*")
 
 
-def upsert_file_totals(batch: DataFrame, epoch_id: int, table: str, compact_every: int = COMPACT_EVERY) -> None:
+def upsert_file_totals(
+    batch: DataFrame, epoch_id: int, table: str, compact_every: int = COMPACT_EVERY, header: bool = True
+) -> None:
     """Upsert the batch's per-file totals into ``table`` as version
     ``epoch_id``.
 
@@ -169,10 +123,10 @@ def upsert_file_totals(batch: DataFrame, epoch_id: int, table: str, compact_ever
     nothing is ever overwritten and a replayed batch adds an identical
     attempt."""
     spark = batch.sparkSession
-    fresh = batch_file_totals(batch)
+    fresh = batch_file_totals(batch, header).withColumn("timestamp", F.current_timestamp())
     if compact_every and epoch_id > 0 and epoch_id % compact_every == 0:
-        prior = _merge(_live_versions(spark, table, below=epoch_id))
-        rows, kind = prior.join(fresh.select("FName"), "FName", "left_anti").unionByName(fresh), "base"
+        prior = _live_versions(spark, table, below=epoch_id)
+        rows, kind = _merge(prior.unionByName(fresh.withColumn("version", F.lit(epoch_id).cast(prior.schema["version"].dataType)))), "base"
     else:
         rows, kind = fresh, "delta"
     attempt = uuid.uuid4().hex
@@ -186,17 +140,33 @@ def start_file_totals_upsert(
     table: str,
     available_now: bool = False,
     processing_time: str | None = None,
+    header: bool = True,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Upsert each batch's per-file totals into the versioned table ``table``
     (``table/version=<n>/kind=delta|base/attempt=<id>`` plus a commit log),
-    keyed by ``FName``."""
+    keyed by ``FName``.  ``header`` drops every file's first line."""
+
     def upsert(batch: DataFrame, epoch_id: int) -> None:
-        upsert_file_totals(batch, epoch_id, table)
+        upsert_file_totals(batch, epoch_id, table, compact_every, header)
 
     writer = stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(upsert)
     return _trigger(writer, available_now, processing_time).start()
 
 
+def start_file_totals(
+    stream: DataFrame,
+    checkpoint: str,
+    table: str,
+    available_now: bool = False,
+    processing_time: str | None = None,
+    header: bool = True,
+) -> StreamingQuery:
+    """As :func:`start_file_totals_upsert`, but every batch writes the complete
+    result, so that its newest version alone holds all files."""
+    return start_file_totals_upsert(stream, checkpoint, table, available_now, processing_time, header, compact_every=1)
+
+
 def current_table(spark: SparkSession, table: str) -> DataFrame:
     """The current totals: per file, the row of its latest version."""
     return _merge(_live_versions(spark, table))

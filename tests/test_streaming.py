@@ -9,12 +9,13 @@ from tessera.plans import streams
 from tessera.streaming import feed, rate
 
 # Invented sales files.  a.csv has no header, so its first data line is
-# taken as the header; c.csv holds only a header.
+# taken as the header; c.csv holds only a header; g.csv starts with an empty line.
 FILES = {
     "a.csv": ["10,x,10,2,2024-05-03", "11,y,5,1,2024-05-02", "12,z,1,1,2024-05-01"],
     "b.csv": ["Item_Id,Item_name,Item_price,Item_qty,date", '13,"w, v",3,3,2024-06-02', "14,u,bad,3,2024-06-01", ""],
     "c.csv": ["Item_Id,Item_name,Item_price,Item_qty,date"],
     "e f+g.csv": ["Item_Id,Item_name,Item_price,Item_qty,date", "15,t,1.5,,2024-01-09", "16,s,2,2,"],
+    "g.csv": ["", "18,q,2,1,2024-08-01", "  ", "19,p,3,1,2024-07-31"],
 }
 LATE = {"d.csv": ["Item_Id,Item_name,Item_price,Item_qty,date", "17,r,2,2,2024-07-01"]}
 
@@ -22,6 +23,7 @@ EXPECTED = {
     "a.csv": (dt.date(2024, 5, 2), 6.0),
     "b.csv": (dt.date(2024, 6, 2), 9.0),
     "e f+g.csv": (dt.date(2024, 1, 9), 4.0),
+    "g.csv": (dt.date(2024, 8, 1), 5.0),
 }
 
 
@@ -43,14 +45,14 @@ def test_complete_mode_totals_survive_restart(spark, scratch):
     drop(folder, FILES, 1_700_000_000)
     query = feed.start_file_totals(feed.read_feed_stream(spark, folder, 2), checkpoint, output, available_now=True)
     query.awaitTermination()
-    first = feed.latest_totals(spark, output)
+    first = feed.current_table(spark, output)
     assert totals(first) == EXPECTED
     assert first.where(F.col("timestamp").isNull()).count() == 0
 
     drop(folder, LATE, 1_700_000_100)
     query = feed.start_file_totals(feed.read_feed_stream(spark, folder, 2), checkpoint, output, available_now=True)
     query.awaitTermination()
-    assert totals(feed.latest_totals(spark, output)) == {**EXPECTED, "d.csv": (dt.date(2024, 7, 1), 4.0)}
+    assert totals(feed.current_table(spark, output)) == {**EXPECTED, "d.csv": (dt.date(2024, 7, 1), 4.0)}
 
 
 def test_upsert_totals_survive_restart_and_replay(spark, scratch):
@@ -68,8 +70,8 @@ def test_upsert_totals_survive_restart_and_replay(spark, scratch):
 
     # Replaying the last batch adds an attempt with the same rows.
     last = spark.read.parquet(f"{table}/_commits").select(F.max("version")).first()[0]
-    replay = spark.read.option("header", True).schema(feed.FEED_SCHEMA).csv(f"{folder}/d.csv").select(
-        F.lit("d.csv").alias("FName"), F.lit(0).cast("long").alias("_block"), *feed.FEED_COLUMNS
+    replay = spark.read.text(f"{folder}/d.csv").select(
+        F.lit("d.csv").alias("FName"), F.lit(0).cast("long").alias("_block"), F.col("value").alias("line")
     )
     feed.upsert_file_totals(replay, last, table)
     assert totals(feed.current_table(spark, table)) == final
@@ -77,16 +79,16 @@ def test_upsert_totals_survive_restart_and_replay(spark, scratch):
 
 def test_upsert_compaction_keeps_latest_values(spark, scratch):
     table = f"{scratch}/table"
-    schema = "FName string, _block long, Item_Id int, Item_name string, Item_price double, Item_qty int, date date"
+    schema = "FName string, _block long, line string"
     day = dt.date(2024, 1, 1)
     batches = [
-        [("a", 0, 1, "x", 2.0, 1, day)],
-        [("b", 0, 1, "x", 3.0, 1, day)],
-        [("a", 0, 1, "x", 5.0, 1, day)],  # file a dropped again: its totals are replaced
-        [("c", 0, 1, "x", 7.0, 1, day)],
+        [("a", 0, "1,x,2.0,1,2024-01-01")],
+        [("b", 0, "1,x,3.0,1,2024-01-01")],
+        [("a", 0, "1,x,5.0,1,2024-01-01")],  # file a dropped again: its totals are replaced
+        [("c", 0, "1,x,7.0,1,2024-01-01")],
     ]
     for epoch, rows in enumerate(batches):
-        feed.upsert_file_totals(spark.createDataFrame(rows, schema), epoch, table, compact_every=2)
+        feed.upsert_file_totals(spark.createDataFrame(rows, schema), epoch, table, compact_every=2, header=False)
     kinds = {(r["version"], r["kind"]) for r in spark.read.parquet(f"{table}/_commits").collect()}
     assert (2, "base") in kinds and (3, "delta") in kinds
     assert totals(feed.current_table(spark, table)) == {"a": (day, 5.0), "b": (day, 3.0), "c": (day, 7.0)}
@@ -131,11 +133,11 @@ def test_complete_mode_on_memory_sink(spark, scratch):
 
     folder = f"{scratch}/in"
     drop(folder, FILES, 1_700_000_000)
-    totals_stream = feed.running_file_totals(feed.read_feed_stream(spark, folder))
-    query = start_stream(totals_stream, "complete", "memory", checkpoint=f"{scratch}/ck", query_name="file_totals",
+    lines = feed.read_feed_stream(spark, folder).groupBy("FName").count()
+    query = start_stream(lines, "complete", "memory", checkpoint=f"{scratch}/ck", query_name="file_lines",
                          available_now=True)
     query.awaitTermination()
-    assert totals(spark.table("file_totals")) == EXPECTED
+    assert {r["FName"]: r["count"] for r in spark.table("file_lines").collect()} == {n: len(f) for n, f in FILES.items()}
 
 
 def test_first_row_of_files_split_in_many_blocks(spark, scratch):
@@ -145,13 +147,15 @@ def test_first_row_of_files_split_in_many_blocks(spark, scratch):
     spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
     spark.conf.set("spark.sql.files.openCostInBytes", "0")
     try:
-        for whole_files, start, sink in ((True, feed.start_file_totals, f"{scratch}/out"),
-                                         (False, feed.start_file_totals_upsert, f"{scratch}/table")):
-            stream = feed.read_feed_stream(spark, folder, whole_files=whole_files)
-            start(stream, f"{scratch}/ck-{whole_files}", sink, available_now=True).awaitTermination()
-        expected = {"big.csv": (dt.date(2020, 1, 1), 2.0 + 598.0)}
-        assert totals(feed.latest_totals(spark, f"{scratch}/out")) == expected
-        assert totals(feed.current_table(spark, f"{scratch}/table")) == expected
+        for header, first, start in (
+            (True, (dt.date(2020, 1, 1), 600.0), feed.start_file_totals),
+            (True, (dt.date(2020, 1, 1), 600.0), feed.start_file_totals_upsert),
+            (False, (None, 600.0), feed.start_file_totals),
+        ):
+            out = f"{scratch}/{start.__name__}-{header}"
+            stream = feed.read_feed_stream(spark, folder)
+            start(stream, f"{out}/ck", f"{out}/table", available_now=True, header=header).awaitTermination()
+            assert totals(feed.current_table(spark, f"{out}/table")) == {"big.csv": first}
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
         spark.conf.unset("spark.sql.files.openCostInBytes")
