@@ -5,7 +5,8 @@ run splits the sets on sampled sketch tokens that the members of a bucket
 share: a bucket above a size limit is split on one more token, up to a depth.
 What is left is compared within its bucket, in blocks of bounded size.  One
 run finds a pair of the wanted similarity with a known chance, which sets the
-number of runs for the target recall.
+number of runs for the target recall.  Sketches settle the clear pairs; pairs
+near the wanted similarity are then compared on their whole shingle sets.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.licenses import words_of
@@ -25,6 +26,9 @@ from tessera.session import workspace
 
 SKETCH = 256
 START, DEPTH = 2, 4  # tokens on a path at its start and at most
+MARGIN = 0.1  # sketches decide beyond this distance, four standard errors
+BLOCK = ["run", "bucket", "low", "high"]
+MEMBER = "run int, bucket long, low long, high long, node long, cell long, copies long, tokens binary, buckets array<long>"
 
 
 def shingle_set(text: str | None, words: int) -> np.ndarray:
@@ -71,43 +75,89 @@ def paths(tokens: np.ndarray, runs: int) -> list[list[int]]:
     ]
 
 
+def node_of(shingles: np.ndarray) -> int:
+    """Number of a shingle set; texts with equal sets are copies and share it."""
+    return int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
+
+
+def roots(node: np.ndarray, near: np.ndarray) -> np.ndarray:
+    """The smallest node that the pairs in the matrix ``near`` connect each node to."""
+    root = node.copy()
+    while True:
+        lower = np.minimum(root, np.where(near, root[None, :], np.iinfo(np.int64).max).min(axis=1))
+        if (lower == root).all():
+            return root
+        root = lower
+
+
+def shared_shingles(sets: list[np.ndarray], width: int = 4096) -> np.ndarray:
+    """Matrix of the number of shingles that each two different sets share."""
+    _, column, found = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    common = found > 1
+    row, column = row[common[column]], (np.cumsum(common) - 1)[column[common[column]]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    total = np.zeros((len(sets), len(sets)), dtype=np.float32)
+    for first in range(0, int(common.sum()), width):
+        a, b = np.searchsorted(column, [first, first + width])
+        part = np.zeros((len(sets), width), dtype=np.float32)
+        part[row[a:b], column[a:b] - first] = 1
+        total += part @ part.T
+    return total
+
+
+def confirm(node: np.ndarray, unsure: np.ndarray, shingles: list[bytes], similarity: float) -> np.ndarray:
+    """The pairs in the matrix ``unsure`` whose whole sets are similar enough."""
+    near, group = np.zeros_like(unsure), roots(node, unsure)
+    for root in np.unique(group[unsure.any(axis=1)]):
+        at = np.flatnonzero(group == root)
+        sets = [np.frombuffer(shingles[i], dtype=np.uint32) for i in at]
+        size, both = np.array([len(s) for s in sets]), shared_shingles(sets)
+        near[np.ix_(at, at)] = both >= similarity * (size[:, None] + size[None, :] - both) - 1e-6
+    return near & unsure
+
+
 def link_block(rows: pd.DataFrame, similarity: float) -> pd.DataFrame:
     """Links within one block: (node, root, links) for every node that has any.
 
     ``root`` is the smallest node that the block's links connect it to.  A
     pair that already shared a bucket in an earlier run is not counted again.
+    Rows without ``shingles`` get the links that sketches settle, and ``open``
+    marks the nodes of unsettled pairs, which keep their columns; rows with
+    ``shingles`` get the links of these pairs.
     """
     rows = rows.reset_index(drop=True)
     tokens = np.frombuffer(b"".join(rows.tokens), dtype=np.uint16).reshape(len(rows), SKETCH)
     buckets = np.array(rows.buckets.tolist(), dtype=np.int64).reshape(len(rows), -1)
     node, copies, cell = rows.node.to_numpy(), rows.copies.to_numpy(), rows.cell.to_numpy()
     run, cross = int(rows.run[0]), rows.low[0] != rows.high[0]
-    near = np.zeros((len(rows), len(rows)), dtype=bool)
+    share = np.zeros((len(rows), len(rows)), dtype=np.int16)
     for at in range(len(rows)):
-        near[at] = (tokens == tokens[at]).sum(axis=1) >= similarity * SKETCH
-        near[at] &= ~((buckets[:, :run] == buckets[at, :run]) & (buckets[at, :run] != 0)).any(axis=1)
-        near[at, at] = False
+        share[at] = (tokens == tokens[at]).sum(axis=1)
+        share[at, ((buckets[:, :run] == buckets[at, :run]) & (buckets[at, :run] != 0)).any(axis=1)] = 0
+        share[at, at] = 0
     if cross:
-        near &= cell[:, None] != cell[None, :]
-    root = node.copy()
-    while True:
-        lower = np.minimum(root, np.where(near, root[None, :], np.iinfo(np.int64).max).min(axis=1))
-        if (lower == root).all():
-            break
-        root = lower
-    linked = near.any(axis=1)
-    return pd.DataFrame({"node": node[linked], "root": root[linked], "links": (near @ copies)[linked]})
+        share[cell[:, None] == cell[None, :]] = 0
+    near = share >= min(similarity + MARGIN, 1) * SKETCH
+    unsure = (share >= max(similarity - MARGIN, 1 / SKETCH) * SKETCH) & ~near
+    if "shingles" in rows:
+        near, unsure = confirm(node, unsure, rows.shingles.tolist(), similarity), np.zeros_like(unsure)
+    linked, opened = near.any(axis=1), unsure.any(axis=1)
+    out = rows.drop(columns="shingles", errors="ignore").assign(root=roots(node, near), links=near @ copies, open=opened)
+    for name in ("tokens", "buckets"):
+        out[name] = out[name].where(opened, None)
+    return out[linked | opened]
 
 
 def compare_buckets(members: DataFrame, similarity: float) -> DataFrame:
     """Apply ``link_block`` to every block of every bucket."""
-    keys = ["run", "bucket", "low", "high"]
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = None
         for batch in batches:
             held = batch if held is None else pd.concat([held, batch], ignore_index=True)
-            at = held[keys].to_numpy()
+            at = held[BLOCK].to_numpy()
             cuts = [0, *(np.flatnonzero((at[1:] != at[:-1]).any(axis=1)) + 1).tolist()]
             found = [link_block(held.iloc[a:b], similarity) for a, b in zip(cuts, cuts[1:])]
             held = held.iloc[cuts[-1] :]  # the last block may go on in the next batch
@@ -116,7 +166,30 @@ def compare_buckets(members: DataFrame, similarity: float) -> DataFrame:
         if held is not None and len(held):
             yield link_block(held, similarity)
 
-    return members.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(compare, "node long, root long, links long")
+    return members.repartition(*BLOCK).sortWithinPartitions(*BLOCK).mapInPandas(
+        compare, f"{MEMBER}, root long, links long, open boolean"
+    )
+
+
+def row_key() -> Column:
+    """Key that finds a document again: its doc_id, or a hash of its text."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
+
+
+def whole_sets(documents: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """(node, shingles) of the wanted (node, key) rows, read from the texts again."""
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            sets = [shingle_set(text, words) for text in batch.text]
+            same = [len(s) > 0 and node_of(s) == node for s, node in zip(sets, batch.node)]
+            yield pd.DataFrame({
+                "node": batch.node[same],
+                "shingles": [np.unique((s >> np.uint64(32)).astype(np.uint32)).tobytes() for s, ok in zip(sets, same) if ok],
+            })
+
+    found = documents.select(row_key().alias("key"), "text").join(wanted, "key").select("node", "text")
+    return found.mapInPandas(read, "node long, shingles binary").groupBy("node").agg(F.first("shingles").alias("shingles"))
 
 
 def connect(spark: SparkSession, edges: DataFrame, folder: str) -> DataFrame:
@@ -166,23 +239,22 @@ def similar_documents(
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
-            for doc_id, text in zip(batch.doc_id, batch.text):
+            for doc_id, key, text in zip(batch.doc_id, batch.key, batch.text):
                 found = shingle_set(text, words)
                 if len(found):
                     tokens = sketch(found)
-                    node = int.from_bytes(hashlib.blake2b(found.tobytes(), digest_size=8).digest(), "little", signed=True)
-                    out.append((doc_id, node, tokens.tobytes(), paths(tokens, runs)))
+                    out.append((doc_id, key, node_of(found), tokens.tobytes(), paths(tokens, runs)))
                 else:
-                    out.append((doc_id, None, None, None))
-            yield pd.DataFrame(out, columns=["doc_id", "node", "tokens", "paths"]).astype({"doc_id": "Int64", "node": "Int64"})
+                    out.append((doc_id, key, None, None, None))
+            yield pd.DataFrame(out, columns=["doc_id", "key", "node", "tokens", "paths"]).astype({"doc_id": "Int64", "node": "Int64"})
 
-    documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(
-        read, "doc_id long, node long, tokens binary, paths array<array<long>>"
+    documents.select(F.col("doc_id").cast("long").alias("doc_id"), row_key().alias("key"), "text").mapInPandas(
+        read, "doc_id long, key long, node long, tokens binary, paths array<array<long>>"
     ).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
     rows = sets.select("doc_id", "node")
     nodes = sets.filter("node IS NOT NULL").groupBy("node").agg(
-        F.count("*").alias("copies"), F.first("tokens").alias("tokens"), F.first("paths").alias("paths")
+        F.count("*").alias("copies"), F.min("key").alias("key"), F.first("tokens").alias("tokens"), F.first("paths").alias("paths")
     )
     nodes.write.parquet(f"{folder}/nodes")
     nodes = spark.read.parquet(f"{folder}/nodes")
@@ -213,8 +285,13 @@ def similar_documents(
             F.least("cell", "other").alias("low"), F.greatest("cell", "other").alias("high"),
         )
     )
-    compare_buckets(members, similarity).write.parquet(f"{folder}/links")
-    links = spark.read.parquet(f"{folder}/links")
+    compare_buckets(members, similarity).write.parquet(f"{folder}/settled")
+    links = spark.read.parquet(f"{folder}/settled")
+    unsettled = links.filter("open").drop("root", "links", "open")
+    wanted = nodes.select("node", "key").join(unsettled.select("node").distinct(), "node")
+    rest = compare_buckets(unsettled.join(whole_sets(documents, wanted, words), "node"), similarity)
+    rest.write.parquet(f"{folder}/confirmed")
+    links = links.union(spark.read.parquet(f"{folder}/confirmed")).filter("links > 0").select("node", "root", "links")
     labels = connect(spark, links.filter("node != root").select("node", "root"), folder)
     linked = links.groupBy("node").agg(F.sum("links").alias("links"))
     groups = (

@@ -32,6 +32,21 @@ def test_similar_documents_match_brute_force(spark):
     assert 0.99 * wanted <= sum(r.n_links for r in got.values()) <= wanted
 
 
+def test_links_near_the_threshold_are_exact(spark):
+    """Pairs from 0.72 to 0.88 alike: none below 0.8 may link, those above must."""
+    rows, wanted = [], []
+    for pair in range(60):
+        size, cut = 400, 26 + pair
+        base = [f"p{pair}w{i}" for i in range(size)]
+        rows += [" ".join(base), " ".join(base[: size - cut] + [f"p{pair}x{i}" for i in range(cut)])]
+        a, b = (set(shingle_set(t, 5).tolist()) for t in rows[-2:])
+        wanted += [int(len(a & b) >= 0.8 * len(a | b))] * 2
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    got = {r.doc_id: r.n_links for r in similar_documents(spark, docs, recall=0.99999).collect()}
+    assert 0 < sum(wanted) < len(wanted)
+    assert [got[i] for i in range(len(rows))] == wanted
+
+
 def test_similar_documents_of_empty_and_repeated_rows(spark):
     kind = "doc_id long, text string"
     assert similar_documents(spark, spark.createDataFrame([], kind)).count() == 0
