@@ -14,7 +14,7 @@ import sys
 
 PLAN_MODULES = [
     "catalog", "ratings", "maintenance", "graph", "text", "readings", "people", "feed", "regression", "streams",
-    "quality", "imports",
+    "quality", "imports", "audience",
 ]
 
 

@@ -7,7 +7,7 @@ node costs only map-side combined partial rows."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.ordering import rank_top
@@ -44,3 +44,25 @@ def top_connected(adjacency: DataFrame, names: DataFrame, k: int = 10) -> DataFr
     first_name = names.groupBy("id").agg(F.min("name").alias("name"))
     ranked = rank_top(degrees.join(first_name, "id", "inner"), [F.desc("coAppearances"), F.asc("id")], k)
     return ranked.select("rank", "id", "name", "coAppearances").orderBy("rank")
+
+
+def node_distances(spark: SparkSession, adjacency: DataFrame, start: int, folder: str) -> DataFrame:
+    """``id, distance`` of every node that links connect to ``start``.
+
+    The search widens by one link per step and writes each step's nodes to
+    ``folder``, so that a lost executor repeats one step at most.  Links run
+    both ways: the neighbours of a step's nodes lie in the step before, in the
+    step itself or in the next one, so only two steps are compared."""
+    pairs = adjacency.select("id", F.explode("connections").alias("other")).where("id != other")
+    pairs.union(pairs.select("other", "id")).distinct().write.parquet(f"{folder}/links")
+    links = spark.read.parquet(f"{folder}/links")
+    listed = adjacency.where((F.col("id") == start) | F.array_contains("connections", F.lit(start).cast("bigint")))
+    found, before, step = listed.select(F.lit(start).cast("bigint").alias("id")).limit(1), None, 0
+    while True:
+        found.write.parquet(f"{folder}/nodes/distance={step}")
+        latest = spark.read.parquet(f"{folder}/nodes/distance={step}")
+        if not latest.take(1):
+            return spark.read.schema("id bigint, distance int").parquet(f"{folder}/nodes")
+        known = latest if before is None else latest.union(before)
+        found = links.join(latest, "id").select(F.col("other").alias("id")).distinct().join(known, "id", "left_anti")
+        before, step = latest, step + 1

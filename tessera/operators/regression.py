@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
@@ -54,6 +55,31 @@ def coefficient_table(df: DataFrame, model: LinearRegressionModel, inputs: Seque
     return df.sparkSession.createDataFrame(rows, "feature string, coefficient double")
 
 
+def least_squares(df: DataFrame, inputs: Sequence[str], label: str) -> DataFrame:
+    """``term, coefficient, n_rows`` of ``label`` fitted on ``inputs`` and an
+    intercept; no rows give no terms.
+
+    One pass collects the means and covariances of the few columns, which is
+    all that the solution needs.  Dependent inputs get the smallest solution."""
+    names = [*inputs, label]
+    value = {name: F.col(name).cast("double") for name in names}
+    complete = complete_rows(df, names)
+    found = complete.agg(
+        F.count("*").alias("n"),
+        F.array(*[F.avg(value[a]) for a in names]).alias("mean"),
+        F.array(*[F.covar_pop(value[a], value[b]) for a in names for b in names]).alias("covariance"),
+    ).first()
+    schema = "term string, coefficient double, n_rows bigint"
+    if not found.n:
+        return df.sparkSession.createDataFrame([], schema)
+    mean, covariance = np.array(found.mean), np.array(found.covariance).reshape(len(names), -1)
+    scale = np.sqrt(np.diag(covariance))[:-1]
+    scale[scale == 0] = 1
+    slopes = np.linalg.lstsq(covariance[:-1, :-1] / np.outer(scale, scale), covariance[:-1, -1] / scale, rcond=1e-12)[0] / scale
+    terms = [("intercept", mean[-1] - slopes @ mean[:-1]), *zip(inputs, slopes, strict=True)]
+    return df.sparkSession.createDataFrame([(term, float(c), found.n) for term, c in terms], schema)
+
+
 def predict_linear(model: LinearRegressionModel, df: DataFrame) -> DataFrame:
     """Add ``prediction`` to ``df``."""
     return model.transform(df)

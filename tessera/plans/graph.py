@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.operators import graph as ops
 from tessera.session import workspace
@@ -124,3 +125,11 @@ ORDER BY coAppearances DESC, id LIMIT {TOP_K}
 def top_connected_nodes(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     """The ``k`` best-connected named nodes, ranked."""
     return ops.top_connected(_adjacency(spark, data_dir).accepted, _names(spark, data_dir).accepted, k)
+
+
+def node_distances(spark: SparkSession, data_dir: str, start: int = 1) -> DataFrame:
+    """Links between ``start`` and every node that it reaches, with the node's
+    smallest name (null without one)."""
+    distances = ops.node_distances(spark, _adjacency(spark, data_dir).accepted, start, workspace(spark, "node_distances"))
+    names = _names(spark, data_dir).accepted.groupBy("id").agg(F.min("name").alias("name"))
+    return distances.join(names, "id", "left").select("id", "distance", "name")
