@@ -1,125 +1,239 @@
-"""Logistic context mixing over the bits of words.
-
-A word is its UTF-8 bytes and a closing space.  For every bit, several
-predictors each look up how often the bit was 0 or 1 in their own hashed
-context: the last two, three or four bytes, and the word so far, each within
-the word's group (its language, for instance).  Their
-log odds are mixed with weights that a gate picks by how well the longest
-context is known.  Weights learn online, bit batch after bit batch, and an
-adaptive map then refines the mixed probability.
+"""Logistic context mixing over the bits of texts.
+
+A text is its words in order, each followed by a space.  A prefix code splits
+every byte into a few yes/no decisions.  For each of them, several predictors
+look up how it went before in their own hashed context: the last two, three or
+four bytes, whatever words they belong to, the word so far, and the word so far
+after the word before it, each within the text's group (its language, for
+instance).  Their log odds are mixed with weights that a gate picks by how well
+the two longest contexts are known; an adaptive map refines the result.  The
+weights go on learning while a text is read.
 """
 
 from __future__ import annotations
 
+import heapq
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
-KINDS, SLOTS, GATES, STEPS = 4, 1 << 22, 12, 24
+KINDS, STEPS = 5, 24
 SHARE = 0.4  # added to both counts of a context
+#: Words of a text that are coded before its own weights take their next step.
+ROUND = 32
+#: Counts are kept as levels of one byte: exact up to 16, then in steps of 8%.
+VALUES = np.concatenate([np.arange(16), 16 * np.exp(np.arange(240) / 12)])
+_ZEROS, _ONES = np.tile(VALUES, 256), np.repeat(VALUES, 256)
+ODDS = np.log((_ONES + SHARE) / (_ZEROS + SHARE)).astype(np.float32)
+_SEEN = np.log2(_ZEROS + _ONES + 1)
+WORD_GATE = np.minimum(_SEEN, 7).astype(np.uint8)
+PAIR_GATE = (np.minimum(_SEEN, 3).astype(np.uint8) * 8).astype(np.uint8)
+GATES = 32
 
 
-def bit_contexts(words: list[bytes], groups: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(slots, bits, word): ``KINDS`` slots of every bit, the bit, and its word's number."""
-    flat = np.frombuffer(b" ".join(words) + b" ", dtype=np.uint8)
-    sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words)) + 1
-    first = np.repeat(sizes.cumsum() - sizes, sizes)
-    place = np.arange(len(flat)) - first
-    codes = flat.astype(np.uint64) + np.uint64(1)
-    context, keys = np.zeros(len(flat), dtype=np.uint64), []
-    for back in range(1, 5):
-        context = context * np.uint64(257) + np.where(place >= back, np.roll(codes, back), 0)
-        keys.append(context)
-    power = np.cumprod(np.full(int(place.max()) + 1, 0x100000001B3, dtype=np.uint64))
-    running = np.zeros(len(flat) + 1, dtype=np.uint64)
-    np.cumsum(codes * power[place], out=running[1:])
-    group = np.repeat(groups.astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F), sizes)
-    keys = [key + group for key in (*keys[1:], running[:-1] - running[first])]
-    high = np.arange(8, dtype=np.uint8)
-    node = (1 << high.astype(np.uint32)) | (flat[:, None] >> (8 - high))
-    spread = (node * np.uint32(0x9E3779B1)).ravel()
-    slots = np.empty((KINDS, len(spread)), dtype=np.uint32)
-    for kind, key in enumerate(keys):
-        mixed = (key + np.uint64(kind + 1)) * np.uint64(0x9E3779B97F4A7C15)
-        mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xD6E8FEB86659FD93)
-        np.add(np.repeat((mixed >> np.uint64(32)).astype(np.uint32), 8), spread, out=slots[kind])
-    slots >>= np.uint32(32 - 22)
-    return slots, ((flat[:, None] >> (7 - high)) & 1).ravel(), np.repeat(np.arange(len(words)), sizes * 8)
+def levels(counts: np.ndarray) -> np.ndarray:
+    high = 16 + np.rint(np.log(np.maximum(counts, 16) / 16) * 12)
+    return np.where(counts < 16, counts, np.minimum(high, 255)).astype(np.uint8)
 
 
-def count_bits(words: list[bytes], groups: np.ndarray, counts: np.ndarray, table: np.ndarray) -> None:
-    """Add the bits of words that occur ``counts`` times in their group to ``table`` (SLOTS, 2)."""
-    flat = table.reshape(-1)
-    for at in range(0, len(words), 20_000):
-        slots, bits, word = bit_contexts(words[at : at + 20_000], groups[at : at + 20_000])
-        weight = counts[at : at + 20_000].astype(np.float32)[word]
-        for kind in range(KINDS):
-            np.add.at(flat, slots[kind].astype(np.int64) * 2 + bits, weight)
+@dataclass
+class Code:
+    """Prefix code of all byte values.  The decisions of byte b are the entries
+    ``first[b]`` to ``first[b] + size[b]`` of ``nodes`` and ``bits``."""
+
+    first: np.ndarray
+    size: np.ndarray
+    nodes: np.ndarray
+    bits: np.ndarray
+
+
+def prefix_code(counts: np.ndarray) -> Code:
+    """Huffman code of the byte values that occur ``counts`` times."""
+    heap = [(float(c) + 1e-3, b) for b, c in enumerate(counts)]
+    heapq.heapify(heap)
+    above: dict[int, tuple[int, int]] = {}
+    for node in range(256, 511):
+        (a, low), (b, high) = heapq.heappop(heap), heapq.heappop(heap)
+        above[low], above[high] = (node, 0), (node, 1)
+        heapq.heappush(heap, (a + b, node))
+    paths = []
+    for at in range(256):
+        path = []
+        while at in above:
+            at, bit = above[at]
+            path.append((510 - at, bit))
+        paths.append(path[::-1])
+    size = np.array([len(p) for p in paths])
+    number, bits = np.array([step for p in paths for step in p]).T
+    # the commonest 16 decisions of a context lie side by side in the table
+    spread = np.where(number < 16, 0, (number >> 4) * 0x9E3779B0) & 0xFFFFFFF0
+    return Code(size.cumsum() - size, size, spread | (number & 15), bits)
 
 
-def log_odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-    return np.log((ones + SHARE) / (zeros + SHARE))
+@dataclass
+class Contexts:
+    """``keys``: KINDS hashes per byte of the texts; also each byte's word, and
+    each word's text, place in the text and own hash."""
 
+    flat: np.ndarray
+    keys: list[np.ndarray]
+    word: np.ndarray
+    text: np.ndarray
+    place: np.ndarray
+    hashes: np.ndarray
 
-def gate(seen: np.ndarray) -> np.ndarray:
-    """Gate number by the size of the longest context's count."""
-    return np.minimum(np.log2(seen + 1).astype(np.int64), GATES - 1)
+
+def contexts(texts: list[list[bytes]], groups: np.ndarray) -> Contexts:
+    """Contexts of every byte of texts that have at least one word each."""
+    words = [w for text in texts for w in text]
+    flat = np.frombuffer(b" ".join(words) + b" ", dtype=np.uint8)
+    sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words)) + 1
+    ends = sizes.cumsum()
+    held = np.fromiter(map(len, texts), dtype=np.int64, count=len(texts))
+    text, opening = np.repeat(np.arange(len(texts)), held), held.cumsum() - held
+    word = np.repeat(np.arange(len(words)), sizes)
+    begin = (ends - sizes)[word]
+    recent, starts = np.zeros(len(flat), dtype=np.uint32), (ends - sizes)[opening]
+    for back in range(1, 5):
+        recent[back:] |= flat[:-back].astype(np.uint32) << np.uint32(8 * back - 8)
+    for at in range(4):  # nothing is known from before a text's first byte
+        inside = starts[starts + at < len(flat)] + at
+        recent[inside] &= np.uint32((1 << (8 * at)) - 1)
+    place = np.arange(len(flat)) - begin
+    power = np.cumprod(np.full(int(sizes.max()), 0x100000001B3, dtype=np.uint64))
+    running = np.zeros(len(flat) + 1, dtype=np.uint64)
+    np.cumsum((flat.astype(np.uint64) + np.uint64(1)) * power[place], out=running[1:])
+    prefix = running[:-1] - running[begin]
+    hashes = running[ends] - running[ends - sizes]
+    before = np.roll(hashes, 1)
+    before[opening] = 1
+    group = (groups.astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F))[text]
+    before = (before ^ (before >> np.uint64(31))) * np.uint64(0x94D049BB133111EB) + group
+    group = group[word]
+    parts = (recent & np.uint32(0xFFFF), recent & np.uint32(0xFFFFFF), recent, prefix, prefix + before[word])
+    keys = []
+    for kind, part in enumerate(parts):
+        mixed = (part + group + np.uint64(kind + 1)) * np.uint64(0x9E3779B97F4A7C15)
+        mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xD6E8FEB86659FD93)
+        keys.append((mixed >> np.uint64(32)).astype(np.int64))
+    return Contexts(flat, keys, word, text, np.arange(len(words)) - opening[text], hashes)
+
+
+def decisions(code: Code, flat: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Decisions per byte; then each decision's byte, node and bit, one after another."""
+    size = code.size[flat]
+    byte = np.repeat(np.arange(len(flat)), size)
+    at = (code.first[flat] - (size.cumsum() - size)).take(byte)
+    at += np.arange(len(at))
+    return size, byte, code.nodes.take(at), code.bits.take(at)
+
+
+def portions(texts: list[list[bytes]], most: int = 60_000) -> Iterator[tuple[int, int]]:
+    """Ranges of texts with about ``most`` words together."""
+    start, size = 0, 0
+    for at, text in enumerate(texts):
+        size += len(text)
+        if size >= most:
+            yield start, at + 1
+            start, size = at + 1, 0
+    if start < len(texts):
+        yield start, len(texts)
+
+
+def count_bits(code: Code, texts: list[list[bytes]], groups: np.ndarray, table: np.ndarray) -> None:
+    """Add the decisions of texts to ``table``: two counts per slot, one after the other."""
+    mask = len(table) // 2 - 1
+    for start, end in portions(texts, 10_000):
+        found = contexts(texts[start:end], groups[start:end])
+        _, byte, nodes, bits = decisions(code, found.flat)
+        places = (nodes & mask) * 2 + bits
+        for key in found.keys:
+            np.add.at(table, ((key & mask) * 2).take(byte) ^ places, np.uint32(1))
 
 
 def steps(odds: np.ndarray) -> np.ndarray:
-    return np.clip((odds + 12) * (STEPS / 24), 0, STEPS - 1).astype(np.int64)
+    return np.clip((odds + 12) * (STEPS / 24), 0, STEPS - 1).astype(np.uint8)
 
 
 @dataclass
 class Mixer:
-    odds: np.ndarray  # per slot: log odds of a 1
-    gates: np.ndarray  # per slot: the gate that its count opens
+    code: Code
+    table: np.ndarray  # per slot: the levels of both counts
     weights: np.ndarray  # KINDS, GATES
-    refined: np.ndarray  # GATES, STEPS: adaptive map of the mixed log odds
-
-    def word_costs(self, words: list[bytes], group: int) -> np.ndarray:
-        """Natural-log cost of each word in a group, its closing space included."""
-        out = np.zeros(len(words))
-        at = 0
-        while at < len(words):
-            end, size = at + 1, len(words[at])
-            while end < len(words) and size < 20_000:
-                size += len(words[end]) + 1
-                end += 1
-            slots, bits, word = bit_contexts(words[at:end], np.full(end - at, group))
-            known = self.gates[slots[-1]]
-            mixed = sum(self.odds[slots[kind]] * self.weights[kind][known] for kind in range(KINDS))
-            p = (1 / (1 + np.exp(-np.clip(mixed, -20, 20))) + self.refined[known, steps(mixed)]) / 2
-            cost = -np.log(np.where(bits == 1, p, 1 - p))
-            out[at:end] = np.bincount(word, cost, end - at)
-            at = end
-        return out
-
-
-def fit_mixer(table: np.ndarray, words: list[bytes], groups: np.ndarray, rate: float = 0.3, batch: int = 2048) -> Mixer:
-    """Learn the gated weights and the adaptive map online from a sample of the
-    corpus's words, repeated as they occur.
-
-    The occurrence at hand is first taken out of the counts it is predicted
-    from, so that rare words teach how to treat unseen ones.
+    refined: np.ndarray  # GATES * STEPS: adaptive map of the mixed log odds
+
+    def word_costs(self, texts: list[list[bytes]], groups: np.ndarray, rate: float = 0.05) -> tuple[np.ndarray, np.ndarray]:
+        """(natural-log cost, hash) of every word in the order of the texts, its closing space included.
+
+        After every ``ROUND`` words, a text's own share of the weights moves
+        towards what would have predicted these words better.
+        """
+        found = contexts(texts, groups)
+        costs = np.zeros(len(found.place))
+        own = np.zeros((KINDS, len(texts)), dtype=np.float32)
+        mask = len(self.table) - 1
+        keys = [key & mask for key in found.keys]
+        rounds = (found.place // ROUND)[found.word]
+        order = np.argsort(rounds, kind="stable")
+        bounds = np.bincount(rounds).cumsum()
+        for start, end in zip([0, *bounds[:-1]], bounds):
+            at = order[start:end]
+            size, byte, nodes, bits = decisions(self.code, found.flat[at])
+            nodes &= mask
+            word, first = found.word[at], size.cumsum() - size
+            new_word = np.flatnonzero(np.diff(word, prepend=-1))
+            text = found.text[word[new_word]]
+            new_text = np.flatnonzero(np.diff(text, prepend=-1))
+            members, opening = text[new_text], first[new_word[new_text]]
+            lengths = np.diff(opening, append=len(bits))
+            states = [self.table.take(key[at].take(byte) ^ nodes) for key in keys]
+            gate = (WORD_GATE.take(states[3]) + PAIR_GATE.take(states[4])).astype(np.int64)
+            text_gate = gate + np.repeat(np.arange(len(members)) * GATES, lengths)
+            odds = [ODDS.take(state) for state in states]
+            mixed = np.zeros(len(bits), dtype=np.float32)
+            for kind, x in enumerate(odds):
+                mixed += x * (self.weights[kind] + own[kind, members, None]).reshape(-1).take(text_gate)
+            np.clip(mixed, -20, 20, out=mixed)
+            p = 1 / (1 + np.exp(-mixed))
+            fine = (p + self.refined.take(gate * STEPS + steps(mixed))) / 2
+            bits = bits.astype(np.float32)
+            cost = -np.log(np.maximum(np.abs(fine - (1 - bits)), np.float32(1e-9)))
+            costs[word[new_word]] = np.add.reduceat(cost, first[new_word], dtype=float)
+            error = bits - p
+            for kind, x in enumerate(odds):
+                own[kind, members] += rate * np.add.reduceat(error * x, opening) / np.sqrt(lengths)
+        return costs, found.hashes
+
+
+def fit_mixer(code: Code, table: np.ndarray, texts: list[list[bytes]], groups: np.ndarray, rate: float = 0.3, batch: int = 2048) -> Mixer:
+    """Learn the gated weights and the adaptive map online from some of the counted texts.
+
+    A text is first taken out of the counts that it is predicted from, so that
+    it teaches how to treat unseen ones.
     """
     weights = np.full((KINDS, GATES), 1.0 / KINDS)
     middle = 1 / (1 + np.exp(-((np.arange(STEPS) + 0.5) * 24 / STEPS - 12)))
     hits, seen = np.tile(middle * 8, (GATES, 1)), np.full((GATES, STEPS), 8.0)
-    for start in range(0, len(words), 200):
-        slots, bits, _ = bit_contexts(words[start : start + 200], groups[start : start + 200])
-        zeros = np.maximum(table[slots, 0] - (bits == 0), 0)
-        ones = np.maximum(table[slots, 1] - (bits == 1), 0)
-        odds, known = log_odds(zeros, ones), gate(zeros[-1] + ones[-1])
+    mask = len(table) - 1
+    for number, text in enumerate(texts):
+        found = contexts([text], groups[number : number + 1])
+        _, byte, nodes, bits = decisions(code, found.flat)
+        slots = np.stack([(key[byte] ^ nodes) & mask for key in found.keys])
+        _, same = np.unique(slots, return_inverse=True)
+        same, every = same.reshape(-1), np.tile(bits, KINDS)
+        ones, both = np.bincount(same, every)[same], np.bincount(same)[same]
+        state = table[slots].reshape(-1)
+        zeros = np.maximum(VALUES[state & 255] - (both - ones), 0)
+        state = (levels(zeros) + levels(np.maximum(VALUES[state >> 8] - ones, 0)).astype(np.uint16) * 256).reshape(KINDS, -1)
+        odds, known = ODDS[state], (WORD_GATE[state[3]] + PAIR_GATE[state[4]]).astype(np.int64)
         for at in range(0, len(bits), batch):
             x, g, y = odds[:, at : at + batch], known[at : at + batch], bits[at : at + batch]
             mixed = np.clip((x * weights[:, g]).sum(axis=0), -20, 20)
-            error, size = y - 1 / (1 + np.exp(-mixed)), np.maximum(np.bincount(g, minlength=GATES), 32)
+            error, held = y - 1 / (1 + np.exp(-mixed)), np.maximum(np.bincount(g, minlength=GATES), 32)
             for kind in range(KINDS):
-                weights[kind] += rate * np.bincount(g, error * x[kind], GATES) / size
+                weights[kind] += rate * np.bincount(g, error * x[kind], GATES) / held
             np.add.at(hits, (g, steps(mixed)), y)
             np.add.at(seen, (g, steps(mixed)), 1)
-    return Mixer(
-        log_odds(table[:, 0], table[:, 1]).astype(np.float32), gate(table.sum(axis=1)).astype(np.int8),
-        weights.astype(np.float32), np.clip(hits / seen, 1e-6, 1 - 1e-6).astype(np.float32),
-    )
+    refined = np.clip(hits / seen, 1e-6, 1 - 1e-6).astype(np.float32)
+    return Mixer(code, table, weights.astype(np.float32), refined.reshape(-1))
