@@ -9,9 +9,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import workspace
+
 LETTERS = re.compile(r"[^\W\d_]+")
 LONGEST = 5
 
@@ -26,16 +28,14 @@ class LanguageModel:
     table: np.ndarray
 
 
-def fit_languages(documents: DataFrame, sample_docs: int = 10_000, vocabulary: int = 60_000) -> LanguageModel:
-    """Learn from the text and ``lang`` of at most ``sample_docs`` documents.
+def fit_languages(documents: DataFrame, vocabulary: int = 60_000) -> LanguageModel:
+    """Learn from the text and ``lang`` of all documents.
 
-    Spark counts the words per language; the ``vocabulary`` most frequent
-    ones reach the driver, where their character n-grams are derived.  Rows
-    whose text or language is null are left out.
+    Spark counts the words per language; about the ``vocabulary`` most frequent
+    ones of each language reach the driver, where their character n-grams are
+    derived.  Rows whose text or language is null are left out.
     """
     known = documents.filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    picked = known.select(F.col("doc_id").alias("_id")).orderBy(F.xxhash64("_id"), "_id").limit(sample_docs).distinct()
-    sample = known.select(F.col("doc_id").alias("_id"), "lang", "text").join(F.broadcast(picked), "_id")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -45,12 +45,22 @@ def fit_languages(documents: DataFrame, sample_docs: int = 10_000, vocabulary: i
             for lang, words in found.items():
                 yield pd.DataFrame({"lang": lang, "word": list(words), "n": list(words.values())})
 
-    rows = (
-        sample.select("lang", "text").mapInPandas(count, "lang string, word string, n long")
-        .groupBy("lang", "word").agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "lang", "word").limit(vocabulary).toPandas()
+    spark = documents.sparkSession
+    counted = known.select("lang", "text").mapInPandas(count, "lang string, word string, n long")
+    counted.groupBy("lang", "word").agg(F.sum("n").alias("n")).write.parquet(base := workspace(spark, "fit_languages"))
+    words = spark.read.schema("lang string, word string, n long").parquet(base)
+    # per language, the lowest count that has room, and the share of its words that fits
+    least = (
+        words.groupBy("lang", "n").count()
+        .withColumn("upto", F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("n"))))
+        .filter(F.col("upto") - F.col("count") < vocabulary)
+        .groupBy("lang").agg(F.min_by(F.struct("n", ((vocabulary - F.col("upto")) / F.col("count") + 1).alias("share")), "n").alias("least"))
+    )
+    chosen = (F.col("n") > F.col("least.n")) | (
+        (F.col("n") == F.col("least.n")) & (F.pmod(F.xxhash64("word"), F.lit(1_000_000)) < F.col("least.share") * 1_000_000)
     )
-    return language_model(rows)
+    rows = words.join(F.broadcast(least), "lang").filter(chosen).select("lang", "word", "n").toPandas()
+    return language_model(rows.sort_values(["n", "lang", "word"], ascending=[False, True, True], ignore_index=True))
 
 
 def language_model(rows: pd.DataFrame) -> LanguageModel:
