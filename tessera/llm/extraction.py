@@ -3,13 +3,15 @@
 The page is cut into blocks at block-level tags.  A first pass labels the
 blocks that are clear: template parts by their enclosing element, link lists
 by link density, prose by length and stop-word density.  Short blocks that
-stay ambiguous then take the label of the nearest decided neighbour.
+stay ambiguous then take the label of the nearest decided neighbour.  A name
+such as "has-sidebar" says nothing about an element that holds most of the text.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -58,12 +60,14 @@ class Block:
     linked: int
     furniture: bool
     content: bool
+    core: int  # 2 in an article, 1 in a main element, else 0
+    named: tuple[int, ...]  # the enclosing elements whose names tell of furniture
 
 
 def blocks(page: str) -> list[Block]:
     """Text blocks of a page in order, with white space collapsed."""
     found: list[Block] = []
-    stack: list[tuple[str, bool, bool]] = []  # tag, furniture, content
+    stack: list[tuple[str, bool, bool, int, tuple[int, ...]]] = []  # tag, then as in Block
     parts: list[str] = []
     linked, links = 0, 0
 
@@ -71,7 +75,7 @@ def blocks(page: str) -> list[Block]:
         nonlocal linked
         text = " ".join("".join(parts).split())
         if text:
-            found.append(Block(text, linked, bool(stack and stack[-1][1]), bool(stack and stack[-1][2])))
+            found.append(Block(text, linked, *(stack[-1][1:] if stack else (False, False, 0, ()))))
         parts.clear()
         linked = 0
 
@@ -117,16 +121,37 @@ def blocks(page: str) -> list[Block]:
                 continue
             if tag in ("p", "li", "td", "th", "tr", "dd", "dt") and stack and stack[-1][0] == tag:
                 stack.pop()  # its end tag may be left out
-            _, furniture, content = stack[-1] if stack else ("", False, False)
+            _, furniture, content, core, named = stack[-1] if stack else ("", False, False, 0, ())
             names = " ".join(next(filter(None, m), "") for m in NAMES.findall(token["attrs"]))
             outside = tag == "header" and not content
-            if tag not in ("html", "body") and tag not in CONTENT and FURNITURE_NAME.search(names):
-                furniture = True
-            stack.append((tag, furniture or tag in FURNITURE or outside, content or tag in CONTENT))
+            if tag in CONTENT:
+                if not FURNITURE_NAME.search(names):
+                    core = max(core, 2 if tag == "article" else 1)
+            elif tag not in ("html", "body") and FURNITURE_NAME.search(names):
+                named = (*named, at)
+            stack.append((tag, furniture or tag in FURNITURE or outside, content or tag in CONTENT, core, named))
     close()
+    judge_names(found)
     return found
 
 
+def judge_names(found: list[Block]) -> None:
+    """Mark blocks in elements named as furniture, unless the element holds more
+    than half of the page's article text (or main text, or any text, if there is none)."""
+    inside = [b for b in found if not b.furniture]
+    core = max((b.core for b in inside), default=0)
+    held: Counter = Counter()
+    total = 0
+    for block in inside:
+        if block.core == core:
+            size = len(block.text) - min(block.linked, len(block.text))
+            total += size
+            for element in block.named:
+                held[element] += size
+    for block in inside:
+        block.furniture = any(2 * held[element] <= total for element in block.named)
+
+
 def label(block: Block, min_words: int, stop_density: float, link_density: float) -> bool | None:
     """First pass: text (True), furniture (False) or ambiguous (None)."""
     if block.furniture:
