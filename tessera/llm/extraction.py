@@ -47,6 +47,9 @@ STOP_WORDS = frozenset(
     "son sur un une vous "
     "al como con del el ella entre era esta este la las lo los más no o para pero por que se sin su sus un una y".split()
 )
+#: Letters of scripts that put no spaces between words: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff]")
+SENTENCE_END = re.compile("[.!?\u2026](?:\\W|$)|[\u3002\uff01\uff1f\u061f\u06d4\u0964\u104b\u17d4]|[\u0e00-\u0eff] ")
 TOKEN = re.compile(
     r"<!--(?:.*?-->|.*)|<(?P<end>/)?(?P<tag>[a-zA-Z][^\s/>]*)(?P<attrs>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?][^>]*>",
     re.S,
@@ -165,6 +168,16 @@ def label(block: Block, min_words: int, stop_density: float, link_density: float
     return None
 
 
+def long_prose(block: Block, min_words: int, link_density: float) -> bool:
+    """Whether a block is text in any language: long, with few links and with
+    the end of a sentence.  Two letters of an unspaced script count as a word."""
+    size = len(block.text.split()) + len(UNSPACED.findall(block.text)) // 2
+    return (
+        not block.furniture and size >= min_words and block.linked <= link_density * len(block.text)
+        and SENTENCE_END.search(block.text) is not None
+    )
+
+
 def main_text(
     page: str | None, min_words: int = 10, stop_density: float = 0.1, link_density: float = 0.5
 ) -> str:
@@ -172,9 +185,13 @@ def main_text(
 
     Where no neighbour is decided, or the two nearest are equally far and
     differ, a block counts as text if it lies in an article or main element.
+    On a page without such elements and without prose in a language of
+    ``STOP_WORDS``, long blocks count as text in whatever language they are.
     """
     found = blocks(page or "")
     first = [label(b, min_words, stop_density, link_density) for b in found]
+    if not any(first) and not any(b.content for b in found):
+        first = [long_prose(b, min_words, link_density) or verdict for b, verdict in zip(found, first)]
     decided: list[tuple[float, bool | None]] = []
     for step in (1, -1):  # the nearest decided neighbour on either side
         last, gaps = None, []
