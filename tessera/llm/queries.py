@@ -12,14 +12,20 @@ from pyspark.sql import functions as F
 from tessera.llm.contamination import find_benchmark
 from tessera.llm.extraction import extract_text
 from tessera.llm.language import fit_languages, predict_language
+from tessera.llm.lexical import rank_documents
 from tessera.llm.licenses import scan_licenses
+from tessera.llm.negatives import mine_negatives
 from tessera.llm.packing import pack_documents
 from tessera.llm.quality import fit_quality, quality_rules, quality_score
 from tessera.llm.scoring import score_documents
 from tessera.llm.similarity import similar_documents
 from tessera.llm.tables import fold, read_table
+from tessera.llm.urls import judge_urls
 from tessera.llm.warc import archive_pages
 
+#: Host, path and verdict of the URL rules.
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+
 
 def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page, one line per block."""
@@ -93,3 +99,23 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """License phrases and notices of every document."""
     return scan_licenses(spark, read_table(spark, data_dir, "documents")).drop("spans")
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of one vector in a hundred; one label in seven is shifted to make labels noisy."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = read_table(spark, data_dir, "embeddings").select(
+        F.col("vec_id").alias("id"), label.alias("label"), F.col("embedding").alias("vector")
+    )
+    return mine_negatives(spark, rows, F.col("id") % 100 == 0)
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return rank_documents(spark, read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdict of ``URL_RULES`` for every page."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return judge_urls(read_table(spark, data_dir, "pages"), rules)
