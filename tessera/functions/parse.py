@@ -33,11 +33,27 @@ def parse_integer(text: Column, sql_type: str = "bigint") -> Column:
     return F.when(text.rlike(INTEGER_TEXT), text.try_cast(sql_type))
 
 
-def exact_decimal(text: Column, scale: int = 12) -> Column:
-    """``text``, a plain decimal number, as ``decimal(38, scale)``; raises an
-    error where that type can't hold the number exactly."""
-    value = F.when(~text.rlike(rf"\.[0-9]{{{scale}}}[0-9]*[1-9]"), text.try_cast(f"decimal(38,{scale})"))
-    return F.coalesce(value, F.raise_error(F.concat(F.lit("amount can't be summed exactly: "), text)).cast(f"decimal(38,{scale})"))
+def exact_sum(text: Column) -> Column:
+    """Sum, as a double, of plain decimal numbers given as ``text``.
+
+    Digits are added up exactly in groups of twelve: those before the last
+    twelve of the whole part, these with the first twelve decimals, and two more
+    groups of decimals.  So the sum doesn't depend on the order of rows, and usual
+    amounts are rounded once, at the end.  Numbers of more than 36 digits before or
+    after the point are added as doubles."""
+    sign = F.when(text.startswith("-"), -1).otherwise(1)
+    whole = F.regexp_extract(text, r"^-?0*([0-9]*)", 1)
+    decimals = F.regexp_extract(text, r"\.([0-9]*?)0*$", 1)
+    fits = (F.length(whole) <= 36) & (F.length(decimals) <= 36)
+    padded = F.rpad(decimals, 36, "0")
+    middle = F.concat(F.lit("0"), F.right(whole, F.lit(12)), F.lit("."), F.substring(padded, 1, 12))
+    high = F.concat(F.lit("0"), F.left(whole, F.greatest(F.length(whole) - 12, F.lit(0))))
+    groups = [(middle, "decimal(24,12)", 1.0), (high, "decimal(25,0)", 1e12)]
+    groups += [(F.substring(padded, at, 12), "decimal(12,0)", 10.0 ** (1 - at - 12)) for at in (13, 25)]
+    total = F.coalesce(F.sum(F.when(~fits, text.cast("double"))), F.lit(0.0))
+    for digits, kind, unit in groups:
+        total = total + F.coalesce(F.sum(F.when(fits, digits.cast(kind) * sign)).cast("double"), F.lit(0.0)) * unit
+    return total
 
 
 def is_blank(text: Column) -> Column:

@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions.parse import exact_sum
+
 
 def rating_histogram(ratings: DataFrame) -> DataFrame:
     """Rows per rating value (nulls skipped), ascending by value."""
@@ -25,10 +27,9 @@ def min_temperature(weather: DataFrame, kind: str = "TMIN") -> DataFrame:
 
 
 def customer_spend(orders: DataFrame) -> DataFrame:
-    """Total per customer.  Amounts should arrive as exact decimals so the
-    sum does not depend on partitioning; the total is returned as a double."""
-    total = F.sum("amountSpent").cast("double").alias("totalAmountSpent")
-    return orders.groupBy("customerID").agg(total)
+    """Total per customer, as a double.  ``amountSpent`` is a decimal number
+    in text form, so that the sum is exact and doesn't depend on partitioning."""
+    return orders.groupBy("customerID").agg(exact_sum(F.col("amountSpent")).alias("totalAmountSpent"))
 
 
 def count_by_name(people: DataFrame) -> DataFrame:

@@ -46,6 +46,83 @@ def top_connected(adjacency: DataFrame, names: DataFrame, k: int = 10) -> DataFr
     return ranked.select("rank", "id", "name", "coAppearances").orderBy("rank")
 
 
+def node_links(spark: SparkSession, adjacency: DataFrame, folder: str) -> DataFrame:
+    """``id, other``: every link between two different nodes once in each direction, written to ``folder``."""
+    pairs = adjacency.select("id", F.explode("connections").alias("other")).where("id != other")
+    pairs.union(pairs.select("other", "id")).distinct().write.parquet(f"{folder}/links")
+    return spark.read.parquet(f"{folder}/links")
+
+
+def all_nodes(adjacency: DataFrame) -> DataFrame:
+    """``id`` of every node that a line starts with or lists."""
+    return adjacency.select(F.explode(F.concat(F.array("id"), "connections")).alias("id")).distinct()
+
+
+def node_influence(
+    spark: SparkSession, adjacency: DataFrame, folder: str, follow: float = 0.85, tolerance: float = 2e-4
+) -> DataFrame:
+    """``id, influence``: the share of time that a walker spends at each node who
+    follows a random link with probability ``follow`` and else jumps to any node.
+
+    Nodes without links send their walker anywhere, so they all have the same
+    influence, which is known in advance.  The others are found step by step;
+    each step combines the last two, which takes about a third of the steps of
+    plain passing, and is written to ``folder``.  Steps end once no node's
+    influence changes by more than the share ``tolerance``."""
+    links = node_links(spark, adjacency, folder)
+    degrees = links.groupBy("id").agg(F.count(F.lit(1)).alias("degree"))
+    all_nodes(adjacency).join(degrees, "id", "left").fillna(0, ["degree"]).write.parquet(f"{folder}/nodes")
+    nodes = spark.read.parquet(f"{folder}/nodes")
+    n, ends, lonely = nodes.agg(F.count(F.lit(1)), F.sum("degree"), F.count_if(F.col("degree") == 0)).first()
+    if not n:
+        return spark.createDataFrame([], "id bigint, influence double")
+    base = (1 - follow) / (n - follow * lonely)
+    start = F.when(F.col("degree") == 0, F.lit(base)).otherwise(F.col("degree") * (1 - base * lonely) / max(ends, 1))
+    latest, weight, step = nodes.withColumn("influence", start).withColumn("before", F.lit(0.0)), 1.0, 0
+    while True:
+        given = latest.where("degree > 0").select(F.col("id").alias("other"), (F.col("influence") / F.col("degree")).alias("part"))
+        held = links.join(given, "other").groupBy("id").agg(F.sum("part").alias("part"))
+        passed = F.lit(base) + follow * F.coalesce("part", F.lit(0.0))
+        latest.join(held, "id", "left").select(
+            "id", "degree", (F.col("before") + weight * (passed - F.col("before"))).alias("influence"), F.col("influence").alias("before")
+        ).write.parquet(f"{folder}/step={step}")
+        latest = spark.read.parquet(f"{folder}/step={step}")
+        change = latest.agg(F.max(F.abs(F.col("influence") / F.col("before") - 1))).first()[0]
+        if change < tolerance:
+            return latest.select("id", "influence")
+        weight = 1 / (1 - follow**2 * weight / (2 if step == 0 else 4))
+        step += 1
+
+
+def node_clustering(spark: SparkSession, adjacency: DataFrame, folder: str) -> DataFrame:
+    """``id, n_neighbours, n_triangles, clustering`` of every node.
+
+    Each link is stored with its end of fewer links, so even a hub keeps a short
+    list, at most the root of twice the number of links.  A link's triangles are
+    what the lists of its two ends share."""
+    links = node_links(spark, adjacency, folder)
+    degrees = links.groupBy("id").agg(F.count(F.lit(1)).alias("degree"))
+    far = degrees.select(F.col("id").alias("other"), F.col("degree").alias("other_degree"))
+    upward = links.join(degrees, "id").join(far, "other").where("struct(degree, id) < struct(other_degree, other)").select("id", "other")
+    upward.groupBy("id").agg(F.collect_list("other").alias("above")).write.parquet(f"{folder}/above")
+    above = spark.read.parquet(f"{folder}/above")
+    third = above.select(F.col("id").alias("other"), F.col("above").alias("other_above"))
+    shared = (
+        above.select("id", "above", F.explode("above").alias("other")).join(third, "other")
+        .select("id", "other", F.array_intersect("above", "other_above").alias("common")).where(F.size("common") > 0)
+    )
+    one = F.lit(1).cast("bigint")
+    corners = F.concat(
+        F.array(F.struct(F.col("id"), F.size("common").cast("bigint").alias("n")), F.struct(F.col("other").alias("id"), F.size("common").cast("bigint").alias("n"))),
+        F.transform("common", lambda node: F.struct(node.alias("id"), one.alias("n"))),
+    )
+    triangles = shared.select(F.inline(corners)).groupBy("id").agg(F.sum("n").alias("n_triangles"))
+    joined = all_nodes(adjacency).join(degrees, "id", "left").join(triangles, "id", "left").fillna(0, ["degree", "n_triangles"])
+    pairs = F.col("degree") * (F.col("degree") - 1) / 2
+    share = F.when(pairs > 0, F.col("n_triangles") / pairs).otherwise(F.lit(0.0))
+    return joined.select("id", F.col("degree").alias("n_neighbours"), "n_triangles", share.alias("clustering"))
+
+
 def node_distances(spark: SparkSession, adjacency: DataFrame, start: int, folder: str) -> DataFrame:
     """``id, distance`` of every node that links connect to ``start``.
 
@@ -53,9 +130,7 @@ def node_distances(spark: SparkSession, adjacency: DataFrame, start: int, folder
     ``folder``, so that a lost executor repeats one step at most.  Links run
     both ways: the neighbours of a step's nodes lie in the step before, in the
     step itself or in the next one, so only two steps are compared."""
-    pairs = adjacency.select("id", F.explode("connections").alias("other")).where("id != other")
-    pairs.union(pairs.select("other", "id")).distinct().write.parquet(f"{folder}/links")
-    links = spark.read.parquet(f"{folder}/links")
+    links = node_links(spark, adjacency, folder)
     listed = adjacency.where((F.col("id") == start) | F.array_contains("connections", F.lit(start).cast("bigint")))
     found, before, step = listed.select(F.lit(start).cast("bigint").alias("id")).limit(1), None, 0
     while True:

@@ -20,3 +20,18 @@ def file_totals(sales: DataFrame) -> DataFrame:
         F.sum("Total_Cost").alias("Total_Cost"),
         F.count(F.lit(1)).alias("n_rows"),
     )
+
+
+def item_totals(sales: DataFrame) -> DataFrame:
+    """``Item_Id, n_lines, units, revenue`` over all lines of each item.
+
+    Costs are added up as decimals, so the order of lines doesn't matter; one
+    too large for that is added as it is.  Sums without a value are null."""
+    cost = F.col("Total_Cost")
+    exact = cost.try_cast("decimal(28,10)")
+    sums = line_cost(sales).groupBy("Item_Id").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.sum("Item_qty").alias("units"),
+        F.sum(exact).cast("double").alias("_usual"), F.sum(F.when(exact.isNull(), cost)).alias("_large"),
+    )
+    revenue = F.coalesce(F.col("_usual") + F.col("_large"), "_usual", "_large")
+    return sums.select("Item_Id", "n_lines", "units", revenue.alias("revenue"))

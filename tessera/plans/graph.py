@@ -133,3 +133,33 @@ def node_distances(spark: SparkSession, data_dir: str, start: int = 1) -> DataFr
     distances = ops.node_distances(spark, _adjacency(spark, data_dir).accepted, start, workspace(spark, "node_distances"))
     names = _names(spark, data_dir).accepted.groupBy("id").agg(F.min("name").alias("name"))
     return distances.join(names, "id", "left").select("id", "distance", "name")
+
+
+def node_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Influence of every node, with its smallest name (null without one)."""
+    influence = ops.node_influence(spark, _adjacency(spark, data_dir).accepted, workspace(spark, "node_influence"))
+    names = _names(spark, data_dir).accepted.groupBy("id").agg(F.min("name").alias("name"))
+    return influence.join(names, "id", "left").select("id", "name", "influence")
+
+
+NODE_CLUSTERING_SQL = GRAPH_CTE + """, pairs AS (
+  SELECT id, unnest(connections) AS other FROM adjacency
+), links AS (
+  SELECT id, other FROM pairs WHERE id <> other UNION SELECT other, id FROM pairs WHERE id <> other
+), nodes AS (
+  SELECT id FROM adjacency UNION SELECT other FROM pairs
+), degrees AS (
+  SELECT id, count(*) AS d FROM links GROUP BY id
+), triangles AS (
+  SELECT a.id, count(*) AS t FROM links a JOIN links b ON a.id = b.id AND a.other < b.other
+  JOIN links c ON c.id = a.other AND c.other = b.other GROUP BY a.id
+)
+SELECT id, coalesce(d, 0) AS n_neighbours, coalesce(t, 0) AS n_triangles,
+  CASE WHEN d > 1 THEN coalesce(t, 0) / (d * (d - 1) / 2) ELSE 0 END AS clustering
+FROM nodes LEFT JOIN degrees USING (id) LEFT JOIN triangles USING (id)
+"""
+
+
+def node_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each node's neighbours are linked to each other."""
+    return ops.node_clustering(spark, _adjacency(spark, data_dir).accepted, workspace(spark, "node_clustering"))

@@ -28,6 +28,21 @@ SELECT word, count(*) AS n FROM (
 WHERE word <> '' GROUP BY word ORDER BY n DESC, word LIMIT {TOP_N}
 """
 
+BOOK_KEYWORDS_SQL = r"""
+WITH words AS (
+  SELECT book_id, lower(unnest(regexp_extract_all(line, '[A-Za-z0-9_]+'))) AS word FROM book_lines
+), counts AS (
+  SELECT book_id, word, count(*) AS n FROM words GROUP BY ALL
+), scored AS (
+  SELECT book_id, word, n,
+    n * ln((SELECT count(DISTINCT book_id) FROM counts) / CAST(count(*) OVER (PARTITION BY word) AS DOUBLE)) AS score FROM counts
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY book_id ORDER BY floor(score * 1e6 + 0.5) DESC, word) AS rank
+  FROM scored WHERE score > 0
+)
+SELECT book_id, CAST(rank AS INTEGER) AS rank, word, n, score FROM ranked WHERE rank <= 10
+"""
+
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of every word token, the empty token included."""
@@ -42,3 +57,8 @@ def word_count_nonempty(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_words(spark: SparkSession, data_dir: str, n: int = TOP_N) -> DataFrame:
     """The ``n`` most frequent ASCII words."""
     return ops.top_words(read_table(spark, data_dir, "book_lines"), n)
+
+
+def book_keywords(spark: SparkSession, data_dir: str, k: int = TOP_N) -> DataFrame:
+    """The ``k`` words that set each book apart from the others."""
+    return ops.keywords(read_table(spark, data_dir, "book_lines"), k=k)

@@ -28,8 +28,11 @@ def scan_csv_header(
 def scan_csv_inferred(
     spark: SparkSession, path: str, names: Sequence[str], sep: str = ",", null_marker: str | None = None
 ) -> DataFrame:
-    """Headerless CSV with inferred column types, named by position."""
+    """Headerless CSV with inferred column types, named by position.  Without
+    a line there is nothing to infer from, and all columns are text."""
     reader = spark.read.option("nullValue", null_marker) if null_marker is not None else spark.read
+    if spark.read.text(path).isEmpty():
+        return spark.createDataFrame([], ", ".join(f"`{name}` string" for name in names))
     return reader.csv(path, header=False, sep=sep, inferSchema=True).toDF(*names)
 
 

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.parse import DECIMAL_TEXT, INTEGER_TEXT, exact_decimal, field, fields, parse_integer, strict_trim
+from tessera.functions.parse import DECIMAL_TEXT, INTEGER_TEXT, field, fields, parse_integer, strict_trim
 from tessera.sources import Parsed
 
 
@@ -71,8 +71,8 @@ def parse_orders(lines: DataFrame, line: str = "line", exact: bool = False) -> P
     """``customer,item,amount,...`` lines.  Customer and item must be integers
     and the amount a plain decimal number; further fields are ignored.
 
-    ``amountSpent`` is a double, or with ``exact`` a decimal for money sums;
-    both accept the same lines."""
+    ``amountSpent`` is a double, or with ``exact`` the amount's text for exact
+    money sums; both accept the same lines."""
     parts = fields(line, ",")
     amount_text = field(parts, 3)
     parsed = lines.select(
@@ -84,6 +84,6 @@ def parse_orders(lines: DataFrame, line: str = "line", exact: bool = False) -> P
         "_ok",
         F.col("customerID").isNotNull() & F.col("itemID").isNotNull() & F.col("_amount").isNotNull(),
     )
-    amount = exact_decimal(F.col("_amount")) if exact else F.col("_amount").cast("double")
+    amount = F.col("_amount") if exact else F.col("_amount").cast("double")
     parsed = parsed.withColumn("amountSpent", F.when(F.col("_ok"), amount))
     return _split(parsed, "_ok", ["customerID", "itemID", "amountSpent"], line)

@@ -1,41 +1,29 @@
-"""Per-file totals over a folder of dropped sales CSV files.
-
-The files are streamed as text and every batch is parsed by the rules of the
-batch jobs (``sources.feed``), so both give the same totals for files of any
-size: with or without a header, with blank lines, read in one piece or in many.
-A file arrives whole in one batch, which computes its totals and adds them to a
-versioned table keyed by ``FName``:
-
-* :func:`start_file_totals` writes the complete result on every batch.
-* :func:`start_file_totals_upsert` writes only the batch's own files; readers
-  take each file's latest version, and a periodic base version bounds the merge.
-
-The stream's offsets live in its checkpoint and the totals in the table, so a
-restart resumes without counting a file twice.  The table is append-only: a
-write goes to a new ``attempt=<id>`` folder and is then recorded in the table's
-commit log.  Readers use only recorded attempts, so a write that failed half-way
-is never read, and replaying batch ``e`` adds an attempt with the same rows
-instead of overwriting anything.
-"""
+"""Streams over a folder of dropped sales CSV files.
 
-from __future__ import annotations
+* :func:`start_file_totals` keeps totals per file in Spark's own state and
+  publishes the complete result on every batch.
+* :func:`start_file_totals_upsert` publishes only the files of the batch.  They are
+  parsed by the rules of the batch jobs (``sources.feed``), whatever their size.
+* :func:`start_item_sales` keeps running totals per item in Spark's own state;
+  :func:`start_set_aside` collects the lines that name no item.
+
+Offsets and state live in the checkpoint, so a restart resumes without counting
+a file twice.  Published rows are appended with the number of their batch, and
+:func:`current_table` takes each key's latest.  A replayed batch appends the same
+rows again, which changes nothing."""
 
-import uuid
+from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tessera.operators.sales import file_totals
-from tessera.sources.feed import parse_feed_lines, source_file_name
+from tessera.functions.parse import is_blank
+from tessera.operators.sales import file_totals, item_totals
+from tessera.sources.feed import FEED_CSV_OPTIONS, FEED_SCHEMA, parse_feed_lines, source_file_name
 
-TOTALS_SCHEMA = "FName string, sDate date, timestamp timestamp, Total_Cost double"
-# batches between two compacted bases of an upserted totals table
-COMPACT_EVERY = 16
-# commit log of finished writes inside an output folder (ignored by readers
-# of the folder itself, like every name starting with an underscore)
-COMMITS = "_commits"
+TOTALS_SCHEMA = "FName string, sDate date, timestamp timestamp, Total_Cost double, batch long"
+SALES_SCHEMA = "Item_Id int, n_lines long, units long, revenue double, batch long"
 
 
 def read_feed_stream(
@@ -76,85 +64,53 @@ def _trigger(writer, available_now: bool, processing_time: str | None):
     return writer
 
 
-def _commit(spark: SparkSession, folder: str, schema: str, row: tuple) -> None:
-    """Record a finished write in the folder's commit log (append only)."""
-    spark.createDataFrame([row], schema).write.mode("append").parquet(f"{folder}/{COMMITS}")
-
-
-def _live_versions(spark: SparkSession, table: str, below: int | None = None) -> DataFrame:
-    """Rows of the latest committed base version and of every committed delta
-    after it (one attempt per version)."""
-    try:
-        commits = spark.read.parquet(f"{table}/{COMMITS}")
-    except AnalysisException:
-        return spark.createDataFrame([], TOTALS_SCHEMA + ", version long")
-    if below is not None:
-        commits = commits.where(F.col("version") < below)
-    bases = commits.where(F.col("kind") == "base")
-    last_base = bases.select(F.coalesce(F.max("version"), F.lit(-1))).scalar()
-    live = (
-        commits.where(F.col("version") >= last_base)
-        .groupBy("version", "kind")
-        .agg(F.min("attempt").alias("attempt"))
-        .collect()  # at most ``compact_every`` + 1 rows
+def read_whole_files(
+    spark: SparkSession, folder: str, max_files_per_trigger: int | None = None, name_column: str | None = None
+) -> DataFrame:
+    """As :func:`read_feed_stream`, but ``FName, line_no, line`` with real line
+    numbers.  A file is read as one value, which limits it to about 1 GB."""
+    reader = spark.readStream.schema("value string" + (f", `{name_column}` string" if name_column else ""))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    files = reader.text(folder, wholetext=True).select(
+        (F.col(name_column) if name_column else source_file_name()).alias("FName"), "value"
     )
-    if not live:
-        return spark.createDataFrame([], TOTALS_SCHEMA + ", version long")
-    paths = [f"{table}/version={r['version']}/kind={r['kind']}/attempt={r['attempt']}" for r in live]
-    return spark.read.option("basePath", table).parquet(*paths).select("FName", "sDate", "timestamp", "Total_Cost", "version")
-
-
-def _merge(versions: DataFrame) -> DataFrame:
-    latest = F.max_by(F.struct("sDate", "timestamp", "Total_Cost"), F.col("version"))
-    return versions.groupBy("FName").agg(latest.alias("_t")).select("FName", "_t.*")
-
-
-def upsert_file_totals(
-    batch: DataFrame, epoch_id: int, table: str, compact_every: int = COMPACT_EVERY, header: bool = True
-) -> None:
-    """Upsert the batch's per-file totals into ``table`` as version
-    ``epoch_id``.
-
-    Most batches write only their own files' totals (a delta), so a batch
-    costs in proportion to its input, not to the table.  Every
-    ``compact_every`` batches the merged table is written instead (a base),
-    so readers never merge more than ``compact_every`` deltas.  Each write
-    goes to a new attempt folder and is then recorded in the commit log, so
-    nothing is ever overwritten and a replayed batch adds an identical
-    attempt."""
-    spark = batch.sparkSession
-    fresh = batch_file_totals(batch, header).withColumn("timestamp", F.current_timestamp())
-    if compact_every and epoch_id > 0 and epoch_id % compact_every == 0:
-        prior = _live_versions(spark, table, below=epoch_id)
-        rows, kind = _merge(prior.unionByName(fresh.withColumn("version", F.lit(epoch_id).cast(prior.schema["version"].dataType)))), "base"
-    else:
-        rows, kind = fresh, "delta"
-    attempt = uuid.uuid4().hex
-    rows.write.mode("errorifexists").parquet(f"{table}/version={epoch_id}/kind={kind}/attempt={attempt}")
-    _commit(spark, table, "version long, kind string, attempt string", (epoch_id, kind, attempt))
+    lines = files.select("FName", F.posexplode(F.split("value", "\r\n|\r|\n")).alias("_at", "line"))
+    return lines.select("FName", (F.col("_at") + 1).alias("line_no"), "line")
 
 
-def start_file_totals_upsert(
-    stream: DataFrame,
+def _publish(table: str):
+    """Append a batch's rows, tagged with its number, to ``table``."""
+
+    def append(batch: DataFrame, epoch_id: int) -> None:
+        batch.withColumn("batch", F.lit(epoch_id).cast("long")).write.mode("append").parquet(table)
+
+    return append
+
+
+def start_file_totals(
+    lines: DataFrame,
     checkpoint: str,
     table: str,
     available_now: bool = False,
     processing_time: str | None = None,
     header: bool = True,
-    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
-    """Upsert each batch's per-file totals into the versioned table ``table``
-    (``table/version=<n>/kind=delta|base/attempt=<id>`` plus a commit log),
-    keyed by ``FName``.  ``header`` drops every file's first line."""
+    """Publish ``FName, sDate, timestamp, Total_Cost`` of all files so far on
+    every batch of ``lines`` (:func:`read_whole_files`).  ``header`` drops every
+    file's first line."""
+    totals = file_totals(parse_feed_lines(lines, file_col="FName", header=header))
+    result = totals.select("FName", "sDate", F.current_timestamp().alias("timestamp"), "Total_Cost")
+    writer = result.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(_publish(table))
+    return _trigger(writer, available_now, processing_time).start()
 
-    def upsert(batch: DataFrame, epoch_id: int) -> None:
-        upsert_file_totals(batch, epoch_id, table, compact_every, header)
 
-    writer = stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(upsert)
-    return _trigger(writer, available_now, processing_time).start()
+def upsert_file_totals(batch: DataFrame, epoch_id: int, table: str, header: bool = True) -> None:
+    """Publish the totals of the files in one batch of lines (:func:`read_feed_stream`)."""
+    _publish(table)(batch_file_totals(batch, header).withColumn("timestamp", F.current_timestamp()), epoch_id)
 
 
-def start_file_totals(
+def start_file_totals_upsert(
     stream: DataFrame,
     checkpoint: str,
     table: str,
@@ -162,11 +118,37 @@ def start_file_totals(
     processing_time: str | None = None,
     header: bool = True,
 ) -> StreamingQuery:
-    """As :func:`start_file_totals_upsert`, but every batch writes the complete
-    result, so that its newest version alone holds all files."""
-    return start_file_totals_upsert(stream, checkpoint, table, available_now, processing_time, header, compact_every=1)
+    """Upsert each batch's per-file totals, so a batch costs in proportion to its input."""
 
+    def upsert(batch: DataFrame, epoch_id: int) -> None:
+        upsert_file_totals(batch, epoch_id, table, header)
 
-def current_table(spark: SparkSession, table: str) -> DataFrame:
-    """The current totals: per file, the row of its latest version."""
-    return _merge(_live_versions(spark, table))
+    writer = stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(upsert)
+    return _trigger(writer, available_now, processing_time).start()
+
+
+def start_item_sales(
+    stream: DataFrame, checkpoint: str, table: str, available_now: bool = False, processing_time: str | None = None
+) -> StreamingQuery:
+    """Running totals per item over every line that names one, headers or not:
+    ``Item_Id, n_lines, units, revenue``.  Each batch publishes the items it changed."""
+    lines = parse_feed_lines(stream.withColumn("line_no", F.lit(1)), file_col="FName", header=False)
+    writer = item_totals(lines.where(F.col("Item_Id").isNotNull())).writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(_publish(table))
+    return _trigger(writer, available_now, processing_time).start()
+
+
+def start_set_aside(
+    stream: DataFrame, checkpoint: str, path: str, available_now: bool = False, processing_time: str | None = None
+) -> StreamingQuery:
+    """Append the lines that name no item, such as headers, to the folder ``path``: ``FName, line``."""
+    item = F.from_csv(F.col("line"), FEED_SCHEMA.simpleString(), FEED_CSV_OPTIONS)["Item_Id"]
+    rest = stream.where(~is_blank(F.col("line")) & item.isNull()).select("FName", "line")
+    writer = rest.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, processing_time).start(path)
+
+
+def current_table(spark: SparkSession, table: str, schema: str = TOTALS_SCHEMA, key: str = "FName") -> DataFrame:
+    """The published row of each key's latest batch; ``table`` must exist."""
+    rows = spark.read.schema(schema).parquet(table)
+    values = [c for c in rows.columns if c not in (key, "batch")]
+    return rows.groupBy(key).agg(F.max_by(F.struct(*values), "batch").alias("_row")).select(key, "_row.*")

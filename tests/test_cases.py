@@ -267,12 +267,26 @@ def test_number_fields_end_with_the_field(spark):
     assert parse_orders(orders).accepted.count() == parse_orders(orders, exact=True).accepted.count() == 2
 
 
-@pytest.mark.parametrize("amount", ["0.1234567890123", "9" * 30])
-def test_money_sums_never_lose_digits(spark, amount):
-    orders = spark.createDataFrame([(f"1,2,{amount}",)], "line string")
-    assert parse_orders(orders).accepted.count() == 1
-    with pytest.raises(Exception, match="summed exactly"):
-        parse_orders(orders, exact=True).accepted.collect()
+@pytest.mark.parametrize("amounts, total", [
+    (["0.1234567890123"] * 3, 0.3703703670369),
+    (["9" * 30, "-" + "9" * 30, "0.25"], 0.25),
+    (["1" + "0" * 30, "0.5", "-1" + "0" * 30], 0.5),
+    (["0." + "0" * 29 + "7", "1", "-1"], 7e-30),
+    (["1" + "0" * 40, "0." + "0" * 40 + "1"], 1e40),
+    (["-0.10", "0.20", "-007"], -6.9),
+    ([f"{n % 7}.1" for n in range(1000)], 3097.0),
+])
+def test_money_sums_never_lose_digits(spark, amounts, total):
+    orders = spark.createDataFrame([(f"1,2,{amount}",) for amount in amounts], "line string").repartition(3)
+    assert aggregates.customer_spend(parse_orders(orders, exact=True).accepted).first().totalAmountSpent == pytest.approx(total, rel=1e-15)
+
+
+def test_csv_without_lines_has_text_columns(spark, scratch):
+    from tessera.sources.files import scan_csv_inferred, write_csv
+
+    write_csv(spark.createDataFrame([], "a long, b string"), f"{scratch}/none", header=False)
+    none = scan_csv_inferred(spark, f"{scratch}/none", ["a", "b c"])
+    assert none.dtypes == [("a", "string"), ("b c", "string")] and none.count() == 0
 
 
 def test_regression_far_from_zero_and_with_two_features(spark):

@@ -167,8 +167,6 @@ def test_node_names_match_python_model(spark, texts):
 @SETTINGS
 @given(raw_lines)
 def test_weather_and_order_lines_match_python_model(spark, texts):
-    from decimal import Decimal
-
     from tessera.sources.lines import parse_orders, parse_weather
 
     lines = spark.createDataFrame([(t,) for t in texts], "line string")
@@ -179,7 +177,7 @@ def test_weather_and_order_lines_match_python_model(spark, texts):
             weather.append((parts[0], parts[1], parts[2], int(parts[3])))
         if len(parts) >= 3 and _int(parts[0], 64) is not None and _int(parts[1], 64) is not None:
             if DEC_TEXT.fullmatch(parts[2]):
-                orders.append((int(parts[0]), int(parts[1]), Decimal(parts[2])))
+                orders.append((int(parts[0]), int(parts[1]), parts[2]))
     got_weather = [tuple(r) for r in parse_weather(lines).accepted.collect()]
     got_orders = [tuple(r) for r in parse_orders(lines, exact=True).accepted.collect()]
     assert sorted(got_weather) == sorted(weather)

@@ -43,14 +43,14 @@ def totals(df):
 def test_complete_mode_totals_survive_restart(spark, scratch):
     folder, checkpoint, output = f"{scratch}/in", f"{scratch}/ck", f"{scratch}/out"
     drop(folder, FILES, 1_700_000_000)
-    query = feed.start_file_totals(feed.read_feed_stream(spark, folder, 2), checkpoint, output, available_now=True)
+    query = feed.start_file_totals(feed.read_whole_files(spark, folder, 2), checkpoint, output, available_now=True)
     query.awaitTermination()
     first = feed.current_table(spark, output)
     assert totals(first) == EXPECTED
     assert first.where(F.col("timestamp").isNull()).count() == 0
 
     drop(folder, LATE, 1_700_000_100)
-    query = feed.start_file_totals(feed.read_feed_stream(spark, folder, 2), checkpoint, output, available_now=True)
+    query = feed.start_file_totals(feed.read_whole_files(spark, folder, 2), checkpoint, output, available_now=True)
     query.awaitTermination()
     assert totals(feed.current_table(spark, output)) == {**EXPECTED, "d.csv": (dt.date(2024, 7, 1), 4.0)}
 
@@ -68,8 +68,8 @@ def test_upsert_totals_survive_restart_and_replay(spark, scratch):
     final = {**EXPECTED, "d.csv": (dt.date(2024, 7, 1), 4.0)}
     assert totals(feed.current_table(spark, table)) == final
 
-    # Replaying the last batch adds an attempt with the same rows.
-    last = spark.read.parquet(f"{table}/_commits").select(F.max("version")).first()[0]
+    # Replaying the last batch appends the same rows again.
+    last = spark.read.parquet(table).select(F.max("batch")).first()[0]
     replay = spark.read.text(f"{folder}/d.csv").select(
         F.lit("d.csv").alias("FName"), F.lit(0).cast("long").alias("_block"), F.col("value").alias("line")
     )
@@ -77,23 +77,44 @@ def test_upsert_totals_survive_restart_and_replay(spark, scratch):
     assert totals(feed.current_table(spark, table)) == final
 
 
-def test_upsert_compaction_keeps_latest_values(spark, scratch):
+def test_upsert_keeps_latest_values(spark, scratch):
     table = f"{scratch}/table"
-    schema = "FName string, _block long, line string"
     day = dt.date(2024, 1, 1)
-    batches = [
-        [("a", 0, "1,x,2.0,1,2024-01-01")],
-        [("b", 0, "1,x,3.0,1,2024-01-01")],
-        [("a", 0, "1,x,5.0,1,2024-01-01")],  # file a dropped again: its totals are replaced
-        [("c", 0, "1,x,7.0,1,2024-01-01")],
-    ]
-    for epoch, rows in enumerate(batches):
-        feed.upsert_file_totals(spark.createDataFrame(rows, schema), epoch, table, compact_every=2, header=False)
-    kinds = {(r["version"], r["kind"]) for r in spark.read.parquet(f"{table}/_commits").collect()}
-    assert (2, "base") in kinds and (3, "delta") in kinds
+    for epoch, (name, price) in enumerate([("a", 2.0), ("b", 3.0), ("a", 5.0), ("c", 7.0)]):  # file a is dropped twice
+        batch = spark.createDataFrame([(name, 0, f"1,x,{price},1,2024-01-01")], "FName string, _block long, line string")
+        feed.upsert_file_totals(batch, epoch, table, header=False)
     assert totals(feed.current_table(spark, table)) == {"a": (day, 5.0), "b": (day, 3.0), "c": (day, 7.0)}
 
 
+def item_sales(files):
+    """Totals by hand, with the fields of the invented files split at commas outside quotes."""
+    found = {}
+    for line in (line for lines in files.values() for line in lines):
+        parts = line.replace('"w, v"', "w v").split(",")
+        if parts[0].isdigit():
+            n, units, revenue = found.get(int(parts[0]), (0, None, None))
+            units = units if parts[3] == "" else (units or 0) + int(parts[3])
+            if parts[2] != "bad" and parts[3]:
+                revenue = (revenue or 0) + float(parts[2]) * int(parts[3])
+            found[int(parts[0])] = (n + 1, units, revenue)
+    return found
+
+
+def test_item_sales_survive_restart_in_any_order(spark, scratch):
+    more = {"h.csv": ["10,x,1,1,2024-01-01", "15,t,2,3,bad", "Item_Id,Item_name,Item_price,Item_qty,date"], **LATE}
+    for name, waves in (("a", (FILES, more)), ("b", (more, FILES))):
+        out = f"{scratch}/{name}"
+        for time, wave in enumerate(waves):
+            drop(f"{out}/in", wave, 1_700_000_000 + time)
+            stream = feed.read_feed_stream(spark, f"{out}/in", 2)
+            feed.start_item_sales(stream, f"{out}/ck", f"{out}/sales", available_now=True).awaitTermination()
+            feed.start_set_aside(stream, f"{out}/ck2", f"{out}/aside", available_now=True).awaitTermination()
+        rows = feed.current_table(spark, f"{out}/sales", feed.SALES_SCHEMA, "Item_Id").collect()
+        assert {r.Item_Id: (r.n_lines, r.units, r.revenue) for r in rows} == item_sales({**FILES, **more})
+        headers = sum(line.startswith("Item_Id") for lines in {**FILES, **more}.values() for line in lines)
+        assert spark.read.parquet(f"{out}/aside").count() == headers
+
+
 def test_stream_equals_batch_parse(spark, scratch):
     from tessera.operators.sales import file_totals
     from tessera.sources.feed import parse_feed_lines
@@ -153,8 +174,8 @@ def test_first_row_of_files_split_in_many_blocks(spark, scratch):
             (False, (None, 600.0), feed.start_file_totals),
         ):
             out = f"{scratch}/{start.__name__}-{header}"
-            stream = feed.read_feed_stream(spark, folder)
-            start(stream, f"{out}/ck", f"{out}/table", available_now=True, header=header).awaitTermination()
+            read = feed.read_whole_files if start is feed.start_file_totals else feed.read_feed_stream
+            start(read(spark, folder), f"{out}/ck", f"{out}/table", available_now=True, header=header).awaitTermination()
             assert totals(feed.current_table(spark, f"{out}/table")) == {"big.csv": first}
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
