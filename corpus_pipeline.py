@@ -21,13 +21,15 @@ from tessera.session import workspace
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
     model = fit_quality(docs, read_table(spark, sf_dir, "labels"), monotone=True)
-    return docs.withColumn("_rules", quality_rules(F.col("text"), model)).filter("_rules.kept").select(docs.columns)
+    judged = docs.select(F.struct("*").alias("row"), quality_rules(F.col("text"), model).alias("rules"))
+    return judged.filter("rules.kept").select("row.*")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters or without a clear language."""
     guess = predict_language(F.col("text"), fit_languages(docs))
-    return docs.withColumn("_guess", guess).filter("_guess.lang_pred != 'und' AND _guess.score >= 0.5").select(docs.columns)
+    judged = docs.select(F.struct("*").alias("row"), guess.alias("guess"))
+    return judged.filter("guess.lang_pred != 'und' AND guess.score >= 0.5").select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -54,17 +54,19 @@ def find_benchmark(
             .otherwise(F.array_distinct(smallest(F.col("item"), (seeds + size_class).cast("int"))))
         ).alias("h"),
     )
-    known = items.select(F.explode("item").alias("h")).distinct()
-    held = (
-        documents.select("doc_id", F.monotonically_increasing_id().alias("row"), shingles(F.col("text"), words).alias("all"))
-        .select("doc_id", "row", F.explode("all").alias("h"))
-        .join(known, "h", "left_semi")
-        .groupBy("doc_id", "row").agg(F.collect_set("h").alias("held"))
+    # first pass: documents that hold one of an item's looked-up shingles
+    key = F.xxhash64(F.col("doc_id").cast("string"), "text")
+    candidates = (
+        documents.select(key.alias("key"), F.explode(F.array_distinct(shingles(F.col("text"), words))).alias("h"))
+        .join(looked_up.select("h", "item_id", "item"), "h")
+        .groupBy("key").agg(F.collect_set(F.struct("item_id", "item")).alias("found"))
     )
-    found = (
-        held.select("doc_id", "held", F.explode("held").alias("h"))
-        .join(looked_up, "h")
-        .withColumn("matched", F.size(F.array_intersect("held", "item")))
-        .filter(F.col("matched") >= containment * F.size("item"))
+    # second pass: their whole shingle sets against the items found, and no others
+    checked = (
+        documents.select("doc_id", key.alias("key"), "text").join(candidates, "key")
+        .select("doc_id", shingles(F.col("text"), words).alias("all"), "found")
+        .select("doc_id", "all", F.explode("found").alias("f"))
+        .withColumn("share", F.size(F.array_intersect("all", "f.item")) / F.size("f.item"))
+        .filter(F.col("share") >= containment)
     )
-    return found.groupBy("doc_id", "item_id").agg(F.max(F.col("matched") / F.size("item")).alias("containment"))
+    return checked.groupBy("doc_id", F.col("f.item_id").alias("item_id")).agg(F.max("share").alias("containment"))

@@ -50,10 +50,16 @@ STOP_WORDS = frozenset(
 #: Letters of scripts that put no spaces between words: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
 UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff]")
 SENTENCE_END = re.compile("[.!?\u2026](?:\\W|$)|[\u3002\uff01\uff1f\u061f\u06d4\u0964\u104b\u17d4]|[\u0e00-\u0eff] ")
+#: Words in the name of an advert inside a line of text.
+ADVERT_NAME = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|promo\w*|sponsor\w*)(?:$|[\s_-])", re.I)
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: A tag or comment.  Quotes only count after an equals sign.
 TOKEN = re.compile(
-    r"<!--(?:.*?-->|.*)|<(?P<end>/)?(?P<tag>[a-zA-Z][^\s/>]*)(?P<attrs>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?][^>]*>",
+    r"<!--(?:.*?-->|.*)|<(?P<end>/)?(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attrs>(?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)>|<[!?][^>]*+>",
     re.S,
 )
+#: The same without quotes, for pages with a quote that never ends.
+PLAIN_TOKEN = re.compile(r"<!--(?:.*?-->|.*)|<(?P<end>/)?(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attrs>[^>]*+)>|<[!?][^>]*+>", re.S)
 NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
 
@@ -64,95 +70,134 @@ class Block:
     furniture: bool
     content: bool
     core: int  # 2 in an article, 1 in a main element, else 0
-    named: tuple[int, ...]  # the enclosing elements whose names tell of furniture
+    named: int  # number of the innermost enclosing element whose name tells of furniture, or -1
+    heading: bool = False
+
+
+def tokens(page: str) -> Iterator[tuple[str, re.Match | None]]:
+    """Pieces of text, each with the tag or comment that follows it (None at the
+    end).  The content of ``SILENT`` elements is left out."""
+    at, start, pattern = 0, 0, TOKEN
+    last = page.rfind(">")
+    while 0 <= (open_at := page.find("<", at)) <= last:
+        token = pattern.match(page, open_at)
+        if token is None and page[open_at + 1 : open_at + 2].isalpha() | (page[open_at + 1 : open_at + 2] == "/"):
+            pattern = PLAIN_TOKEN  # no later tag is searched to the end of the page again
+            token = pattern.match(page, open_at)
+        if token is None:
+            at = open_at + 1  # a plain less-than sign
+            continue
+        yield page[start:open_at], token
+        at = start = token.end()
+        tag = (token["tag"] or "").lower()
+        if tag in SILENT and not token["end"] and not token["attrs"].endswith("/"):
+            # scripts may hold signs that look like tags, so only the element's own end counts
+            end = re.compile(r"</head[\s/>]|<body[\s>]" if tag == "head" else rf"</{tag}[\s/>]", re.I).search(page, at)
+            if not end:
+                return
+            at = start = end.start()
+    if 0 <= (comment := page.find("<!--", max(at, last))):
+        page = page[:comment]
+    cut = page.rfind("<", start)  # a tag that the page's end cuts off
+    whole = cut < 0 or not re.match(r"[a-zA-Z/!]", page[cut + 1 : cut + 2])
+    yield page[start:] if whole else page[start:cut], None
 
 
 def blocks(page: str) -> list[Block]:
     """Text blocks of a page in order, with white space collapsed."""
     found: list[Block] = []
-    stack: list[tuple[str, bool, bool, int, tuple[int, ...]]] = []  # tag, then as in Block
+    stack: list[tuple[str, bool, bool, int, int]] = []  # tag, then as in Block
+    opened: Counter = Counter()  # tags on the stack
+    parents: list[int] = []  # of each element named like furniture, the next one around it
     parts: list[str] = []
     linked, links = 0, 0
+    advert, depth = "", 0  # the element inside a line that holds an advert
 
     def close() -> None:
-        nonlocal linked
+        nonlocal linked, depth
         text = " ".join("".join(parts).split())
         if text:
-            found.append(Block(text, linked, *(stack[-1][1:] if stack else (False, False, 0, ()))))
+            tag, *state = stack[-1] if stack else ("", False, False, 0, -1)
+            found.append(Block(text, linked, *state, tag in HEADINGS))
         parts.clear()
-        linked = 0
+        linked = depth = 0
 
-    def add(piece: str) -> None:
-        nonlocal linked
-        if piece:
+    for piece, token in tokens(page):
+        if piece and not depth:
             piece = html.unescape(piece)
             parts.append(piece)
             if links:
                 linked += len(piece.strip())
-
-    at, size = 0, len(page)
-    while at < size:
-        token = TOKEN.search(page, at)
-        if not token:
-            rest = page[at:]
-            add(re.sub(r"<[a-zA-Z/!][^<>]*$", "", rest))  # a tag that the page's end cuts off
-            break
-        add(page[at : token.start()])
-        at = token.end()
-        tag = (token["tag"] or "").lower()
+        tag = (token["tag"] or "").lower() if token else ""
         if not tag:
             continue
         if tag == "br":
             parts.append("\n")
-        elif tag == "a":
-            links = 0 if token["end"] else 1
         elif tag in SILENT and not token["end"]:
-            if tag in BLOCKS or tag in ("head", "title"):
+            if tag in ("head", "title"):
                 close()
-            if not token["attrs"].endswith("/"):
-                end = re.compile(rf"</{tag}\s*>" if tag != "head" else r"</head\s*>|<body", re.I).search(page, at)
-                at = (end.start() if end and end[0].lower() == "<body" else end.end()) if end else size
         elif tag in BLOCKS:
             close()
             links = 0
             if tag in VOID:
                 continue
             if token["end"]:
-                if any(open_tag == tag for open_tag, *_ in stack):
-                    while stack.pop()[0] != tag:
-                        pass
+                while opened[tag]:
+                    last = stack.pop()[0]
+                    opened[last] -= 1
+                    if last == tag:
+                        break
                 continue
             if tag in ("p", "li", "td", "th", "tr", "dd", "dt") and stack and stack[-1][0] == tag:
-                stack.pop()  # its end tag may be left out
-            _, furniture, content, core, named = stack[-1] if stack else ("", False, False, 0, ())
-            names = " ".join(next(filter(None, m), "") for m in NAMES.findall(token["attrs"]))
+                opened[stack.pop()[0]] -= 1  # its end tag may be left out
+            _, furniture, content, core, named = stack[-1] if stack else ("", False, False, 0, -1)
+            names = element_names(token["attrs"])
             outside = tag == "header" and not content
             if tag in CONTENT:
                 if not FURNITURE_NAME.search(names):
                     core = max(core, 2 if tag == "article" else 1)
             elif tag not in ("html", "body") and FURNITURE_NAME.search(names):
-                named = (*named, at)
+                parents.append(named)
+                named = len(parents) - 1
             stack.append((tag, furniture or tag in FURNITURE or outside, content or tag in CONTENT, core, named))
+            opened[tag] += 1
+        else:
+            if tag == "a":
+                links = 0 if token["end"] else 1
+            if depth:
+                depth += (tag == advert) * (-1 if token["end"] else 1)
+            elif not token["end"] and tag not in VOID and ADVERT_NAME.search(element_names(token["attrs"])):
+                advert, depth = tag, 1
     close()
-    judge_names(found)
+    judge_names(found, parents)
     return found
 
 
-def judge_names(found: list[Block]) -> None:
+def element_names(attrs: str) -> str:
+    """The class, id and role of an element."""
+    return " ".join(next(filter(None, m), "") for m in NAMES.findall(attrs)) if "=" in attrs else ""
+
+
+def judge_names(found: list[Block], parents: list[int]) -> None:
     """Mark blocks in elements named as furniture, unless the element holds more
     than half of the page's article text (or main text, or any text, if there is none)."""
     inside = [b for b in found if not b.furniture]
     core = max((b.core for b in inside), default=0)
-    held: Counter = Counter()
-    total = 0
+    held, total = [0] * len(parents), 0
     for block in inside:
         if block.core == core:
             size = len(block.text) - min(block.linked, len(block.text))
             total += size
-            for element in block.named:
-                held[element] += size
+            if block.named >= 0:
+                held[block.named] += size
+    for element in reversed(range(len(parents))):  # an element comes after those around it
+        if parents[element] >= 0:
+            held[parents[element]] += held[element]
+    furniture = [False] * len(parents)
+    for element, parent in enumerate(parents):
+        furniture[element] = 2 * held[element] <= total or (parent >= 0 and furniture[parent])
     for block in inside:
-        block.furniture = any(2 * held[element] <= total for element in block.named)
+        block.furniture = block.named >= 0 and furniture[block.named]
 
 
 def label(block: Block, min_words: int, stop_density: float, link_density: float) -> bool | None:
@@ -161,7 +206,9 @@ def label(block: Block, min_words: int, stop_density: float, link_density: float
         return False
     words = block.text.lower().split()
     if block.linked > link_density * len(block.text):
-        return None if block.content and len(words) >= min_words else False
+        # headlines and sentences of an article may be links; link lists are neither
+        is_open = block.content and (len(words) >= min_words or block.heading or SENTENCE_END.search(block.text))
+        return None if is_open else False
     stops = sum(word.strip(".,;:!?\"'()") in STOP_WORDS for word in words)
     if len(words) >= min_words and (block.content or stops >= stop_density * len(words)):
         return True
@@ -187,6 +234,7 @@ def main_text(
     differ, a block counts as text if it lies in an article or main element.
     On a page without such elements and without prose in a language of
     ``STOP_WORDS``, long blocks count as text in whatever language they are.
+    Time grows with the page's length, also on broken pages; nothing is cut.
     """
     found = blocks(page or "")
     first = [label(b, min_words, stop_density, link_density) for b in found]

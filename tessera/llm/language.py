@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.session import workspace
 
-LETTERS = re.compile(r"[^\W\d_]+")
+#: Runs of letters with their combining marks; numbers such as a half or a raised two are no letters.
+LETTERS = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 LONGEST = 5
 
 
@@ -88,7 +89,7 @@ def language_model(rows: pd.DataFrame) -> LanguageModel:
 class _Rows(dict):
     """Row numbers of words; an unseen word gets a row by backing off to n-grams."""
 
-    def __init__(self, model: LanguageModel, room: int = 650_000):
+    def __init__(self, model: LanguageModel, room: int = 200_000):
         super().__init__(model.words)
         self.model, self.first = model, len(model.table)
         self.used = self.first
@@ -136,7 +137,7 @@ def predict_language(text: Column, model: LanguageModel) -> Column:
                 total = rows.table[at].sum(axis=0)
                 best = int(total.argmax())
                 out.append((model.languages[best], float(1 / np.exp(np.clip(total - total[best], -700, 0)).sum())))
-                if rows.used - rows.first > 600_000:
+                if rows.used - rows.first > 180_000:
                     rows.fresh()
             yield pd.DataFrame(out, columns=["lang_pred", "score"])
 

@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.llm.tables import exact_id
+
 #: Phrases that name a license on their own.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 #: Wordings of common notices, lower-case words only, with their labels.
@@ -59,9 +61,11 @@ def phrase_places(words: list[bytes]) -> list[tuple[int, str]]:
     line = b" " + b" ".join(words) + b" "
     found = []
     for phrase, label in PHRASES.items():
+        place, counted = 0, 0  # words before the byte ``counted``
         at = line.find(b" %s " % phrase.encode())
         while at >= 0:
-            found.append((line.count(b" ", 0, at), label))
+            place, counted = place + line.count(b" ", counted, at), at
+            found.append((place, label))
             at = line.find(b" %s " % phrase.encode(), at + 1)
     return found
 
@@ -103,22 +107,22 @@ def scan_licenses(
                 ids = np.fromiter(map(numbers.get, words, repeat(0)), dtype=np.int64, count=len(words))
                 grams = gram_hashes(ids, k, base)
                 at = np.flatnonzero(grams)
-                at = at[np.isin(grams[at], wanted)] if len(at) > 1000 else at
+                at = at[np.isin(grams[at], wanted)]
                 starts = [p for p, _ in places]
                 out.append((
                     row, doc_id, len(words), len(places), min(starts, default=None), max(starts, default=None),
                     sorted({label for _, label in places}), [{"pos": int(p), "gram": int(grams[p])} for p in at],
                 ))
             names = ["row", "doc_id", "n_words", "n_base", "first_word", "last_word", "base", "grams"]
-            yield pd.DataFrame(out, columns=names).astype({c: "Int64" for c in ("doc_id", "first_word", "last_word")})
+            yield pd.DataFrame(out, columns=names).astype({c: "Int64" for c in ("first_word", "last_word")})
 
     rows = documents.select(
-        F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text"
+        F.monotonically_increasing_id().alias("row"), exact_id().alias("doc_id"), "text"
     )
     own = ["row", "doc_id", "n_words", "n_base", "first_word", "last_word", "base"]
     scanned = rows.mapInPandas(
         scan,
-        "row long, doc_id long, n_words long, n_base long, first_word long, last_word long, base array<string>, "
+        "row long, doc_id string, n_words long, n_base long, first_word long, last_word long, base array<string>, "
         "grams array<struct<pos: long, gram: long>>",
     )
     votes = (
@@ -147,7 +151,7 @@ def scan_licenses(
     )
     best = spans.groupBy(*own).agg(F.collect_list("span").alias("spans"))
     return best.select(
-        "doc_id", "n_words", "n_base", "first_word", "last_word",
+        F.col("doc_id").cast("long").alias("doc_id"), "n_words", "n_base", "first_word", "last_word",
         F.array_join("base", ",").alias("base_labels"),
         F.array_join(F.array_sort(F.array_union("base", F.col("spans.label"))), ",").alias("labels"),
         F.when(F.col("n_base") > 0, F.lit(1.0))

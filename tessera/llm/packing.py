@@ -20,9 +20,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.tables import exact_id
 from tessera.session import workspace
 
-PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PIECE = "doc_id string, piece int, start long, length long, ids_crc32 long"
 
 
 class WordTokenizer:
@@ -35,7 +36,7 @@ class WordTokenizer:
 
     LETTERS_END = re.compile(rb"(?<=[a-z])(?=[^a-z\s\x80-\xff])")
 
-    def __init__(self, path: str, room: int = 120_000_000):
+    def __init__(self, path: str, room: int = 60_000_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -88,10 +89,9 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int, end_id: in
                 for piece, start in enumerate(range(0, len(ids), capacity)):
                     part = ids[start : start + capacity]
                     out.append((doc_id, piece, start, len(part), zlib.crc32(part.tobytes())))
-            rows = pd.DataFrame(out, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
-            yield rows.astype({"doc_id": "Int64"})
+            yield pd.DataFrame(out, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
 
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    rows = documents.select(exact_id().alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     return rows.mapInPandas(cut, PIECE)
 
 
@@ -196,7 +196,7 @@ def pack_documents(
         if parts == 1 or count > 0.99 * before:
             break
     return pieces.join(moved.withColumnRenamed("item", "bin"), "bin", "left").select(
-        "doc_id", "piece", "start", "length", "ids_crc32",
+        F.col("doc_id").cast("long").alias("doc_id"), "piece", "start", "length", "ids_crc32",
         F.coalesce("seq", "bin").alias("sequence_id"),
         (F.col("offset") + F.coalesce("shift", F.lit(0))).alias("offset"),
     )

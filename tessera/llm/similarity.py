@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.licenses import words_of
+from tessera.llm.tables import exact_id
 from tessera.session import workspace
 
 SKETCH = 256
@@ -238,19 +239,19 @@ def similar_documents(
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
-            for doc_id, key, text in zip(batch.doc_id, batch.key, batch.text):
+            nodes, sketches, chosen = [], [], []
+            for text in batch.text:
                 found = shingle_set(text, words)
-                if len(found):
-                    tokens = sketch(found)
-                    out.append((doc_id, key, node_of(found), tokens.tobytes(), paths(tokens, runs)))
-                else:
-                    out.append((doc_id, key, None, None, None))
-            yield pd.DataFrame(out, columns=["doc_id", "key", "node", "tokens", "paths"]).astype({"doc_id": "Int64", "node": "Int64"})
-
-    documents.select(F.col("doc_id").cast("long").alias("doc_id"), row_key().alias("key"), "text").mapInPandas(
-        read, "doc_id long, key long, node long, tokens binary, paths array<array<long>>"
-    ).write.parquet(f"{folder}/sets")
+                tokens = sketch(found) if len(found) else None
+                nodes.append(None if tokens is None else node_of(found))
+                sketches.append(None if tokens is None else tokens.tobytes())
+                chosen.append(None if tokens is None else paths(tokens, runs))
+            # nullable integers: a missing node must not turn the others into rounded floats
+            yield batch[["doc_id", "key"]].assign(node=pd.array(nodes, dtype="Int64"), tokens=sketches, paths=chosen)
+
+    documents.select(exact_id().alias("doc_id"), row_key().alias("key"), "text").mapInPandas(
+        read, "doc_id string, key long, node long, tokens binary, paths array<array<long>>"
+    ).withColumn("doc_id", F.col("doc_id").cast("long")).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
     rows = sets.select("doc_id", "node")
     nodes = sets.filter("node IS NOT NULL").groupBy("node").agg(

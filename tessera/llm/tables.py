@@ -10,6 +10,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def exact_id(name: str = "doc_id") -> Column:
+    """A whole-number id as text, for pandas: a column of numbers with one null
+    would become floats there, which round large ids."""
+    return F.col(name).cast("long").cast("string")
+
+
 def fold(key: str, folds: int) -> Column:
     """Fold number of a row: CRC-32 of the key's text modulo ``folds``."""
     return F.pmod(F.crc32(F.coalesce(F.col(key).cast("string"), F.lit("")).cast("binary")), F.lit(folds))

@@ -1,6 +1,9 @@
 """Near duplicates and benchmark leaks against brute force, on invented texts."""
 
+import re
+
 import numpy as np
+import pytest
 
 from tessera.llm.contamination import find_benchmark
 from tessera.llm.similarity import shingle_set, similar_documents
@@ -47,6 +50,43 @@ def test_links_near_the_threshold_are_exact(spark):
     assert [got[i] for i in range(len(rows))] == wanted
 
 
+def test_texts_without_words_cost_no_links(spark):
+    """Invented pairs near 0.8 that share their batch with null and word-free texts; ids beyond 2**53."""
+    first, rows = (1 << 60) + 1, []
+    for pair in range(40):
+        base = [f"p{pair}w{i}" for i in range(300)]
+        rows += [" ".join(base), " ".join(base[: 285 - pair % 3] + [f"p{pair}x{i}" for i in range(15 + pair % 3)])]
+    kind, numbered = "doc_id long, text string", [(first + i, t) for i, t in enumerate(rows)]
+    plain = similar_documents(spark, spark.createDataFrame(numbered, kind), recall=0.99999).collect()
+    odd = [(None, None), (7, None), (8, ""), (9, "..."), (None, "just some words")]
+    mixed = spark.createDataFrame([*odd, *numbered, *odd], kind).coalesce(1)
+    got = [r for r in similar_documents(spark, mixed, recall=0.99999).collect() if (r.doc_id or 0) >= first]
+    assert sorted(got) == sorted(plain) and sum(r.n_links for r in plain) == 80
+    assert {(r.doc_id - first) // 2 == (r.class_id - first) // 2 for r in got} == {True}
+
+
+def contained_by_hand(text, item):
+    """Share of the item's five-word runs that the text holds, by plain Python."""
+    runs = lambda t: (w := re.findall(r"[^\W_]+", (t or "").lower())) and {tuple(w[i : i + 5]) for i in range(len(w) - 4)}
+    own = runs(item)
+    return len(own & (runs(text) or set())) / len(own) if own else 0
+
+
+def test_benchmark_shares_match_brute_force(spark):
+    rng = np.random.default_rng(12)
+    words = lambda n: [f"w{i}" for i in rng.integers(0, 500, n)]
+    items = [words(int(n)) for n in rng.integers(5, 90, 40)]
+    documents = []
+    for item in items * 3:  # a part of an item, between 60 and 100 percent, inside other words
+        kept = item[: int(len(item) * rng.uniform(0.6, 1)) + 1]
+        documents.append(" ".join([*words(20), *kept, *words(int(rng.integers(200)))]))
+    docs = spark.createDataFrame([*enumerate(documents), (None, documents[0]), (1, None), (3, documents[3])], "doc_id long, text string")
+    bench = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): r.containment for r in find_benchmark(docs, bench).collect() if r.doc_id is not None}
+    shares = {(d, i): contained_by_hand(text, " ".join(item)) for d, text in enumerate(documents) for i, item in enumerate(items)}
+    assert got == pytest.approx({pair: share for pair, share in shares.items() if share >= 0.8})
+
+
 def test_similar_documents_of_empty_and_repeated_rows(spark):
     kind = "doc_id long, text string"
     assert similar_documents(spark, spark.createDataFrame([], kind)).count() == 0
