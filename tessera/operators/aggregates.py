@@ -3,7 +3,7 @@ people.  All aggregates combine map-side before the shuffle."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.parse import exact_sum
@@ -48,3 +48,27 @@ def age_flag(people: DataFrame, over: int = 21) -> DataFrame:
 def filter_age_range(people: DataFrame, lo: int, hi: int, column: str = "age") -> DataFrame:
     """Rows with ``lo <= age <= hi``; a null age never matches."""
     return people.where(F.col(column).between(lo, hi))
+
+
+def real_day(text: Column) -> Column:
+    """The date of eight digits ``YYYYMMDD``; null if they are no real day."""
+    digits = F.when(text.rlike(r"^[0-9]{8}\z"), text)
+    dashed = F.concat_ws("-", F.substring(digits, 1, 4), F.substring(digits, 5, 2), F.substring(digits, 7, 2))
+    return F.when(digits.isNotNull(), dashed.try_cast("date"))
+
+
+def climate_report(weather: DataFrame) -> DataFrame:
+    """``stationID, month, n_days, mean_temperature, normal, anomaly`` from ``stationID, day, measureType, temperature``.
+
+    A day counts if it has a low (``TMIN``) and a high (``TMAX``); its mean lies
+    midway.  ``normal`` is the mean of all such days in the same month of any year."""
+    low, high = (F.when(F.col("measureType") == kind, F.col("temperature")) for kind in ("TMIN", "TMAX"))
+    days = weather.groupBy("stationID", "day").agg(F.min(low).alias("low"), F.max(high).alias("high")).where("low + high IS NOT NULL")
+    # twice the day's mean is a whole number, so sums are exact in any order
+    months = days.groupBy("stationID", F.trunc("day", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_days"), F.sum(F.col("low").cast("long") + F.col("high")).alias("twice")
+    )
+    years = Window.partitionBy("stationID", F.month("month"))  # one row per year
+    mean = F.col("twice") / F.col("n_days") / 2
+    normal = F.sum("twice").over(years) / F.sum("n_days").over(years) / 2
+    return months.select("stationID", "month", "n_days", mean.alias("mean_temperature"), normal.alias("normal"), (mean - normal).alias("anomaly"))

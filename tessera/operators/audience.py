@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -42,3 +42,23 @@ def monthly_charts(rated: DataFrame, titles: DataFrame, k: int = 10) -> DataFram
         .join(titles.select("movie_id", "title"), "movie_id", "left")
         .select("month", "rank", "movie_id", F.coalesce("title", F.lit("Unknown")).alias("title"), "views", "previous_rank")
     )
+
+
+def month_of(seconds: Column) -> Column:
+    """First day of the UTC month of an epoch time, whatever the session's time zone."""
+    return F.trunc(F.date_add(F.lit("1970-01-01").cast("date"), F.floor(seconds / 86400).cast("int")), "month")
+
+
+def viewer_retention(ratings: DataFrame) -> DataFrame:
+    """``cohort, months_after, n_users, cohort_size, share``: how many of the users
+    who first rated in a month rate again in each later month.
+
+    A user is reduced to the list of months in which they rated, which the
+    calendar bounds, before anything is compared."""
+    users = ratings.groupBy("user_id").agg(F.collect_set(month_of(F.col("ts"))).alias("months"))
+    active = users.select(F.array_min("months").alias("cohort"), F.explode("months").alias("month"))
+    counts = active.groupBy("cohort", F.months_between("month", "cohort").cast("int").alias("months_after")).agg(F.count(F.lit(1)).alias("n_users"))
+    sizes = counts.where("months_after = 0").select("cohort", F.col("n_users").alias("cohort_size"))
+    return counts.join(sizes, "cohort").select(
+        "cohort", "months_after", "n_users", "cohort_size", (F.col("n_users") / F.col("cohort_size")).alias("share")
+    )

@@ -66,3 +66,21 @@ def rating_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(viewers.select("user_id", F.col("age").alias("viewer_age")), "user_id")
     )
     return least_squares(rows, ["viewer_age", "release_year", "n_genres"], "rating")
+
+
+VIEWER_RETENTION_SQL = """
+WITH active AS (
+  SELECT DISTINCT user_id, CAST(date_trunc('month', make_timestamp(ts * 1000000)) AS DATE) AS month
+  FROM ratings WHERE rating IS NOT NULL AND ts IS NOT NULL
+), joined AS (
+  SELECT *, min(month) OVER (PARTITION BY user_id) AS cohort FROM active
+), counts AS (
+  SELECT cohort, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_after, count(*) AS n_users FROM joined GROUP BY ALL
+)
+SELECT *, max(n_users) OVER (PARTITION BY cohort) AS cohort_size, n_users / max(n_users) OVER (PARTITION BY cohort) AS share FROM counts
+"""
+
+
+def viewer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the users who joined in a month that come back in each later month."""
+    return ops.viewer_retention(rating_rows(read_table(spark, data_dir, "ratings")))

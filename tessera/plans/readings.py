@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.operators import aggregates as ops
 from tessera.session import workspace
@@ -63,6 +64,28 @@ def min_temperature_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.min_temperature(_weather(spark, data_dir, "min_temperature_by_station"), "TMIN")
 
 
+CLIMATE_REPORT_SQL = WEATHER_CTE + """, days AS (
+  SELECT stationID, CAST(try_strptime(date, '%Y%m%d') AS DATE) AS day,
+    (min(temperature) FILTER (measureType = 'TMIN') + max(temperature) FILTER (measureType = 'TMAX')) / 2 AS mean
+  FROM weather WHERE regexp_full_match(date, '[0-9]{8}') AND try_strptime(date, '%Y%m%d') IS NOT NULL GROUP BY ALL
+), normals AS (
+  SELECT *, CAST(date_trunc('month', day) AS DATE) AS month, avg(mean) OVER (PARTITION BY stationID, month(day)) AS normal
+  FROM days WHERE mean IS NOT NULL
+)
+SELECT stationID, month, count(*) AS n_days, avg(mean) AS mean_temperature, any_value(normal) AS normal, round(avg(mean) - any_value(normal), 9) AS anomaly
+FROM normals GROUP BY stationID, month
+"""
+
+
+def climate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every station's months against its normal for that month of the year;
+    bad lines, and temperatures without a real date, are quarantined."""
+    weather = _weather(spark, data_dir, "climate_report")
+    dated = weather.where(F.col("measureType").isin("TMIN", "TMAX")).withColumn("day", ops.real_day(F.col("date")))
+    quarantine(dated.where("day IS NULL").drop("day"), f"{workspace(spark, 'climate_report')}/undated")
+    return ops.climate_report(dated.where("day IS NOT NULL")).withColumn("anomaly", F.round("anomaly", 9))
+
+
 LOAD_PURCHASES_SQL = ORDERS_CTE + "SELECT customerID, itemID, CAST(amount AS DOUBLE) AS amountSpent FROM orders"
 
 

@@ -113,3 +113,26 @@ def test_node_influence_solves_its_equation(spark, scratch):
     triangles = {r.id: r.n_triangles for r in node_clustering(spark, adjacency, f"{scratch}/b").collect()}
     assert [triangles[i] for i in ids] == corners.astype(int).tolist()
     assert node_influence(spark, adjacency.limit(0), f"{scratch}/c").count() == 0
+
+
+def test_rules_of_movies_watched_together(spark):
+    from itertools import combinations
+
+    from tessera.operators.together import watched_together
+
+    rng = np.random.default_rng(5)
+    seen = {u: {m for m in range(12) if rng.random() < (0.9 if m % 3 == u % 3 else 0.15)} for u in range(60)}
+    rows = [(u, m) for u, movies in seen.items() for m in movies] * 2
+    holders = lambda movies: sum(set(movies) <= own for own in seen.values())
+    users, expected = sum(map(bool, seen.values())), {}
+    for size in (2, 3):
+        for movies in combinations(range(12), size):
+            for also in movies:
+                rest = [m for m in movies if m != also]
+                n, confidence = holders(movies), holders(movies) / max(1, holders(rest))
+                if n / users >= 0.1 and confidence >= 0.5:
+                    expected["|".join(map(str, rest)), also] = (n, n / users, confidence, confidence / (holders([also]) / users))
+    got = watched_together(spark, spark.createDataFrame(rows, "user_id long, movie_id long").repartition(3)).collect()
+    assert len(got) == len(expected) > 50
+    assert {(r.watched, r.also_watched): tuple(r)[2:] for r in got} == {k: pytest.approx(v) for k, v in expected.items()}
+    assert watched_together(spark, spark.createDataFrame([], "user_id long, movie_id long")).count() == 0

@@ -192,3 +192,24 @@ def test_ratings_replay_reads_one_file_and_folders_alike(spark, scratch):
     for folder in ("many", "one"):
         got = streams.stream_rate_increment(spark, f"{scratch}/{folder}")
         assert sorted(r.result for r in got.collect()) == list(range(1, 101))
+
+
+def test_sessions_take_late_ratings_in_any_order(spark, scratch):
+    """Invented ratings that arrive in random order, over batches, a restart and a replay."""
+    import random
+
+    from tessera.streaming import sessions
+
+    rows = [(user, ts) for user in (1, 2) for ts in (0, 100, 100, 200, 301, 402, 5_000_000, 5_000_050, sessions.BLOCK - 10, sessions.BLOCK + 20)]
+    expected = {(u, a, b, n) for u in (1, 2) for a, b, n in (
+        (0, 200, 4), (301, 301, 1), (402, 402, 1), (sessions.BLOCK - 10, sessions.BLOCK + 20, 2), (5_000_000, 5_000_050, 2))}
+    random.Random(4).shuffle(rows)
+    table = f"{scratch}/parts"
+    for wave in range(3):
+        part = spark.createDataFrame(rows[wave::3], "user_id long, ts long")
+        part.write.mode("append").parquet(f"{scratch}/in")
+        stream = spark.readStream.schema("user_id long, ts long").option("maxFilesPerTrigger", 2).parquet(f"{scratch}/in")
+        sessions.start_sessions(stream, f"{scratch}/ck", table, available_now=True, gap=100).awaitTermination()
+    again = spark.read.parquet(table).where("batch = 1")
+    again.write.mode("append").parquet(table)  # as a replayed batch would
+    assert {tuple(r) for r in sessions.current_sessions(spark, table, gap=100).collect()} == expected
