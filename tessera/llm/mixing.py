@@ -1,13 +1,13 @@
 """Logistic context mixing over the bits of texts.
 
-A text is its words in order, each followed by a space.  A prefix code splits
-every byte into a few yes/no decisions.  For each of them, several predictors
-look up how it went before in their own hashed context: the last two, three or
-four bytes, whatever words they belong to, the word so far, and the word so far
-after the word before it, each within the text's group (its language, for
-instance).  Their log odds are mixed with weights that a gate picks by how well
-the two longest contexts are known; an adaptive map refines the result.  The
-weights go on learning while a text is read.
+A text is its words in order.  A prefix code splits a known word into about ten
+yes/no decisions; any other word is announced by an escape and then spelled byte by
+byte.  For each decision, several predictors look up how it went before in their
+own hashed context: for words none, the word before and the two words before; for
+letters the last two, the last four and the whole beginning of the word; each within
+the text's group (its language, for instance).  Their log odds are mixed with
+weights that a gate picks by how well the two longest contexts are known; an
+adaptive map refines the result.  The weights go on learning while a text is read.
 """
 
 from __future__ import annotations
@@ -15,10 +15,11 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 
-KINDS, STEPS = 5, 24
+KINDS, STEPS = 3, 24
 SHARE = 0.4  # added to both counts of a context
 #: Words of a text that are coded before its own weights take their next step.
 ROUND = 32
@@ -29,7 +30,8 @@ ODDS = np.log((_ONES + SHARE) / (_ZEROS + SHARE)).astype(np.float32)
 _SEEN = np.log2(_ZEROS + _ONES + 1)
 WORD_GATE = np.minimum(_SEEN, 7).astype(np.uint8)
 PAIR_GATE = (np.minimum(_SEEN, 3).astype(np.uint8) * 8).astype(np.uint8)
-GATES = 32
+LETTER_GATE = 32  # added where a letter is decided, not a word
+GATES = 64
 
 
 def levels(counts: np.ndarray) -> np.ndarray:
@@ -39,94 +41,120 @@ def levels(counts: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Code:
-    """Prefix code of all byte values.  The decisions of byte b are the entries
-    ``first[b]`` to ``first[b] + size[b]`` of ``nodes`` and ``bits``."""
+    """Prefix code of symbols.  The decisions of symbol s are the entries
+    ``first[s]`` to ``first[s] + size[s]`` of ``nodes`` and ``bits``.  Symbols are
+    the known words, the ``escape``, one that is never used, and 256 bytes."""
 
     first: np.ndarray
     size: np.ndarray
     nodes: np.ndarray
     bits: np.ndarray
+    escape: int
 
 
-def prefix_code(counts: np.ndarray) -> Code:
-    """Huffman code of the byte values that occur ``counts`` times."""
-    heap = [(float(c) + 1e-3, b) for b, c in enumerate(counts)]
+def huffman(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Decisions per symbol, and their nodes and bits one after another, for at
+    least two symbols that occur ``counts`` times."""
+    leaves = len(counts)
+    heap = [(float(c) + 1e-3, at) for at, c in enumerate(counts)]
     heapq.heapify(heap)
-    above: dict[int, tuple[int, int]] = {}
-    for node in range(256, 511):
+    above, side = np.full(2 * leaves - 1, -1), np.zeros(2 * leaves - 1, dtype=np.uint8)
+    for node in range(leaves, 2 * leaves - 1):
         (a, low), (b, high) = heapq.heappop(heap), heapq.heappop(heap)
-        above[low], above[high] = (node, 0), (node, 1)
+        above[[low, high]], side[high] = node, 1
         heapq.heappush(heap, (a + b, node))
-    paths = []
-    for at in range(256):
-        path = []
-        while at in above:
-            at, bit = above[at]
-            path.append((510 - at, bit))
-        paths.append(path[::-1])
-    size = np.array([len(p) for p in paths])
-    number, bits = np.array([step for p in paths for step in p]).T
+    at, nodes, bits = np.arange(leaves), [], []
+    while (above[at] >= 0).any():
+        nodes.append(above[at])
+        bits.append(side[at])
+        at = np.where(above[at] >= 0, above[at], at)
+    nodes, bits = np.stack(nodes[::-1], axis=1), np.stack(bits[::-1], axis=1)  # from the root down
+    number = 2 * leaves - 2 - nodes[nodes >= 0]
     # the commonest 16 decisions of a context lie side by side in the table
     spread = np.where(number < 16, 0, (number >> 4) * 0x9E3779B0) & 0xFFFFFFF0
-    return Code(size.cumsum() - size, size, spread | (number & 15), bits)
+    return (nodes >= 0).sum(axis=1), (spread | (number & 15)).astype(np.uint32), bits[nodes >= 0]
+
+
+def prefix_code(words: np.ndarray, others: int, letters: np.ndarray) -> Code:
+    """Code of known words that occur ``words`` times, ``others`` words and their ``letters``."""
+    parts = [huffman(np.append(words, [others, 0])), huffman(letters)]
+    size, nodes, bits = (np.concatenate(part) for part in zip(*parts))
+    return Code(size.cumsum() - size, size, nodes, bits, len(words))
 
 
 @dataclass
 class Contexts:
-    """``keys``: KINDS hashes per byte of the texts; also each byte's word, and
-    each word's text, place in the text and own hash."""
+    """``keys``: KINDS hashes per symbol of the texts; also each symbol's word, and
+    each word's text, place in the text and identity."""
 
-    flat: np.ndarray
+    symbols: np.ndarray
     keys: list[np.ndarray]
     word: np.ndarray
     text: np.ndarray
     place: np.ndarray
-    hashes: np.ndarray
-
-
-def contexts(texts: list[list[bytes]], groups: np.ndarray) -> Contexts:
-    """Contexts of every byte of texts that have at least one word each."""
-    words = [w for text in texts for w in text]
-    flat = np.frombuffer(b" ".join(words) + b" ", dtype=np.uint8)
-    sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words)) + 1
-    ends = sizes.cumsum()
+    ids: np.ndarray
+
+
+def letter_keys(letters: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
+    """Per letter of words of ``sizes``: the last two, the last four and all letters before it in its word."""
+    starts = np.repeat(sizes.cumsum() - sizes, sizes)
+    place = np.arange(len(letters)) - starts
+    recent = [np.zeros(len(letters), dtype=np.uint64) for _ in range(2)]
+    for back in range(1, min(4, len(letters) - 1) + 1):
+        shifted = np.where(place[back:] >= back, letters[:-back].astype(np.uint64) << np.uint64(8 * back - 8), np.uint64(0))
+        for kind in range(back > 2, 2):
+            recent[kind][back:] |= shifted
+    power = np.cumprod(np.full(int(sizes.max(initial=1)), 0x100000001B3, dtype=np.uint64))
+    running = np.zeros(len(letters) + 1, dtype=np.uint64)
+    np.cumsum((letters.astype(np.uint64) + np.uint64(1)) * power[place], out=running[1:])
+    return [*recent, running[:-1] - running[starts]]
+
+
+def contexts(code: Code, texts: list[list[bytes]], groups: np.ndarray, numbers: np.ndarray) -> Contexts:
+    """Contexts of texts with at least one word each; ``numbers`` holds each
+    word's number in the code, -1 for a word that has to be spelled."""
     held = np.fromiter(map(len, texts), dtype=np.int64, count=len(texts))
     text, opening = np.repeat(np.arange(len(texts)), held), held.cumsum() - held
-    word = np.repeat(np.arange(len(words)), sizes)
-    begin = (ends - sizes)[word]
-    recent, starts = np.zeros(len(flat), dtype=np.uint32), (ends - sizes)[opening]
-    for back in range(1, 5):
-        recent[back:] |= flat[:-back].astype(np.uint32) << np.uint32(8 * back - 8)
-    for at in range(4):  # nothing is known from before a text's first byte
-        inside = starts[starts + at < len(flat)] + at
-        recent[inside] &= np.uint32((1 << (8 * at)) - 1)
-    place = np.arange(len(flat)) - begin
-    power = np.cumprod(np.full(int(sizes.max()), 0x100000001B3, dtype=np.uint64))
-    running = np.zeros(len(flat) + 1, dtype=np.uint64)
-    np.cumsum((flat.astype(np.uint64) + np.uint64(1)) * power[place], out=running[1:])
-    prefix = running[:-1] - running[begin]
-    hashes = running[ends] - running[ends - sizes]
-    before = np.roll(hashes, 1)
-    before[opening] = 1
-    group = (groups.astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F))[text]
-    before = (before ^ (before >> np.uint64(31))) * np.uint64(0x94D049BB133111EB) + group
-    group = group[word]
-    parts = (recent & np.uint32(0xFFFF), recent & np.uint32(0xFFFFFF), recent, prefix, prefix + before[word])
+    place = np.arange(len(numbers)) - opening[text]
+    spelled = numbers < 0
+    words = [w for t in texts for w in t]
+    rare = [words[at] for at in np.flatnonzero(spelled)]
+    ids = numbers.copy()
+    ids[spelled] = np.fromiter(map(crc32, rare), dtype=np.int64, count=len(rare)) + (1 << 32)
+    sizes = np.fromiter(map(len, rare), dtype=np.int64, count=len(rare)) + 1  # with the closing space
+    letters = np.frombuffer(b" ".join(rare) + b" ", dtype=np.uint8)[: sizes.sum()]
+
+    size = np.ones(len(numbers), dtype=np.int64)
+    size[spelled] += sizes
+    starts = size.cumsum() - size
+    is_letter = np.ones(size.sum(), dtype=bool)
+    is_letter[starts] = False
+    symbols = np.empty(len(is_letter), dtype=np.int64)
+    symbols[starts] = np.where(spelled, code.escape, numbers)
+    symbols[is_letter] = letters.astype(np.int64) + (code.escape + 2)
+    word = np.repeat(np.arange(len(numbers)), size)
+
+    before = [np.where(place >= back, np.roll(ids, back) + 1, 0).astype(np.uint64) for back in (1, 2)]
+    pair = (before[0] ^ (before[0] >> np.uint64(31))) * np.uint64(0x94D049BB133111EB) + before[1]
+    group = ((groups.astype(np.uint64) + np.uint64(1)) * np.uint64(0xC2B2AE3D27D4EB4F))[text][word]
     keys = []
-    for kind, part in enumerate(parts):
-        mixed = (part + group + np.uint64(kind + 1)) * np.uint64(0x9E3779B97F4A7C15)
+    for kind, (own, of_letters) in enumerate(zip((np.zeros_like(pair), before[0], pair), letter_keys(letters, sizes))):
+        mixed = np.empty(len(symbols), dtype=np.uint64)
+        mixed[starts] = own * np.uint64(2)
+        mixed[is_letter] = of_letters * np.uint64(2) + np.uint64(1)
+        mixed = (mixed + group + np.uint64(kind + 1)) * np.uint64(0x9E3779B97F4A7C15)
         mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xD6E8FEB86659FD93)
         keys.append((mixed >> np.uint64(32)).astype(np.int64))
-    return Contexts(flat, keys, word, text, np.arange(len(words)) - opening[text], hashes)
+    return Contexts(symbols, keys, word, text, place, ids)
 
 
-def decisions(code: Code, flat: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Decisions per byte; then each decision's byte, node and bit, one after another."""
-    size = code.size[flat]
-    byte = np.repeat(np.arange(len(flat)), size)
-    at = (code.first[flat] - (size.cumsum() - size)).take(byte)
+def decisions(code: Code, symbols: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Decisions per symbol; then each decision's symbol, node and bit, one after another."""
+    size = code.size[symbols]
+    symbol = np.repeat(np.arange(len(symbols)), size)
+    at = (code.first[symbols] - (size.cumsum() - size)).take(symbol)
     at += np.arange(len(at))
-    return size, byte, code.nodes.take(at), code.bits.take(at)
+    return size, symbol, code.nodes.take(at).astype(np.int64), code.bits.take(at)
 
 
 def portions(texts: list[list[bytes]], most: int = 60_000) -> Iterator[tuple[int, int]]:
@@ -141,21 +169,28 @@ def portions(texts: list[list[bytes]], most: int = 60_000) -> Iterator[tuple[int
         yield start, len(texts)
 
 
-def count_bits(code: Code, texts: list[list[bytes]], groups: np.ndarray, table: np.ndarray) -> None:
+def count_bits(code: Code, texts: list[list[bytes]], groups: np.ndarray, numbers: np.ndarray, table: np.ndarray) -> None:
     """Add the decisions of texts to ``table``: two counts per slot, one after the other."""
-    mask = len(table) // 2 - 1
-    for start, end in portions(texts, 10_000):
-        found = contexts(texts[start:end], groups[start:end])
-        _, byte, nodes, bits = decisions(code, found.flat)
+    mask, at = len(table) // 2 - 1, 0
+    for start, end in portions(texts, 20_000):
+        size = sum(map(len, texts[start:end]))
+        found = contexts(code, texts[start:end], groups[start:end], numbers[at : at + size])
+        at += size
+        _, symbol, nodes, bits = decisions(code, found.symbols)
         places = (nodes & mask) * 2 + bits
         for key in found.keys:
-            np.add.at(table, ((key & mask) * 2).take(byte) ^ places, np.uint32(1))
+            np.add.at(table, ((key & mask) * 2).take(symbol) ^ places, np.uint32(1))
 
 
 def steps(odds: np.ndarray) -> np.ndarray:
     return np.clip((odds + 12) * (STEPS / 24), 0, STEPS - 1).astype(np.uint8)
 
 
+def gates(states: list[np.ndarray], is_letter: np.ndarray) -> np.ndarray:
+    """Number of the weights that each decision uses."""
+    return (WORD_GATE.take(states[1]) + PAIR_GATE.take(states[2]) + is_letter * np.uint8(LETTER_GATE)).astype(np.int64)
+
+
 @dataclass
 class Mixer:
     code: Code
@@ -163,13 +198,15 @@ class Mixer:
     weights: np.ndarray  # KINDS, GATES
     refined: np.ndarray  # GATES * STEPS: adaptive map of the mixed log odds
 
-    def word_costs(self, texts: list[list[bytes]], groups: np.ndarray, rate: float = 0.05) -> tuple[np.ndarray, np.ndarray]:
-        """(natural-log cost, hash) of every word in the order of the texts, its closing space included.
+    def word_costs(
+        self, texts: list[list[bytes]], groups: np.ndarray, numbers: np.ndarray, rate: float = 0.05
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """(natural-log cost, identity) of every word in the order of the texts.
 
         After every ``ROUND`` words, a text's own share of the weights moves
         towards what would have predicted these words better.
         """
-        found = contexts(texts, groups)
+        found = contexts(self.code, texts, groups, numbers)
         costs = np.zeros(len(found.place))
         own = np.zeros((KINDS, len(texts)), dtype=np.float32)
         mask = len(self.table) - 1
@@ -179,7 +216,7 @@ class Mixer:
         bounds = np.bincount(rounds).cumsum()
         for start, end in zip([0, *bounds[:-1]], bounds):
             at = order[start:end]
-            size, byte, nodes, bits = decisions(self.code, found.flat[at])
+            size, symbol, nodes, bits = decisions(self.code, found.symbols[at])
             nodes &= mask
             word, first = found.word[at], size.cumsum() - size
             new_word = np.flatnonzero(np.diff(word, prepend=-1))
@@ -187,8 +224,8 @@ class Mixer:
             new_text = np.flatnonzero(np.diff(text, prepend=-1))
             members, opening = text[new_text], first[new_word[new_text]]
             lengths = np.diff(opening, append=len(bits))
-            states = [self.table.take(key[at].take(byte) ^ nodes) for key in keys]
-            gate = (WORD_GATE.take(states[3]) + PAIR_GATE.take(states[4])).astype(np.int64)
+            states = [self.table.take(key[at].take(symbol) ^ nodes) for key in keys]
+            gate = gates(states, (found.symbols[at] > self.code.escape).take(symbol))
             text_gate = gate + np.repeat(np.arange(len(members)) * GATES, lengths)
             odds = [ODDS.take(state) for state in states]
             mixed = np.zeros(len(bits), dtype=np.float32)
@@ -203,10 +240,13 @@ class Mixer:
             error = bits - p
             for kind, x in enumerate(odds):
                 own[kind, members] += rate * np.add.reduceat(error * x, opening) / np.sqrt(lengths)
-        return costs, found.hashes
+        return costs, found.ids
 
 
-def fit_mixer(code: Code, table: np.ndarray, texts: list[list[bytes]], groups: np.ndarray, rate: float = 0.3, batch: int = 2048) -> Mixer:
+def fit_mixer(
+    code: Code, table: np.ndarray, texts: list[list[bytes]], groups: np.ndarray, numbers: list[np.ndarray],
+    rate: float = 0.3, batch: int = 2048,
+) -> Mixer:
     """Learn the gated weights and the adaptive map online from some of the counted texts.
 
     A text is first taken out of the counts that it is predicted from, so that
@@ -217,16 +257,16 @@ def fit_mixer(code: Code, table: np.ndarray, texts: list[list[bytes]], groups: n
     hits, seen = np.tile(middle * 8, (GATES, 1)), np.full((GATES, STEPS), 8.0)
     mask = len(table) - 1
     for number, text in enumerate(texts):
-        found = contexts([text], groups[number : number + 1])
-        _, byte, nodes, bits = decisions(code, found.flat)
-        slots = np.stack([(key[byte] ^ nodes) & mask for key in found.keys])
+        found = contexts(code, [text], groups[number : number + 1], numbers[number])
+        _, symbol, nodes, bits = decisions(code, found.symbols)
+        slots = np.stack([(key[symbol] ^ nodes) & mask for key in found.keys])
         _, same = np.unique(slots, return_inverse=True)
         same, every = same.reshape(-1), np.tile(bits, KINDS)
         ones, both = np.bincount(same, every)[same], np.bincount(same)[same]
         state = table[slots].reshape(-1)
         zeros = np.maximum(VALUES[state & 255] - (both - ones), 0)
         state = (levels(zeros) + levels(np.maximum(VALUES[state >> 8] - ones, 0)).astype(np.uint16) * 256).reshape(KINDS, -1)
-        odds, known = ODDS[state], (WORD_GATE[state[3]] + PAIR_GATE[state[4]]).astype(np.int64)
+        odds, known = ODDS[state], gates(list(state), (found.symbols > code.escape)[symbol])
         for at in range(0, len(bits), batch):
             x, g, y = odds[:, at : at + batch], known[at : at + batch], bits[at : at + batch]
             mixed = np.clip((x * weights[:, g]).sum(axis=0), -20, 20)
