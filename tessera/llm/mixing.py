@@ -63,16 +63,24 @@ def huffman(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         (a, low), (b, high) = heapq.heappop(heap), heapq.heappop(heap)
         above[[low, high]], side[high] = node, 1
         heapq.heappush(heap, (a + b, node))
-    at, nodes, bits = np.arange(leaves), [], []
+    at, steps = np.arange(leaves), []
     while (above[at] >= 0).any():
-        nodes.append(above[at])
-        bits.append(side[at])
+        steps.append((above[at], side[at]))
         at = np.where(above[at] >= 0, above[at], at)
-    nodes, bits = np.stack(nodes[::-1], axis=1), np.stack(bits[::-1], axis=1)  # from the root down
-    number = 2 * leaves - 2 - nodes[nodes >= 0]
-    # the commonest 16 decisions of a context lie side by side in the table
-    spread = np.where(number < 16, 0, (number >> 4) * 0x9E3779B0) & 0xFFFFFFF0
-    return (nodes >= 0).sum(axis=1), (spread | (number & 15)).astype(np.uint32), bits[nodes >= 0]
+    size = sum((parent >= 0).astype(np.int64) for parent, _ in steps)
+    nodes, bits = np.full((leaves, len(steps)), -1), np.zeros((leaves, len(steps)), dtype=np.uint8)
+    for back, (parent, bit) in enumerate(steps, 1):  # from the leaf up; stored from the root down
+        live = np.flatnonzero(parent >= 0)
+        nodes[live, size[live] - back], bits[live, size[live] - back] = parent[live], bit[live]
+    # four levels of decisions lie side by side in the table: one look-up in memory serves them all
+    slots = np.zeros(nodes.shape, dtype=np.uint32)
+    for level in range(len(steps)):
+        if level % 4:
+            within = 2 * within + bits[:, level - 1]
+        else:
+            within, base = np.ones(leaves, dtype=np.int64), (2 * leaves - 2 - nodes[:, level]) * 0x9E3779B0 & 0xFFFFFFF0
+        slots[:, level] = base | within
+    return size, slots[nodes >= 0], bits[nodes >= 0]
 
 
 def prefix_code(words: np.ndarray, others: int, letters: np.ndarray) -> Code:
