@@ -156,13 +156,17 @@ def contexts(code: Code, texts: list[list[bytes]], groups: np.ndarray, numbers:
     return Contexts(symbols, keys, word, text, place, ids)
 
 
+def pick(values: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """``values[at]`` for places that are known to exist: without the check it is twice as fast."""
+    return values.take(at, mode="wrap")
+
+
 def decisions(code: Code, symbols: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Decisions per symbol; then each decision's symbol, node and bit, one after another."""
+    """Decisions per symbol; then each decision's node and bit, one after another."""
     size = code.size[symbols]
-    symbol = np.repeat(np.arange(len(symbols)), size)
-    at = (code.first[symbols] - (size.cumsum() - size)).take(symbol)
+    at = np.repeat(code.first[symbols] - (size.cumsum() - size), size)
     at += np.arange(len(at))
-    return size, symbol, code.nodes.take(at).astype(np.int64), code.bits.take(at)
+    return size, pick(code.nodes, at).astype(np.int64), pick(code.bits, at)
 
 
 def portions(texts: list[list[bytes]], most: int = 60_000) -> Iterator[tuple[int, int]]:
@@ -184,10 +188,10 @@ def count_bits(code: Code, texts: list[list[bytes]], groups: np.ndarray, numbers
         size = sum(map(len, texts[start:end]))
         found = contexts(code, texts[start:end], groups[start:end], numbers[at : at + size])
         at += size
-        _, symbol, nodes, bits = decisions(code, found.symbols)
+        size, nodes, bits = decisions(code, found.symbols)
         places = (nodes & mask) * 2 + bits
         for key in found.keys:
-            np.add.at(table, ((key & mask) * 2).take(symbol) ^ places, np.uint32(1))
+            np.add.at(table, np.repeat((key & mask) * 2, size) ^ places, np.uint32(1))
 
 
 def steps(odds: np.ndarray) -> np.ndarray:
@@ -196,7 +200,7 @@ def steps(odds: np.ndarray) -> np.ndarray:
 
 def gates(states: list[np.ndarray], is_letter: np.ndarray) -> np.ndarray:
     """Number of the weights that each decision uses."""
-    return (WORD_GATE.take(states[1]) + PAIR_GATE.take(states[2]) + is_letter * np.uint8(LETTER_GATE)).astype(np.int64)
+    return (pick(WORD_GATE, states[1]) + pick(PAIR_GATE, states[2]) + is_letter * np.uint8(LETTER_GATE)).astype(np.int64)
 
 
 @dataclass
@@ -224,7 +228,7 @@ class Mixer:
         bounds = np.bincount(rounds).cumsum()
         for start, end in zip([0, *bounds[:-1]], bounds):
             at = order[start:end]
-            size, symbol, nodes, bits = decisions(self.code, found.symbols[at])
+            size, nodes, bits = decisions(self.code, found.symbols[at])
             nodes &= mask
             word, first = found.word[at], size.cumsum() - size
             new_word = np.flatnonzero(np.diff(word, prepend=-1))
@@ -232,16 +236,16 @@ class Mixer:
             new_text = np.flatnonzero(np.diff(text, prepend=-1))
             members, opening = text[new_text], first[new_word[new_text]]
             lengths = np.diff(opening, append=len(bits))
-            states = [self.table.take(key[at].take(symbol) ^ nodes) for key in keys]
-            gate = gates(states, (found.symbols[at] > self.code.escape).take(symbol))
+            states = [pick(self.table, np.repeat(key[at], size) ^ nodes).astype(np.int64) for key in keys]
+            gate = gates(states, np.repeat(found.symbols[at] > self.code.escape, size))
             text_gate = gate + np.repeat(np.arange(len(members)) * GATES, lengths)
-            odds = [ODDS.take(state) for state in states]
+            odds = [pick(ODDS, state) for state in states]
             mixed = np.zeros(len(bits), dtype=np.float32)
             for kind, x in enumerate(odds):
-                mixed += x * (self.weights[kind] + own[kind, members, None]).reshape(-1).take(text_gate)
+                mixed += x * pick((self.weights[kind] + own[kind, members, None]).reshape(-1), text_gate)
             np.clip(mixed, -20, 20, out=mixed)
             p = 1 / (1 + np.exp(-mixed))
-            fine = (p + self.refined.take(gate * STEPS + steps(mixed))) / 2
+            fine = (p + pick(self.refined, gate * STEPS + steps(mixed))) / 2
             bits = bits.astype(np.float32)
             cost = -np.log(np.maximum(np.abs(fine - (1 - bits)), np.float32(1e-9)))
             costs[word[new_word]] = np.add.reduceat(cost, first[new_word], dtype=float)
@@ -266,15 +270,15 @@ def fit_mixer(
     mask = len(table) - 1
     for number, text in enumerate(texts):
         found = contexts(code, [text], groups[number : number + 1], numbers[number])
-        _, symbol, nodes, bits = decisions(code, found.symbols)
-        slots = np.stack([(key[symbol] ^ nodes) & mask for key in found.keys])
+        size, nodes, bits = decisions(code, found.symbols)
+        slots = np.stack([(np.repeat(key, size) ^ nodes) & mask for key in found.keys])
         _, same = np.unique(slots, return_inverse=True)
         same, every = same.reshape(-1), np.tile(bits, KINDS)
         ones, both = np.bincount(same, every)[same], np.bincount(same)[same]
         state = table[slots].reshape(-1)
         zeros = np.maximum(VALUES[state & 255] - (both - ones), 0)
         state = (levels(zeros) + levels(np.maximum(VALUES[state >> 8] - ones, 0)).astype(np.uint16) * 256).reshape(KINDS, -1)
-        odds, known = ODDS[state], gates(list(state), (found.symbols > code.escape)[symbol])
+        odds, known = ODDS[state], gates(list(state), np.repeat(found.symbols > code.escape, size))
         for at in range(0, len(bits), batch):
             x, g, y = odds[:, at : at + batch], known[at : at + batch], bits[at : at + batch]
             mixed = np.clip((x * weights[:, g]).sum(axis=0), -20, 20)
