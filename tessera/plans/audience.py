@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import audience as ops
+from tessera.operators import taste
 from tessera.operators.regression import least_squares
 from tessera.plans.catalog import CATALOG_CTE
+from tessera.session import workspace
 from tessera.sources.catalog import catalog_snapshot, catalog_titles, rating_rows, viewer_profiles
 from tessera.sources.tables import read_table
 
@@ -84,3 +86,13 @@ SELECT *, max(n_users) OVER (PARTITION BY cohort) AS cohort_size, n_users / max(
 def viewer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of the users who joined in a month that come back in each later month."""
     return ops.viewer_retention(rating_rows(read_table(spark, data_dir, "ratings")))
+
+
+def taste_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users in eight groups by the genres that they watch; prints what each group prefers."""
+    out = workspace(spark, "taste_groups")
+    groups = taste.taste_groups(
+        rating_rows(read_table(spark, data_dir, "ratings")), catalog_snapshot(read_table(spark, data_dir, "movies")), out
+    )
+    spark.read.parquet(f"{out}/groups").orderBy("taste_group", F.desc("mean_share")).show()
+    return groups
