@@ -182,15 +182,24 @@ def portions(texts: list[list[bytes]], most: int = 60_000) -> Iterator[tuple[int
 
 
 def count_bits(code: Code, texts: list[list[bytes]], groups: np.ndarray, numbers: np.ndarray, table: np.ndarray) -> None:
-    """Add the decisions of texts to ``table``: two counts per slot, one after the other."""
-    mask, at = len(table) // 2 - 1, 0
-    for start, end in portions(texts, 20_000):
-        size = sum(map(len, texts[start:end]))
-        found = contexts(code, texts[start:end], groups[start:end], numbers[at : at + size])
-        at += size
+    """Add the decisions of texts to ``table``: two counts per slot, one after the other.
+
+    The shortest contexts see the same symbols again and again; these are
+    counted together before they are taken apart.
+    """
+    mask, at, width = len(table) // 2 - 1, 0, len(code.size).bit_length()
+    for start, end in portions(texts):
+        words = sum(map(len, texts[start:end]))
+        found = contexts(code, texts[start:end], groups[start:end], numbers[at : at + words])
+        at += words
+        shortest, *longer = found.keys
+        held, times = np.unique((shortest & mask) << width | found.symbols, return_counts=True)
+        size, nodes, bits = decisions(code, held & ((1 << width) - 1))
+        places = np.repeat((held >> width) * 2, size) ^ ((nodes & mask) * 2 + bits)
+        np.add.at(table, places, np.repeat(times.astype(np.uint32), size))
         size, nodes, bits = decisions(code, found.symbols)
         places = (nodes & mask) * 2 + bits
-        for key in found.keys:
+        for key in longer:
             np.add.at(table, np.repeat((key & mask) * 2, size) ^ places, np.uint32(1))
 
 
