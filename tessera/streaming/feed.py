@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tessera.functions.parse import is_blank
 from tessera.operators.sales import file_totals, item_totals
@@ -26,17 +26,33 @@ TOTALS_SCHEMA = "FName string, sDate date, timestamp timestamp, Total_Cost doubl
 SALES_SCHEMA = "Item_Id int, n_lines long, units long, revenue double, batch long"
 
 
+def _text_reader(
+    spark: SparkSession, name_column: str | None, max_files: int | None, max_bytes: int | None
+) -> DataStreamReader:
+    """Reader of text files whose batches are limited by number of files or by size.
+
+    A limit by size suits small files: a batch has fixed costs, and so many of them share one."""
+    reader = spark.readStream.schema("value string" + (f", `{name_column}` string" if name_column else ""))
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", int(max_files))
+    if max_bytes:
+        reader = reader.option("maxBytesPerTrigger", int(max_bytes))
+    return reader
+
+
 def read_feed_stream(
-    spark: SparkSession, folder: str, max_files_per_trigger: int | None = None, name_column: str | None = None
+    spark: SparkSession,
+    folder: str,
+    max_files_per_trigger: int | None = None,
+    name_column: str | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """Watch ``folder`` for text files: ``FName, _block, line``.
 
     ``FName`` is the file's base name or, for a folder that Spark partitioned
     by ``name_column``, that column's value; ``_block`` is where the piece of
     the file that holds the line starts."""
-    reader = spark.readStream.schema("value string" + (f", `{name_column}` string" if name_column else ""))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    reader = _text_reader(spark, name_column, max_files_per_trigger, max_bytes_per_trigger)
     return reader.text(folder).select(
         (F.col(name_column) if name_column else source_file_name()).alias("FName"),
         F.col("_metadata.file_block_start").alias("_block"),
@@ -65,13 +81,15 @@ def _trigger(writer, available_now: bool, processing_time: str | None):
 
 
 def read_whole_files(
-    spark: SparkSession, folder: str, max_files_per_trigger: int | None = None, name_column: str | None = None
+    spark: SparkSession,
+    folder: str,
+    max_files_per_trigger: int | None = None,
+    name_column: str | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """As :func:`read_feed_stream`, but ``FName, line_no, line`` with real line
     numbers.  A file is read as one value, which limits it to about 1 GB."""
-    reader = spark.readStream.schema("value string" + (f", `{name_column}` string" if name_column else ""))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    reader = _text_reader(spark, name_column, max_files_per_trigger, max_bytes_per_trigger)
     files = reader.text(folder, wholetext=True).select(
         (F.col(name_column) if name_column else source_file_name()).alias("FName"), "value"
     )

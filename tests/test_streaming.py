@@ -213,3 +213,13 @@ def test_sessions_take_late_ratings_in_any_order(spark, scratch):
     again = spark.read.parquet(table).where("batch = 1")
     again.write.mode("append").parquet(table)  # as a replayed batch would
     assert {tuple(r) for r in sessions.current_sessions(spark, table, gap=100).collect()} == expected
+
+
+def test_small_files_share_a_batch_limited_by_size(spark, scratch):
+    drop(f"{scratch}/in", FILES, 1_700_000_000)
+    for limit, batches in ((1 << 20, 1), (1, len(FILES))):
+        lines = feed.read_whole_files(spark, f"{scratch}/in", max_bytes_per_trigger=limit)
+        query = feed.start_file_totals(lines, f"{scratch}/ck{limit}", f"{scratch}/out{limit}", available_now=True)
+        query.awaitTermination()
+        assert len([p for p in query.recentProgress if p["numInputRows"]]) == batches
+        assert totals(feed.current_table(spark, f"{scratch}/out{limit}")) == EXPECTED
