@@ -4,6 +4,7 @@ import math
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -92,6 +93,33 @@ def test_similar_movies_match_brute_force(spark, width):
     assert similar_movies(ratings.where(F.lit(False))).count() == 0
 
 
+def test_similar_movies_add_up_busy_and_quiet_users(spark, monkeypatch):
+    """Equal sums whether users go through whole rows or pair by pair, in steps of any size."""
+    from tessera.operators import similar
+
+    rng = np.random.default_rng(4)
+    rated = rng.random((90, 70)) < np.where(np.arange(90) % 9 == 0, 0.9, 0.05)[:, None]
+    given = np.where(rated, rng.integers(1, 6, rated.shape), 0)
+    user, movie = np.nonzero(rated)
+    rows = pd.DataFrame({"block": movie % 2, "user_id": user, "movie_id": movie, "rating": given[user, movie]})
+    a, b = (similar.Block(*similar.pack(rows[rows.block == at]).iloc[0, 1:]) for at in (0, 1))
+    for step in (1 << 20, 7):
+        monkeypatch.setattr(similar, "STEP", step)
+        products, common = similar.add_up(a, b)
+        assert (products == given[:, a.movies].T @ given[:, b.movies]).all()
+        assert (common == rated[:, a.movies].T.astype(int) @ rated[:, b.movies]).all()
+
+
+def test_ratings_are_shuffled_once_however_many_blocks(spark):
+    """No step of the plan that pairs blocks up copies ratings: it reads packed blocks."""
+    from tessera.operators.similar import similar_movies
+
+    rows = [(line, user, movie, 1 + (user * movie) % 5, line) for line, (user, movie) in enumerate((u, m) for u in range(20) for m in range(30))]
+    found = similar_movies(spark.createDataFrame(rows, SCHEMA), width=3)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "Generate" not in plan
+
+
 def test_node_influence_solves_its_equation(spark, scratch):
     from tessera.operators.graph import node_clustering, node_influence
 
