@@ -120,6 +120,13 @@ def test_ratings_are_shuffled_once_however_many_blocks(spark):
     assert "CartesianProduct" in plan and "Generate" not in plan
 
 
+def test_scores_held_at_once_do_not_grow_with_the_movies():
+    from tessera.operators.recommend import SCORES, rows_at_once
+
+    assert rows_at_once(0) == rows_at_once(100) == 256
+    assert all(rows_at_once(movies) * movies <= SCORES for movies in (10_000, 200_000, SCORES))
+
+
 def test_node_influence_solves_its_equation(spark, scratch):
     from tessera.operators.graph import node_clustering, node_influence
 
