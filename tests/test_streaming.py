@@ -223,3 +223,11 @@ def test_small_files_share_a_batch_limited_by_size(spark, scratch):
         query.awaitTermination()
         assert len([p for p in query.recentProgress if p["numInputRows"]]) == batches
         assert totals(feed.current_table(spark, f"{scratch}/out{limit}")) == EXPECTED
+
+
+def test_upserts_of_small_files_share_a_batch_limited_by_size(spark, scratch):
+    drop(f"{scratch}/in", FILES, 1_700_000_000)
+    stream = feed.read_feed_stream(spark, f"{scratch}/in", max_bytes_per_trigger=1 << 20)
+    feed.start_file_totals_upsert(stream, f"{scratch}/ck", f"{scratch}/out", available_now=True).awaitTermination()
+    assert spark.read.parquet(f"{scratch}/out").select("batch").distinct().count() == 1
+    assert totals(feed.current_table(spark, f"{scratch}/out")) == EXPECTED
