@@ -111,7 +111,8 @@ def _write_splits(spark: SparkSession, data_dir: str, k: int, job: str) -> tuple
     out = workspace(spark, job)
     splits.split_membership(_ratings(spark, data_dir), k).write.parquet(f"{out}/membership")
     membership = spark.read.parquet(f"{out}/membership")
-    splits.write_split_files(membership, f"{out}/files", k)
+    # every rating is written k + 2 times
+    splits.write_split_files(membership, f"{out}/files", k, compression="gzip")
     return membership, f"{out}/files"
 
 
