@@ -260,6 +260,23 @@ def test_split_files_are_sorted_and_complete(spark, scratch):
         assert len(keys) == n and keys == sorted(keys)
 
 
+def test_compressed_split_files_hold_the_same_lines(spark, scratch):
+    import glob
+
+    from tessera.operators import splits as sp
+
+    rows = spark.range(300).selectExpr(
+        "id AS line_no", "id % 7 AS user_id", "id % 11 AS movie_id", "3 AS rating", "id AS ts",
+        "CAST(1 + id % 5 AS INT) AS fold", "id % 3 = 0 AS ua_test", "id % 4 = 0 AS ub_test",
+    )
+    sp.write_split_files(rows, f"{scratch}/plain", partitions=2)
+    sp.write_split_files(rows, f"{scratch}/packed", partitions=2, compression="gzip")
+    names = glob.glob(f"{scratch}/packed/file=*/part-*")
+    assert names and all(name.endswith(".gz") for name in names)
+    plain, packed = (sorted(map(tuple, spark.read.text(f"{scratch}/{kind}").collect())) for kind in ("plain", "packed"))
+    assert plain == packed and len(plain) == 7 * 300
+
+
 def test_number_fields_end_with_the_field(spark):
     readings = spark.createDataFrame([("s,20200101,TMIN,5\r",), ("s,20200101,TMIN,5",)], "line string")
     assert parse_weather(readings).accepted.count() == 1
