@@ -23,16 +23,15 @@ from tessera.operators.sales import file_totals, item_totals
 from tessera.sources.feed import FEED_CSV_OPTIONS, FEED_SCHEMA, parse_feed_lines, source_file_name
 
 TOTALS_SCHEMA = "FName string, sDate date, timestamp timestamp, Total_Cost double, batch long"
+PACK_SCHEMA = "FName string, line_no long, line string"
 SALES_SCHEMA = "Item_Id int, n_lines long, units long, revenue double, batch long"
 
 
-def _text_reader(
-    spark: SparkSession, name_column: str | None, max_files: int | None, max_bytes: int | None
-) -> DataStreamReader:
-    """Reader of text files whose batches are limited by number of files or by size.
+def _reader(spark: SparkSession, schema: str, max_files: int | None, max_bytes: int | None) -> DataStreamReader:
+    """Reader of files whose batches are limited by number of files or by size.
 
     A limit by size suits small files: a batch has fixed costs, and so many of them share one."""
-    reader = spark.readStream.schema("value string" + (f", `{name_column}` string" if name_column else ""))
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", int(max_files))
     if max_bytes:
@@ -40,19 +39,36 @@ def _text_reader(
     return reader
 
 
+def _text_schema(name_column: str | None) -> str:
+    return "value string" + (f", `{name_column}` string" if name_column else "")
+
+
+def write_packs(lines: DataFrame, folder: str, packs: int) -> None:
+    """Append ``FName, line_no, line`` to ``folder`` as at most ``packs`` Parquet files.
+
+    Opening, listing and committing a file costs far more than reading its few
+    lines, so many small files share a pack.  Each lies whole in one pack."""
+    chosen = lines.select("FName", "line_no", "line")
+    chosen.repartition(packs, "FName").sortWithinPartitions("FName", "line_no").write.mode("append").parquet(folder)
+
+
 def read_feed_stream(
     spark: SparkSession,
     folder: str,
     max_files_per_trigger: int | None = None,
     name_column: str | None = None,
     max_bytes_per_trigger: int | None = None,
+    packed: bool = False,
 ) -> DataFrame:
     """Watch ``folder`` for text files: ``FName, _block, line``.
 
     ``FName`` is the file's base name or, for a folder that Spark partitioned
     by ``name_column``, that column's value; ``_block`` is where the piece of
-    the file that holds the line starts."""
-    reader = _text_reader(spark, name_column, max_files_per_trigger, max_bytes_per_trigger)
+    the file that holds the line starts.  ``packed`` watches for packs of files
+    (:func:`write_packs`) instead, whose lines have a ``line_no`` for a ``_block``."""
+    if packed:
+        return _reader(spark, PACK_SCHEMA, max_files_per_trigger, max_bytes_per_trigger).parquet(folder)
+    reader = _reader(spark, _text_schema(name_column), max_files_per_trigger, max_bytes_per_trigger)
     return reader.text(folder).select(
         (F.col(name_column) if name_column else source_file_name()).alias("FName"),
         F.col("_metadata.file_block_start").alias("_block"),
@@ -63,13 +79,14 @@ def read_feed_stream(
 def batch_file_totals(batch: DataFrame, header: bool = True) -> DataFrame:
     """``FName, sDate, Total_Cost`` of the files in one batch of lines.
 
-    Lines are numbered within their piece of the file, which Spark's split size
+    Lines without a ``line_no`` are numbered within their piece of the file, which Spark's split size
     bounds.  Added to the start of the piece, that number grows along the file
     (each line takes at least one byte) and is 1 for its first line only."""
-    piece = Window.partitionBy("FName", "_block").orderBy("_read")
-    start = F.when(F.col("_block") > 0, F.col("_block") + 1).otherwise(0)
-    lines = batch.withColumn("_read", F.monotonically_increasing_id()).withColumn("line_no", start + F.row_number().over(piece))
-    return file_totals(parse_feed_lines(lines, file_col="FName", header=header)).select("FName", "sDate", "Total_Cost")
+    if "line_no" not in batch.columns:
+        piece = Window.partitionBy("FName", "_block").orderBy("_read")
+        start = F.when(F.col("_block") > 0, F.col("_block") + 1).otherwise(0)
+        batch = batch.withColumn("_read", F.monotonically_increasing_id()).withColumn("line_no", start + F.row_number().over(piece))
+    return file_totals(parse_feed_lines(batch, file_col="FName", header=header)).select("FName", "sDate", "Total_Cost")
 
 
 def _trigger(writer, available_now: bool, processing_time: str | None):
@@ -86,10 +103,14 @@ def read_whole_files(
     max_files_per_trigger: int | None = None,
     name_column: str | None = None,
     max_bytes_per_trigger: int | None = None,
+    packed: bool = False,
 ) -> DataFrame:
     """As :func:`read_feed_stream`, but ``FName, line_no, line`` with real line
-    numbers.  A file is read as one value, which limits it to about 1 GB."""
-    reader = _text_reader(spark, name_column, max_files_per_trigger, max_bytes_per_trigger)
+    numbers.  A file is read as one value, which limits it to about 1 GB, unless
+    it comes in a pack."""
+    if packed:
+        return read_feed_stream(spark, folder, max_files_per_trigger, None, max_bytes_per_trigger, packed)
+    reader = _reader(spark, _text_schema(name_column), max_files_per_trigger, max_bytes_per_trigger)
     files = reader.text(folder, wholetext=True).select(
         (F.col(name_column) if name_column else source_file_name()).alias("FName"), "value"
     )
