@@ -231,3 +231,23 @@ def test_upserts_of_small_files_share_a_batch_limited_by_size(spark, scratch):
     feed.start_file_totals_upsert(stream, f"{scratch}/ck", f"{scratch}/out", available_now=True).awaitTermination()
     assert spark.read.parquet(f"{scratch}/out").select("batch").distinct().count() == 1
     assert totals(feed.current_table(spark, f"{scratch}/out")) == EXPECTED
+
+
+def test_packed_files_give_the_same_totals_from_few_files(spark, scratch):
+    """The invented files and 300 more share four packs; a second wave comes after a restart."""
+    more = {f"s{n}.csv": ["Item_Id", f"{20 + n % 3},x,{n},1,2024-01-01"] for n in range(300)}
+    expected = {**EXPECTED, "d.csv": (dt.date(2024, 7, 1), 4.0), **{f"s{n}.csv": (dt.date(2024, 1, 1), float(n)) for n in range(300)}}
+    for wave in ({**FILES, **more}, LATE):
+        rows = [(name, at, line) for name, lines in wave.items() for at, line in enumerate(lines, 1)]
+        feed.write_packs(spark.createDataFrame(rows, feed.PACK_SCHEMA), f"{scratch}/in", 4)
+        for name, read, start in (
+            ("all", feed.read_whole_files, feed.start_file_totals),
+            ("upsert", feed.read_feed_stream, feed.start_file_totals_upsert),
+            ("items", feed.read_feed_stream, feed.start_item_sales),
+        ):
+            start(read(spark, f"{scratch}/in", packed=True), f"{scratch}/ck-{name}", f"{scratch}/{name}", available_now=True).awaitTermination()
+    assert len([name for name in os.listdir(f"{scratch}/in") if name.startswith("part-")]) <= 8
+    for name in ("all", "upsert"):
+        assert totals(feed.current_table(spark, f"{scratch}/{name}")) == expected
+    rows = feed.current_table(spark, f"{scratch}/items", feed.SALES_SCHEMA, "Item_Id").collect()
+    assert {r.Item_Id: (r.n_lines, r.units, r.revenue) for r in rows} == item_sales({**FILES, **more, **LATE})
