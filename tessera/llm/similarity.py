@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.licenses import words_of
-from tessera.llm.tables import exact_id
+from tessera.llm.tables import exact_id, small_batches
 from tessera.session import workspace
 
 SKETCH = 256
@@ -249,9 +249,11 @@ def similar_documents(
             # nullable integers: a missing node must not turn the others into rounded floats
             yield batch[["doc_id", "key"]].assign(node=pd.array(nodes, dtype="Int64"), tokens=sketches, paths=chosen)
 
-    documents.select(exact_id().alias("doc_id"), row_key().alias("key"), "text").mapInPandas(
+    found = documents.select(exact_id().alias("doc_id"), row_key().alias("key"), "text").mapInPandas(
         read, "doc_id string, key long, node long, tokens binary, paths array<array<long>>"
-    ).withColumn("doc_id", F.col("doc_id").cast("long")).write.parquet(f"{folder}/sets")
+    )
+    with small_batches(spark):
+        found.withColumn("doc_id", F.col("doc_id").cast("long")).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
     rows = sets.select("doc_id", "node")
     nodes = sets.filter("node IS NOT NULL").groupBy("node").agg(
@@ -286,12 +288,14 @@ def similar_documents(
             F.least("cell", "other").alias("low"), F.greatest("cell", "other").alias("high"),
         )
     )
-    compare_buckets(members, similarity).write.parquet(f"{folder}/settled")
+    with small_batches(spark):
+        compare_buckets(members, similarity).write.parquet(f"{folder}/settled")
     links = spark.read.parquet(f"{folder}/settled")
     unsettled = links.filter("open").drop("root", "links", "open")
     wanted = nodes.select("node", "key").join(unsettled.select("node").distinct(), "node")
     rest = compare_buckets(unsettled.join(whole_sets(documents, wanted, words), "node"), similarity)
-    rest.write.parquet(f"{folder}/confirmed")
+    with small_batches(spark):
+        rest.write.parquet(f"{folder}/confirmed")
     links = links.union(spark.read.parquet(f"{folder}/confirmed")).filter("links > 0").select("node", "root", "links")
     labels = connect(spark, links.filter("node != root").select("node", "root"), folder)
     linked = links.groupBy("node").agg(F.sum("links").alias("links"))

@@ -106,3 +106,16 @@ def test_benchmark_items_are_found_in_long_documents(spark):
     found = {(r.doc_id, r.item_id) for r in find_benchmark(docs, bench).collect()}
     assert found == {(1, 2), (2, 0), (2, 4), (6, 1)}
     assert find_benchmark(docs, bench.limit(0)).count() == 0
+
+
+def test_python_gets_few_rows_at_once(spark):
+    from tessera.llm.tables import BATCH_ROWS, small_batches
+
+    def sizes(batches):
+        for batch in batches:
+            yield batch.assign(id=len(batch)).head(1)
+
+    before, rows = spark.conf.get(BATCH_ROWS), spark.range(0, 5000, 1, 1)
+    with small_batches(spark, 700):
+        assert max(r.id for r in rows.mapInPandas(sizes, "id long").collect()) == 700
+    assert spark.conf.get(BATCH_ROWS) == before
