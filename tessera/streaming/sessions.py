@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tessera.session import partitions_for
+
 SESSION_SCHEMA = "user_id long, first_ts long, last_ts long, n_ratings long, batch long"
 GAP = 6 * 3600
 # Seconds of a user's ratings that are put in order together at first, so that
@@ -35,8 +37,9 @@ def join_sessions(parts: DataFrame, keys: list[str], gap: int) -> DataFrame:
 
 def batch_sessions(ratings: DataFrame, gap: int = GAP) -> DataFrame:
     """Sessions of one batch of ``user_id, ts``, cut at the ends of time blocks."""
-    rows = ratings.groupBy("user_id", "ts").agg(F.count(F.lit(1)).alias("n_ratings"))
-    rows = rows.select("user_id", F.expr(f"ts div {BLOCK}").alias("block"), F.col("ts").alias("first_ts"), F.col("ts").alias("last_ts"), "n_ratings")
+    blocks = ratings.select("user_id", F.expr(f"ts div {BLOCK}").alias("block"), "ts").repartition(partitions_for(ratings), "user_id", "block")
+    rows = blocks.groupBy("user_id", "block", "ts").agg(F.count(F.lit(1)).alias("n_ratings"))
+    rows = rows.select("user_id", "block", F.col("ts").alias("first_ts"), F.col("ts").alias("last_ts"), "n_ratings")
     return join_sessions(rows, ["user_id", "block"], gap).drop("block")
 
 
@@ -52,5 +55,6 @@ def start_sessions(stream: DataFrame, checkpoint: str, table: str, available_now
 
 def current_sessions(spark: SparkSession, table: str, gap: int = GAP) -> DataFrame:
     """``user_id, first_ts, last_ts, n_ratings`` of all sessions so far."""
-    parts = spark.read.schema(SESSION_SCHEMA).parquet(table).distinct().drop("batch")
+    parts = spark.read.schema(SESSION_SCHEMA).parquet(table)
+    parts = parts.repartition(partitions_for(parts), "user_id").distinct().drop("batch")
     return join_sessions(parts, ["user_id"], gap)
