@@ -23,3 +23,13 @@ def test_sessions_are_joined_in_the_partitions_that_their_number_asks_for(spark,
     assert found.rdd.getNumPartitions() == 13
     found.withColumn("batch", F.lit(0).cast("long")).write.parquet(f"{scratch}/parts")
     assert sessions.current_sessions(spark, f"{scratch}/parts").rdd.getNumPartitions() == 13
+
+
+def test_split_files_of_more_rows_have_more_parts_and_keep_empty_fields(spark, scratch, monkeypatch):
+    monkeypatch.setattr(splits, "partitions_for", lambda rows: 9)
+    rows = [(n, n, 2 * n, None if n % 3 else 4, None if n % 2 else n, 1 + n % 5, False, False) for n in range(200)]
+    kind = "line_no long, user_id long, movie_id long, rating int, ts long, fold int, ua_test boolean, ub_test boolean"
+    splits.write_split_files(spark.createDataFrame(rows, kind), f"{scratch}/files")
+    assert len([name for name in os.listdir(f"{scratch}/files/file=ua.base") if name.startswith("part-")]) == 9
+    lines = {r.value for r in spark.read.text(f"{scratch}/files/file=ua.base").collect()}
+    assert lines == {f"{n}\t{2 * n}\t{'' if n % 3 else 4}\t{'' if n % 2 else n}" for n in range(200)}
