@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.ordering import rank_top
+from tessera.operators.triangles import count_triangles
 
 
 def node_degree(adjacency: DataFrame, merge_rows: bool = False) -> DataFrame:
@@ -99,24 +100,13 @@ def node_clustering(spark: SparkSession, adjacency: DataFrame, folder: str) -> D
 
     Each link is stored with its end of fewer links, so even a hub keeps a short
     list, at most the root of twice the number of links.  A link's triangles are
-    what the lists of its two ends share."""
+    what the lists of its two ends share (``triangles``)."""
     links = node_links(spark, adjacency, folder)
     degrees = links.groupBy("id").agg(F.count(F.lit(1)).alias("degree"))
     far = degrees.select(F.col("id").alias("other"), F.col("degree").alias("other_degree"))
     upward = links.join(degrees, "id").join(far, "other").where("struct(degree, id) < struct(other_degree, other)").select("id", "other")
     upward.groupBy("id").agg(F.collect_list("other").alias("above")).write.parquet(f"{folder}/above")
-    above = spark.read.parquet(f"{folder}/above")
-    third = above.select(F.col("id").alias("other"), F.col("above").alias("other_above"))
-    shared = (
-        above.select("id", "above", F.explode("above").alias("other")).join(third, "other")
-        .select("id", "other", F.array_intersect("above", "other_above").alias("common")).where(F.size("common") > 0)
-    )
-    one = F.lit(1).cast("bigint")
-    corners = F.concat(
-        F.array(F.struct(F.col("id"), F.size("common").cast("bigint").alias("n")), F.struct(F.col("other").alias("id"), F.size("common").cast("bigint").alias("n"))),
-        F.transform("common", lambda node: F.struct(node.alias("id"), one.alias("n"))),
-    )
-    triangles = shared.select(F.inline(corners)).groupBy("id").agg(F.sum("n").alias("n_triangles"))
+    triangles = count_triangles(spark.read.parquet(f"{folder}/above"))
     joined = all_nodes(adjacency).join(degrees, "id", "left").join(triangles, "id", "left").fillna(0, ["degree", "n_triangles"])
     pairs = F.col("degree") * (F.col("degree") - 1) / 2
     share = F.when(pairs > 0, F.col("n_triangles") / pairs).otherwise(F.lit(0.0))

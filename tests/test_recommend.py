@@ -150,6 +150,23 @@ def test_node_influence_solves_its_equation(spark, scratch):
     assert node_influence(spark, adjacency.limit(0), f"{scratch}/c").count() == 0
 
 
+def test_triangles_are_counted_in_blocks_without_a_list_per_link(spark):
+    from tessera.operators.triangles import count_triangles
+
+    rng = np.random.default_rng(4)
+    linked = np.triu(rng.random((50, 50)) < 0.3, 1)
+    linked[0, 1:] = True
+    above = [(int(i) * 7, [int(j) * 7 for j in np.flatnonzero(row)]) for i, row in enumerate(linked) if row.any()]
+    both = (linked | linked.T).astype(int)
+    expected = {i * 7: int(n) for i, n in enumerate(np.diag(both @ both @ both) // 2) if n}
+    lists = spark.createDataFrame(above, "id long, above array<long>")
+    for links in (15, 60, 1 << 20):
+        found = count_triangles(lists, links)
+        assert {r.id: r.n_triangles for r in found.collect()} == expected
+        assert "Join" not in found._jdf.queryExecution().toString()
+    assert count_triangles(lists.limit(0)).count() == 0
+
+
 def test_rules_of_movies_watched_together(spark):
     from itertools import combinations
 
