@@ -43,6 +43,14 @@ def test_predictions_learn_tastes_and_never_see_their_fold(spark, scratch):
     assert new == pytest.approx(old, abs=1e-4)
 
 
+def test_training_pairs_are_put_together_once(spark, scratch):
+    """The training reads its pairs several times, so they are written, and not joined and grouped anew."""
+    rows = [(line % 3, u, m, r) for line, u, m, r, _ in tastes(600)] * 2
+    recommend.fit_ratings(spark.createDataFrame(rows, "model int, user_id long, movie_id long, rating int"), f"{scratch}/a")
+    pairs = spark.read.parquet(f"{scratch}/a/pairs")
+    assert pairs.count() == pairs.select("user_id_no", "movie_id_no").distinct().count() == len({r[:3] for r in rows})
+
+
 @pytest.mark.parametrize("block", [200_000, 15])
 def test_recommendations_are_the_best_unseen_movies(spark, scratch, block):
     rows = [r for r in tastes(900) if r[2] % 5]
