@@ -212,6 +212,64 @@ def gates(states: list[np.ndarray], is_letter: np.ndarray) -> np.ndarray:
     return (pick(WORD_GATE, states[1]) + pick(PAIR_GATE, states[2]) + is_letter * np.uint8(LETTER_GATE)).astype(np.int64)
 
 
+@dataclass
+class Trust:
+    """How much each context counts: ``weights`` (KINDS, GATES) of the log odds, and
+    how often the answer was one (``hits``) among the decisions ``seen`` per gate and
+    step of the mixed log odds."""
+
+    weights: np.ndarray
+    hits: np.ndarray
+    seen: np.ndarray
+
+    @classmethod
+    def start(cls, weights: np.ndarray | None = None) -> Trust:
+        weights = np.full((KINDS, GATES), 1 / KINDS) if weights is None else weights
+        return cls(weights.astype(np.float32), np.zeros((GATES, STEPS)), np.zeros((GATES, STEPS)))
+
+    def sums(self) -> np.ndarray:
+        """One row of numbers that may be added to those of other texts."""
+        return np.concatenate([(self.weights * self.seen.sum(axis=1)).reshape(-1), self.hits.reshape(-1), self.seen.reshape(-1)])
+
+    def joined(self, sums: np.ndarray) -> Trust:
+        """With what all texts behind ``sums`` taught; a gate's weights are their mean over the decisions."""
+        weights, hits, seen = np.split(sums, [KINDS * GATES, (KINDS + STEPS) * GATES])
+        hits, seen = hits.reshape(GATES, STEPS), seen.reshape(GATES, STEPS)
+        weights = (weights.reshape(KINDS, GATES) + self.weights) / (seen.sum(axis=1) + 1)
+        return Trust(weights.astype(np.float32), self.hits + hits, self.seen + seen)
+
+    def refined(self) -> np.ndarray:
+        """Probability of a one per gate and step."""
+        middle = 1 / (1 + np.exp(-((np.arange(STEPS) + 0.5) * 24 / STEPS - 12)))
+        return np.clip((self.hits + middle * 8) / (self.seen + 8), 1e-6, 1 - 1e-6).astype(np.float32).reshape(-1)
+
+    def learn(
+        self, code: Code, table: np.ndarray, texts: list[list[bytes]], groups: np.ndarray, numbers: np.ndarray,
+        rate: float = 0.3, batch: int = 8192,
+    ) -> None:
+        """Learn online from texts that are not counted in ``table``."""
+        mask, start_word = len(table) - 1, 0
+        for start, end in portions(texts, 4000):
+            words = sum(map(len, texts[start:end]))
+            found = contexts(code, texts[start:end], groups[start:end], numbers[start_word : start_word + words])
+            start_word += words
+            size, nodes, bits = decisions(code, found.symbols)
+            nodes &= mask
+            states = [pick(table, np.repeat(key & mask, size) ^ nodes).astype(np.int64) for key in found.keys]
+            gate = gates(states, np.repeat(found.symbols > code.escape, size))
+            odds = [pick(ODDS, state) for state in states]
+            for at in range(0, len(bits), batch):
+                g, y = gate[at : at + batch], bits[at : at + batch]
+                inputs = [x[at : at + batch] for x in odds]
+                mixed = np.clip(sum(x * pick(w, g) for x, w in zip(inputs, self.weights)), -20, 20)
+                error, held = y - 1 / (1 + np.exp(-mixed)), np.maximum(np.bincount(g, minlength=GATES), 32)
+                for x, w in zip(inputs, self.weights):
+                    w += rate * np.bincount(g, error * x, GATES) / held
+                cell = g * STEPS + steps(mixed)
+                self.hits += np.bincount(cell, y, GATES * STEPS).reshape(GATES, STEPS)
+                self.seen += np.bincount(cell, minlength=GATES * STEPS).reshape(GATES, STEPS)
+
+
 @dataclass
 class Mixer:
     code: Code
@@ -262,39 +320,3 @@ class Mixer:
             for kind, x in enumerate(odds):
                 own[kind, members] += rate * np.add.reduceat(error * x, opening) / np.sqrt(lengths)
         return costs, found.ids
-
-
-def fit_mixer(
-    code: Code, table: np.ndarray, texts: list[list[bytes]], groups: np.ndarray, numbers: list[np.ndarray],
-    rate: float = 0.3, batch: int = 2048,
-) -> Mixer:
-    """Learn the gated weights and the adaptive map online from some of the counted texts.
-
-    A text is first taken out of the counts that it is predicted from, so that
-    it teaches how to treat unseen ones.
-    """
-    weights = np.full((KINDS, GATES), 1.0 / KINDS)
-    middle = 1 / (1 + np.exp(-((np.arange(STEPS) + 0.5) * 24 / STEPS - 12)))
-    hits, seen = np.tile(middle * 8, (GATES, 1)), np.full((GATES, STEPS), 8.0)
-    mask = len(table) - 1
-    for number, text in enumerate(texts):
-        found = contexts(code, [text], groups[number : number + 1], numbers[number])
-        size, nodes, bits = decisions(code, found.symbols)
-        slots = np.stack([(np.repeat(key, size) ^ nodes) & mask for key in found.keys])
-        _, same = np.unique(slots, return_inverse=True)
-        same, every = same.reshape(-1), np.tile(bits, KINDS)
-        ones, both = np.bincount(same, every)[same], np.bincount(same)[same]
-        state = table[slots].reshape(-1)
-        zeros = np.maximum(VALUES[state & 255] - (both - ones), 0)
-        state = (levels(zeros) + levels(np.maximum(VALUES[state >> 8] - ones, 0)).astype(np.uint16) * 256).reshape(KINDS, -1)
-        odds, known = ODDS[state], gates(list(state), np.repeat(found.symbols > code.escape, size))
-        for at in range(0, len(bits), batch):
-            x, g, y = odds[:, at : at + batch], known[at : at + batch], bits[at : at + batch]
-            mixed = np.clip((x * weights[:, g]).sum(axis=0), -20, 20)
-            error, held = y - 1 / (1 + np.exp(-mixed)), np.maximum(np.bincount(g, minlength=GATES), 32)
-            for kind in range(KINDS):
-                weights[kind] += rate * np.bincount(g, error * x[kind], GATES) / held
-            np.add.at(hits, (g, steps(mixed)), y)
-            np.add.at(seen, (g, steps(mixed)), 1)
-    refined = np.clip(hits / seen, 1e-6, 1 - 1e-6).astype(np.float32)
-    return Mixer(code, table, weights.astype(np.float32), refined.reshape(-1))

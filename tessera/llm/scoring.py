@@ -22,13 +22,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.mixing import Code, Mixer, count_bits, fit_mixer, levels, portions, prefix_code
+from tessera.llm.mixing import VALUES, Code, Mixer, Trust, count_bits, levels, portions, prefix_code
 from tessera.llm.tables import exact_id
 from tessera.session import workspace
 
 #: Words that the mixer's own prediction weighs against a document's earlier words.
 MEMORY = np.array([50.0, 250.0, 1500.0, 20000.0])
 BLOCK = 4096
+TAUGHT = -1  # in place of a block's number: what the texts taught about the weights
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -77,20 +78,28 @@ def numbers_of(known: dict[bytes, int], words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(known.get, words, repeat(-1)), dtype=np.int64, count=len(words))
 
 
-def learn_mixer(spark: SparkSession, texts: DataFrame, common: list[bytes], code: Code, slots: int, sample_docs: int = 400) -> Mixer:
-    """Count the bits of all ``texts`` (text, group) in Spark, then fit the
-    weights on ``sample_docs`` of them.  ``common`` are the words of the code."""
-    shared = spark.sparkContext.broadcast((common, code))
+def read_half(
+    spark: SparkSession, texts: DataFrame, common: list[bytes], code: Code, slots: int,
+    trust: Trust, other: np.ndarray | None = None, counting: bool = True,
+) -> tuple[np.ndarray, Trust]:
+    """Table of the bits of ``texts`` (text, group), and ``trust`` with what they
+    teach when predicted from the table of ``other`` texts."""
+    shared = spark.sparkContext.broadcast((common, code, other, trust.weights))
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        common, code = shared.value
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        common, code, other, weights = shared.value
         known = {w: at for at, w in enumerate(common)}
-        table = np.zeros(slots * 2, dtype=np.uint32)
+        table = np.zeros(slots * 2 if counting else 0, dtype=np.uint32)
+        taught = Trust.start(weights)
         for batch in slices(batches):
             held = [(words, group) for words, group in zip(map(tokens, batch.text), batch.group) if words]
             if held:
-                numbers = np.concatenate([numbers_of(known, words) for words, _ in held])
-                count_bits(code, [words for words, _ in held], np.array([group for _, group in held]), numbers, table)
+                words, groups = [words for words, _ in held], np.array([group for _, group in held])
+                numbers = np.concatenate([numbers_of(known, text) for text in words])
+                if other is not None:
+                    taught.learn(code, other, words, groups, numbers)
+                if counting:
+                    count_bits(code, words, groups, numbers, table)
         parts = table.reshape(-1, BLOCK)
         full = np.flatnonzero(parts.any(axis=1))
         for at in range(0, len(full), 64):
@@ -98,8 +107,12 @@ def learn_mixer(spark: SparkSession, texts: DataFrame, common: list[bytes], code
             # the high bytes, mostly zero, lie together and compress well
             counts = [zlib.compress(parts[b].view(np.uint8).reshape(-1, 4).T.tobytes(), 1) for b in chosen]
             yield pd.DataFrame({"block": chosen, "counts": counts})
+        yield pd.DataFrame({"block": [TAUGHT], "counts": [taught.sums().tobytes()]})
 
     def add(parts: pd.DataFrame) -> pd.DataFrame:
+        if parts.block.iloc[0] == TAUGHT:
+            sums = np.sum([np.frombuffer(part) for part in parts.counts], axis=0)
+            return pd.DataFrame({"block": [TAUGHT], "counts": [sums.tobytes()]})
         total = np.zeros(BLOCK, dtype=np.int64)
         for counts in parts.counts:
             planes = np.frombuffer(zlib.decompress(counts), dtype=np.uint8).reshape(4, -1)
@@ -109,14 +122,31 @@ def learn_mixer(spark: SparkSession, texts: DataFrame, common: list[bytes], code
     table = np.zeros((slots * 2 // BLOCK, BLOCK // 2), dtype=np.uint16)
     kind = "block long, counts binary"
     # every task fills a table of its own, so there are no more tasks than run at once
-    counted = texts.coalesce(spark.sparkContext.defaultParallelism).mapInPandas(count, kind)
-    for row in counted.groupBy("block").applyInPandas(add, kind).toLocalIterator():
-        table[row.block] = np.frombuffer(row.counts, dtype="<u2")
-    sample = texts.orderBy(F.xxhash64("text"), "text", "group")
-    held = [(words, row.group) for row in sample.limit(sample_docs).collect() if (words := tokens(row.text))]
-    known = {w: at for at, w in enumerate(common)}
-    groups = np.array([group for _, group in held], dtype=np.int64)
-    return fit_mixer(code, table.reshape(-1), [words for words, _ in held], groups, [numbers_of(known, words) for words, _ in held])
+    done = texts.coalesce(spark.sparkContext.defaultParallelism).mapInPandas(read, kind)
+    for row in done.groupBy("block").applyInPandas(add, kind).toLocalIterator():
+        if row.block == TAUGHT:
+            trust = trust.joined(np.frombuffer(row.counts))
+        else:
+            table[row.block] = np.frombuffer(row.counts, dtype="<u2")
+    shared.destroy()
+    return table.reshape(-1), trust
+
+
+def learn_mixer(spark: SparkSession, texts: DataFrame, common: list[bytes], code: Code, slots: int) -> Mixer:
+    """Count the bits of all ``texts`` (text, group) in Spark, and learn the weights from all of them.
+
+    Each half of the texts is predicted from the counts of the other half, so that it
+    teaches how to treat unseen texts; copies of a text are in the same half.
+    ``common`` are the words of the code.
+    """
+    first, second = texts.filter(F.xxhash64("text") % 2 == 0), texts.filter(F.xxhash64("text") % 2 != 0)
+    table, trust = read_half(spark, first, common, code, slots, Trust.start())
+    other, trust = read_half(spark, second, common, code, slots, trust, table)
+    _, trust = read_half(spark, first, common, code, slots, trust, other, counting=False)
+    for at in range(0, len(table), BLOCK):
+        both = [VALUES[part[at : at + BLOCK].view(np.uint8)] for part in (table, other)]
+        table[at : at + BLOCK] = levels(both[0] + both[1]).view(np.uint16)
+    return Mixer(code, table, trust.weights, trust.refined())
 
 
 def with_own_counts(costs: np.ndarray, own: np.ndarray, texts: np.ndarray) -> np.ndarray:
@@ -265,9 +295,10 @@ def score_documents(
             names = ["doc_id", "n_tokens", "often", "logs", "score", "bits_per_byte", "rare"]
             yield pd.DataFrame(out, columns=names)
 
-    rows.select(exact_id().alias("doc_id"), "text").mapInPandas(
+    scored = rows.select(exact_id().alias("doc_id"), "text").mapInPandas(
         score, "doc_id string, n_tokens long, often long, logs double, score double, bits_per_byte double, rare array<string>"
-    ).withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{folder}/scores")
+    )
+    scored.withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{folder}/scores")
     scores = spark.read.parquet(f"{folder}/scores")
     rare = (
         scores.select("row", F.explode("rare").alias("word")).join(words, "word")

@@ -10,10 +10,12 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.llm import scoring
 from tessera.llm.boosting import fit_trees
 from tessera.llm.extraction import extract_text, main_text
 from tessera.llm.language import fit_languages, predict_language
 from tessera.llm.licenses import scan_licenses
+from tessera.llm.mixing import prefix_code
 from tessera.llm.packing import best_fit, pack_documents
 from tessera.llm.quality import fit_quality, quality_rules, quality_score
 from tessera.llm.scoring import score_documents, tokens
@@ -257,3 +259,19 @@ def test_scoring_reads_words_in_order(spark):
     score = score_documents(spark, docs, F.expr("doc_id < 1000 AND doc_id % 5 != 0")).toPandas().set_index("doc_id").score
     held_out = np.arange(0, 200, 5)
     assert (score[held_out].to_numpy() - score[1000 + held_out].to_numpy()).min() > 20
+
+
+def test_scoring_weights_learn_from_every_text(spark, monkeypatch):
+    """600 invented texts: each yes/no decision of their words teaches the weights once."""
+    words, rng = [b"ba", b"do", b"fi", b"gu"], np.random.default_rng(10)
+    rows = [(" ".join(w.decode() for w in rng.choice(words, 12)), 0) for _ in range(600)]
+    code, seen = prefix_code(np.array([4, 3, 2, 1]), 0, np.zeros(256)), []
+
+    def kept(*args, read=scoring.read_half, **options):
+        table, trust = read(*args, **options)
+        seen.append(trust.seen.sum())
+        return table, trust
+
+    monkeypatch.setattr(scoring, "read_half", kept)
+    scoring.learn_mixer(spark, spark.createDataFrame(rows, "text string, group int"), words, code, 1 << 16)
+    assert seen[-1] == sum(code.size[words.index(w)] for text, _ in rows for w in tokens(text))
