@@ -275,3 +275,16 @@ def test_scoring_weights_learn_from_every_text(spark, monkeypatch):
     monkeypatch.setattr(scoring, "read_half", kept)
     scoring.learn_mixer(spark, spark.createDataFrame(rows, "text string, group int"), words, code, 1 << 16)
     assert seen[-1] == sum(code.size[words.index(w)] for text, _ in rows for w in tokens(text))
+
+
+def test_scoring_hands_python_few_texts_at_once(spark, monkeypatch):
+    """Invented one-word texts; a worker holds every text of a batch in several forms."""
+
+    def checked(batches):
+        for batch in batches:
+            assert len(batch) <= 1000
+            yield batch
+
+    monkeypatch.setattr(scoring, "slices", checked)
+    docs = spark.range(0, 3000, 1, 1).selectExpr("id AS doc_id", "concat('w', id % 7) AS text")
+    assert score_documents(spark, docs, F.lit(True)).count() == 3000
